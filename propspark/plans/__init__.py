@@ -1 +1,17 @@
 """End-to-end jobs over a folder of input tables."""
+
+from importlib import resources
+
+
+def reference_sql(name: str) -> str | None:
+    """DuckDB SQL stating what job ``name`` returns, when one is kept beside the jobs.
+
+    The SQL reads the raw tables registered under their own names; tests run it
+    and compare its rows with the Spark job's.
+    """
+    path = resources.files(__package__).joinpath(f"{name}.sql")
+    return path.read_text() if path.is_file() else None
+
+
+def reference_sql_names() -> list[str]:
+    return sorted(p.name[:-4] for p in resources.files(__package__).iterdir() if p.name.endswith(".sql"))
