@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from propspark.functions.scoring import FEATURES
 from propspark.functions.stats import ks_p_value
+from propspark.session import cut_lineage
 
 DECILES = [(i, 10) for i in range(11)]
 
@@ -147,9 +148,14 @@ def feature_drift_report(
     psi_threshold: float = 0.25,
     alpha: float = 0.05,
 ) -> DataFrame:
-    """One row per key and feature with all three tests; a key drifts when any feature does."""
-    base_counts = value_counts(baseline, [])
-    cur_counts = value_counts(current, keys)
+    """One row per key and feature with all three tests; a key drifts when any feature does.
+
+    The two frequency tables are computed once and materialised in the shared
+    checkpoint folder: they are small (distinct values per feature), all three
+    tests read them, and the large samples are then scanned exactly once.
+    """
+    base_counts = cut_lineage(value_counts(baseline, []))
+    cur_counts = cut_lineage(value_counts(current, keys))
     g = [*keys, "feature"]
     rep = (
         median_shift(base_counts, cur_counts, keys, median_threshold)

@@ -199,7 +199,7 @@ def features_for_users(users: DataFrame, events: DataFrame, catalog: DataFrame)
     ``is_cold_start`` is true.  Only the chosen users' events are profiled.
     """
     wanted = users.select("user_id").distinct()
-    chosen_events = events.join(bounded_broadcast(wanted), "user_id", "left_semi")
+    chosen_events = events.join(wanted, "user_id", "left_semi")
     profiles = user_profiles(chosen_events, catalog)
     known = features_from_profiles(profiles, catalog)
     cold_users = wanted.join(profiles.select("user_id"), "user_id", "left_anti")

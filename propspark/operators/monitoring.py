@@ -24,12 +24,13 @@ DRIFT_DETAIL_FIELDS = [
 ]
 
 
-def monitoring_report(runs: DataFrame, labels: DataFrame, baseline: DataFrame, threshold: float = 0.5) -> DataFrame:
+def monitoring_report(runs: DataFrame, labels: DataFrame, baseline: DataFrame, threshold: float = 0.5, drift: DataFrame | None = None) -> DataFrame:
     """One report per run.
 
     ``runs`` holds accepted snapshot rows with ``run_hash`` and ``run_at``;
     ``labels`` the purchase label of every observed pair; ``baseline`` the
     training features.  Invalid snapshot rows are counted and left out.
+    ``drift`` may pass an already computed :func:`feature_drift_report`.
     """
     checked = with_first_failed_rule(runs)
     valid = checked.where(F.col("failed_rule").isNull()).drop("failed_rule")
@@ -46,7 +47,8 @@ def monitoring_report(runs: DataFrame, labels: DataFrame, baseline: DataFrame, t
         (F.col("tp") + F.col("fn")).alias("positive_labels"),
         (F.col("tp") + F.col("fp")).alias("predicted_positives"),
     )
-    drift = feature_drift_report(baseline, valid, ["run_hash"])
+    if drift is None:
+        drift = feature_drift_report(baseline, valid, ["run_hash"], median_threshold=threshold)
     details = drift.groupBy("run_hash").agg(
         F.max(F.col("dataset_drift").cast("int")).alias("_drift"),
         F.to_json(F.array_sort(F.collect_list(F.struct(*DRIFT_DETAIL_FIELDS))), {"ignoreNullFields": "false"}).alias("feature_drift_details"),

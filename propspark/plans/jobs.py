@@ -29,6 +29,7 @@ from propspark.sources import catalog as cat
 from propspark.sources import events as ev
 from propspark.sources import logs
 from propspark.sources import snapshots as snap
+from propspark.session import cut_lineage
 from propspark.sources.tables import read_table
 
 GET_ENDPOINT = "GET /recommendation"
@@ -294,31 +295,39 @@ def median_shift(spark: SparkSession, folder: str) -> DataFrame:
 def psi(spark: SparkSession, folder: str) -> DataFrame:
     base = dr.value_counts(_training(spark, folder), [])
     cur = dr.value_counts(_accepted_valid(spark, folder), ["run_hash"])
-    return dr.psi(base, cur, ["run_hash"])
+    return dr.psi(cut_lineage(base), cut_lineage(cur), ["run_hash"])
 
 
 def ks_test(spark: SparkSession, folder: str) -> DataFrame:
     base = dr.value_counts(_training(spark, folder), [])
     cur = dr.value_counts(_accepted_valid(spark, folder), ["run_hash"])
-    return dr.ks_test(base, cur, ["run_hash"])
+    return dr.ks_test(cut_lineage(base), cut_lineage(cur), ["run_hash"])
 
 
 def feature_drift_report(spark: SparkSession, folder: str) -> DataFrame:
     return _drift(spark, folder)
 
 
-def _reports(spark, folder) -> DataFrame:
-    return mon.monitoring_report(
+def _reports_and_drift(spark, folder) -> tuple[DataFrame, DataFrame]:
+    """Monitoring reports of every accepted run and the drift table they summarise."""
+    drift = _drift(spark, folder)
+    reports = mon.monitoring_report(
         snap.accepted_rows(_snapshots(spark, folder)),
         feat.purchase_labels(_events(spark, folder)),
         _training(spark, folder),
+        drift=drift,
     )
+    return reports, drift
+
+
+def _reports(spark, folder) -> DataFrame:
+    return _reports_and_drift(spark, folder)[0]
 
 
 def monitor_scoring_runs(spark: SparkSession, folder: str) -> DataFrame:
     from propspark.plans.monitoring import monitor_runs
 
-    return monitor_runs(spark, _reports(spark, folder), _drift(spark, folder))
+    return monitor_runs(spark, *_reports_and_drift(spark, folder))
 
 
 def write_monitoring_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -332,7 +341,7 @@ def retrain_decision(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def drift_alerts(spark: SparkSession, folder: str) -> DataFrame:
-    return mon.drift_alerts(_reports(spark, folder), _drift(spark, folder))
+    return mon.drift_alerts(*_reports_and_drift(spark, folder))
 
 
 def monitor_and_retrain(spark: SparkSession, folder: str) -> DataFrame:
@@ -406,10 +415,12 @@ def compact_responses(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _valid_filtered_requests(spark, folder, endpoint=FILTERED_ENDPOINT) -> DataFrame:
+    """Validated requests, materialised once: every later step reads them several times
+    and the rule expressions are costly to plan and to evaluate again."""
     raw = _raw(spark, folder, "rec_requests")
     if endpoint is not None:
         raw = raw.where(F.col("endpoint") == endpoint)
-    return _validate_requests(raw)
+    return cut_lineage(_validate_requests(raw))
 
 
 def apply_request_filters(spark: SparkSession, folder: str) -> DataFrame:
