@@ -192,6 +192,14 @@ def training_dataset(events: DataFrame, catalog: DataFrame) -> DataFrame:
     )
 
 
+def flag_cold_start(users: DataFrame, events: DataFrame) -> DataFrame:
+    """``is_cold_start`` per user: true when the user has no usable event."""
+    known = events.select("user_id").distinct().withColumn("_known", F.lit(True))
+    return users.join(known, "user_id", "left").select(
+        *[c for c in users.columns], F.col("_known").isNull().alias("is_cold_start")
+    )
+
+
 def features_for_users(users: DataFrame, events: DataFrame, catalog: DataFrame) -> DataFrame:
     """Features of chosen users, known or not, against every catalog product.
 

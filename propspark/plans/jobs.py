@@ -436,6 +436,13 @@ def recommend_filtered(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def detailed_responses(spark: SparkSession, folder: str) -> DataFrame:
+    """Detailed answers to valid filtered requests: every item's typed fields and the echoed category."""
+    reqs = _valid_filtered_requests(spark, folder).where(F.col("error").isNull()).drop("error")
+    answered = rec.answer_requests(reqs, _stored(spark, folder), _latest_catalog(spark, folder), _valid_catalog(spark, folder), 10, filtered=True)
+    return rec.detailed_responses(answered)
+
+
 _SERVED = "request_id BIGINT, user_id STRING, cold_start_flag BOOLEAN, count INT, items ARRAY<STRUCT<rank:INT,product_id:STRING,score:DOUBLE>>, error STRING"
 
 

@@ -10,6 +10,18 @@ from propspark.functions.rules import valid_catalog_row
 CATALOG_COLUMNS = ["product_id", "category", "price", "avg_rating", "popularity_score"]
 
 
+def typed_products(raw: DataFrame) -> DataFrame:
+    """Catalog columns by name with their types; text sources such as CSV are cast safely."""
+    return raw.select(
+        F.col("product_id").cast("string").alias("product_id"),
+        F.col("category").cast("string").alias("category"),
+        F.col("price").try_cast("double").alias("price"),
+        F.col("avg_rating").try_cast("double").alias("avg_rating"),
+        F.col("popularity_score").try_cast("double").alias("popularity_score"),
+        (F.col("updated_at").try_cast("timestamp") if "updated_at" in raw.columns else F.lit(None).cast("timestamp")).alias("updated_at"),
+    )
+
+
 def read_products(raw: DataFrame) -> DataFrame:
     """One row per non-null ``product_id``: the version with the latest ``updated_at``.
 
@@ -17,7 +29,8 @@ def read_products(raw: DataFrame) -> DataFrame:
     ``valid`` applies the catalog rules.  NaN prices stay NaN.
     """
     latest = (
-        raw.where(F.col("product_id").isNotNull())
+        typed_products(raw)
+        .where(F.col("product_id").isNotNull())
         .groupBy("product_id")
         .agg(
             F.max_by(

@@ -23,11 +23,11 @@ def read_events(raw: DataFrame) -> DataFrame:
     shuffles on ``event_id``, a key that cannot be skewed (at most a few copies).
     """
     typed = raw.select(
-        F.col("event_id").cast("bigint").alias("event_id"),
+        F.col("event_id").try_cast("bigint").alias("event_id"),
         F.col("user_id").cast("string").alias("user_id"),
         F.col("product_id").cast("string").alias("product_id"),
         F.col("event_type").cast("string").alias("event_type"),
-        F.col("event_ts").cast("timestamp").alias("event_ts"),
+        F.col("event_ts").try_cast("timestamp").alias("event_ts"),
     )
     return typed.dropDuplicates(["event_id"]).withColumn("ok", F.coalesce(usable(), F.lit(False)))
 

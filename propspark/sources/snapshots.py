@@ -105,6 +105,32 @@ def stored_predictions(raw: DataFrame) -> DataFrame:
     return valid_rows(latest_run_rows(raw)).select(*SNAPSHOT_COLUMNS)
 
 
+def format_predictions(scored: DataFrame, score: str = "recommendation_score") -> DataFrame:
+    """The nine snapshot columns in order; ``is_cold_start`` defaults to false.
+
+    ``score`` names the probability column when it is not yet called
+    ``recommendation_score``.  No global sort: exports that need the rows ordered
+    by both ids descending call :func:`export_order`.
+    """
+    cold = F.coalesce(F.col("is_cold_start"), F.lit(False)) if "is_cold_start" in scored.columns else F.lit(False)
+    return scored.select(
+        "user_id",
+        "product_id",
+        cold.alias("is_cold_start"),
+        F.col("interactions").cast("bigint").alias("interactions"),
+        F.col("price").cast("double").alias("price"),
+        F.col("avg_rating").cast("double").alias("avg_rating"),
+        F.col("popularity_score").cast("double").alias("popularity_score"),
+        F.col("user_affinity_match").cast("int").alias("user_affinity_match"),
+        F.col(score).cast("double").alias("recommendation_score"),
+    )
+
+
+def export_order(predictions: DataFrame) -> DataFrame:
+    """Rows sorted by user_id and product_id, both descending (a distributed range sort)."""
+    return predictions.orderBy(F.desc("user_id"), F.desc("product_id"))
+
+
 def snapshot_location(root: str, stamp: str, run_hash: str) -> str:
     """Run folder for a snapshot: ``<root>/predictions_<stamp>_<hash>``."""
     return f"{root.rstrip('/')}/predictions_{stamp}_{run_hash}"

@@ -8,3 +8,17 @@ from pyspark.sql import DataFrame, SparkSession
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One raw table stored as ``<folder>/<name>.parquet``."""
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+
+
+def read_source(spark: SparkSession, path: str, columns: list[str] | None = None) -> DataFrame:
+    """Read a Parquet or CSV source.
+
+    CSV files are read with their header and every column as text: Spark would
+    otherwise apply a schema by position.  Callers select columns by name and
+    cast them (``try_cast``) afterwards.
+    """
+    if path.rstrip("/").lower().endswith(".csv") or "/csv/" in path:
+        df = spark.read.option("header", True).option("inferSchema", False).csv(path)
+    else:
+        df = spark.read.parquet(path)
+    return df if columns is None else df.select(*columns)
