@@ -28,7 +28,12 @@ def prefix_sums(
     """
     order = [order] if isinstance(order, str) else list(order)
     part = list(partition)
+    suffix = "cum" if inclusive else "before"
+    end = 0 if inclusive else -1
     b = df.withColumn("_bucket", bucket)
+    # Running sums inside each bucket come first; bucket offsets are joined after.
+    w_row = Window.partitionBy(*part, "_bucket").orderBy(*order).rowsBetween(Window.unboundedPreceding, end)
+    within = b.select("*", *[F.coalesce(F.sum(c).over(w_row), F.lit(0)).alias(f"_w_{c}") for c in sums])
     totals = b.groupBy(*part, "_bucket").agg(*[F.sum(c).alias(f"_t_{c}") for c in sums])
     w_bucket = Window.partitionBy(*part).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(
@@ -36,13 +41,10 @@ def prefix_sums(
         "_bucket",
         *[F.coalesce(F.sum(f"_t_{c}").over(w_bucket), F.lit(0)).alias(f"_o_{c}") for c in sums],
     )
-    end = 0 if inclusive else -1
-    w_row = Window.partitionBy(*part, "_bucket").orderBy(*order).rowsBetween(Window.unboundedPreceding, end)
-    suffix = "cum" if inclusive else "before"
-    out = b.join(offsets, [*part, "_bucket"])
+    out = within.join(offsets, [*part, "_bucket"])
     for c in sums:
-        out = out.withColumn(f"{c}_{suffix}", F.col(f"_o_{c}") + F.coalesce(F.sum(c).over(w_row), F.lit(0)))
-    return out.drop("_bucket", *[f"_o_{c}" for c in sums])
+        out = out.withColumn(f"{c}_{suffix}", F.col(f"_o_{c}") + F.col(f"_w_{c}"))
+    return out.drop("_bucket", *[f"_o_{c}" for c in sums], *[f"_w_{c}" for c in sums])
 
 
 def ks_p_value(d: Column, n1: Column, n2: Column, terms: int = 100) -> Column:
