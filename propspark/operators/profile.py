@@ -65,10 +65,10 @@ def dataset_profile(events: DataFrame, products_raw: DataFrame, latest_catalog:
     )
 
 
-def approx_dataset_profile(raw_events: DataFrame, rsd: float = 0.02, accuracy: int = 10_000) -> DataFrame:
+def approx_dataset_profile(raw_events: DataFrame, rsd: float = 0.01, accuracy: int = 10_000) -> DataFrame:
     """HyperLogLog distinct counts and approximate activity quantiles of the raw events.
 
-    ``rsd`` 0.02 keeps the 95% error band (about 2 standard deviations) under 5%.
+    ``rsd`` 0.01 keeps the 95% error band (about 2 standard deviations) near 2%, inside 5%.
     Counts per user are exact (distinct event_id); their quantiles are
     approximate with rank error 1/accuracy.
     """
