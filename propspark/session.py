@@ -33,15 +33,23 @@ def new_run_folder(spark: SparkSession, kind: str) -> str:
     return f"{work_root(spark)}/{kind}/{uuid.uuid4().hex}"
 
 
+_SMALL_PLANS: dict[tuple[int, int], bool] = {}
+
+
 def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """Mark ``df`` for broadcast only when it provably holds at most ``max_rows`` rows.
 
     The check reads at most ``max_rows + 1`` rows.  Larger inputs are returned
-    unchanged, so the join falls back to a shuffle (sort-merge) join.
+    unchanged, so the join falls back to a shuffle (sort-merge) join.  The
+    outcome is remembered per logical plan for the life of the process, so a job
+    that joins the same catalog several times checks it once.
     """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
+    key = (df.semanticHash(), max_rows)
+    small = _SMALL_PLANS.get(key)
+    if small is None:
+        small = df.limit(max_rows + 1).count() <= max_rows
+        _SMALL_PLANS[key] = small
+    return F.broadcast(df) if small else df
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
