@@ -7,7 +7,10 @@ work folder and can be stopped and restarted at any micro-batch.
 
 from __future__ import annotations
 
+import sys
+
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
@@ -140,6 +143,14 @@ def _snapshot_batch(root: str):
     return handle
 
 
+def _ship_by_value() -> None:
+    """Send this module's Python helpers to the workers with the task itself.
+
+    The executors then need no installed copy of the package to run them.
+    """
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
 def start_request_metrics(spark: SparkSession, source: str, root: str, last_n: int = LAST_N, files_per_batch: int | None = None, available_now: bool = True):
     """Start the per-instance metrics stream; every micro-batch stores updated snapshots.
 
@@ -148,6 +159,7 @@ def start_request_metrics(spark: SparkSession, source: str, root: str, last_n: i
     only the ``last_n`` latest latencies by (ts, line_id), so late lines are
     placed by timestamp exactly as a batch run would.
     """
+    _ship_by_value()
     stream = read_log_stream(spark, source, files_per_batch)
     records = logs.request_records(stream.withColumn("_key", _line_key()), keep=["_key"], first_copy=False)
     deduped = records.dropDuplicates(["instance", "_key"])
