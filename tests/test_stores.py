@@ -69,3 +69,15 @@ def test_reports_append_per_run(spark):
     stores.write_monitoring_reports(rep.where("run_hash = 'aaaa0000'"), root)
     back = spark.read.parquet(root).groupBy("run_hash").count()
     assert {r[0]: r[1] for r in back.collect()} == {"aaaa0000": 2, "bbbb1111": 1}
+
+
+def test_snapshot_job_round_trips_the_latest_run(spark, data_root):
+    from conftest import rows_equal
+    from propspark.plans import jobs
+
+    folder = f"{data_root}/sf0.01"
+    back = jobs.write_prediction_snapshot(spark, folder)
+    raw = spark.read.parquet(f"{folder}/score_snapshots.parquet")
+    want = snap.latest_run_rows(raw).select(*snap.SNAPSHOT_COLUMNS)
+    ok, a, b, na, nb = rows_equal([tuple(r) for r in back.collect()], [tuple(r) for r in want.collect()])
+    assert ok, (na, nb, a, b)
