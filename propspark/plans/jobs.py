@@ -125,7 +125,8 @@ def validate_requests(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def check_coverage(spark: SparkSession, folder: str) -> DataFrame:
-    return val.check_coverage(_snapshots(spark, folder), ev.read_events(_raw(spark, folder, "user_events")), _raw(spark, folder, "products"))
+    # Only distinct users are counted, which redelivered copies cannot change.
+    return val.check_coverage(_snapshots(spark, folder), _raw(spark, folder, "user_events"), _raw(spark, folder, "products"))
 
 
 def dataset_profile(spark: SparkSession, folder: str) -> DataFrame:
@@ -166,7 +167,9 @@ def top_affinity_category(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def candidate_pairs(spark: SparkSession, folder: str) -> DataFrame:
-    return feat.candidate_pairs(_events(spark, folder), _valid_catalog(spark, folder))
+    # The user set is the same before and after removing redelivered copies.
+    usable = _raw(spark, folder, "user_events").where(ev.usable())
+    return feat.candidate_pairs(usable, _valid_catalog(spark, folder))
 
 
 def build_features(spark: SparkSession, folder: str) -> DataFrame:
@@ -177,14 +180,26 @@ def training_dataset(spark: SparkSession, folder: str) -> DataFrame:
     return _training(spark, folder)
 
 
+def _events_of(spark, folder, users: DataFrame) -> DataFrame:
+    """Clean events of the given users only.
+
+    Redelivered copies share their user, so restricting raw rows to the users
+    before de-duplicating is exact and shuffles only those users' events.
+    """
+    raw = _raw(spark, folder, "user_events").join(users.select("user_id"), "user_id", "left_semi")
+    return ev.clean_events(raw)
+
+
 def features_for_users(spark: SparkSession, folder: str) -> DataFrame:
-    return feat.features_for_users(_requested_users(spark, folder), _events(spark, folder), _valid_catalog(spark, folder))
+    users = _requested_users(spark, folder)
+    return feat.features_for_users(users, _events_of(spark, folder, users), _valid_catalog(spark, folder))
 
 
 def cold_start_users(spark: SparkSession, folder: str) -> DataFrame:
     """Requested users with no event at all, and how many requests named them."""
     reqs = _requests(spark, folder)
-    users = ev.read_events(_raw(spark, folder, "user_events")).where(F.col("user_id").isNotNull()).select("user_id").distinct()
+    # Copies of an event share its user, so the user set needs no de-duplication of events.
+    users = _raw(spark, folder, "user_events").where(F.col("user_id").isNotNull()).select("user_id").distinct()
     return reqs.join(users, "user_id", "left_anti").groupBy("user_id").agg(F.count(F.lit(1)).alias("requests"))
 
 
@@ -201,7 +216,8 @@ def top10_from_events(spark: SparkSession, folder: str) -> DataFrame:
 
 def score_and_recommend(spark: SparkSession, folder: str, top_n: int | None = None) -> DataFrame:
     """Known requested users scored afresh; cold ones ranked by popularity."""
-    feats = feat.features_for_users(_requested_users(spark, folder), _events(spark, folder), _valid_catalog(spark, folder))
+    users = _requested_users(spark, folder)
+    feats = feat.features_for_users(users, _events_of(spark, folder, users), _valid_catalog(spark, folder))
     scored = feats.withColumn(
         "recommendation_score",
         F.when(F.col("is_cold_start"), F.col("popularity_score")).otherwise(FIXED_MODEL.probability()),
