@@ -58,13 +58,17 @@ def valid_catalog(raw: DataFrame) -> DataFrame:
     return read_products(raw).where("valid").select(*CATALOG_COLUMNS)
 
 
-def ranked_by_popularity(catalog: DataFrame) -> DataFrame:
-    """One row holding the catalog as an array ordered by popularity, then product id.
+def ranked_by_popularity(catalog: DataFrame, top: int | None = None) -> DataFrame:
+    """One row holding the most popular products as an array, by popularity then product id.
 
-    Array elements are structs of the catalog columns.  The catalog is bounded in
-    size, so the single row stays small; it is the fallback list for users without
-    history and is cut per request with ``slice``.
+    Array elements are structs of the catalog columns.  ``top`` keeps only the
+    first products (a distributed top-k before the single collecting step), so
+    the one row holds no more than the longest list any caller will cut from it.
     """
+    if top is not None:
+        catalog = catalog.where(F.col("popularity_score").isNotNull()).orderBy(
+            F.desc("popularity_score"), F.asc("product_id")
+        ).limit(max(int(top), 1))
     item = F.struct(
         (-F.col("popularity_score")).alias("neg_popularity"),
         F.col("product_id"),
