@@ -90,14 +90,18 @@ def user_profiles(events: DataFrame, catalog: DataFrame) -> DataFrame:
     pairs on products of ``catalog``; events on other products still make the
     user known but add no item.
     """
+    return profiles_from_pairs(pair_stats(events), catalog)
+
+
+def profiles_from_pairs(pairs: DataFrame, catalog: DataFrame) -> DataFrame:
+    """:func:`user_profiles` from already counted pairs (``pair_stats`` rows)."""
     cats = bounded_broadcast(catalog.select("product_id", "category").withColumn("in_catalog", F.lit(True)))
     item = F.when(
         F.col("in_catalog"),
         F.struct("product_id", "interactions", "purchased", "category"),
     )
     profiles = (
-        pair_stats(events)
-        .join(cats, "product_id", "left")
+        pairs.join(cats, "product_id", "left")
         .groupBy("user_id")
         .agg(F.collect_list(item).alias("items"))
     )
@@ -170,8 +174,13 @@ def build_features(events: DataFrame, catalog: DataFrame) -> DataFrame:
 
 def training_dataset(events: DataFrame, catalog: DataFrame) -> DataFrame:
     """Features and purchase label of observed pairs on catalog products (no negative sampling)."""
+    return training_from_pairs(pair_stats(events), catalog)
+
+
+def training_from_pairs(pairs: DataFrame, catalog: DataFrame) -> DataFrame:
+    """:func:`training_dataset` from already counted pairs (``pair_stats`` rows)."""
     attrs = bounded_broadcast(catalog.select("product_id", "price", "avg_rating", "popularity_score"))
-    exploded = user_profiles(events, catalog).select(
+    exploded = profiles_from_pairs(pairs, catalog).select(
         "user_id", "top_category", F.explode("items").alias("item")
     )
     return exploded.select(

@@ -325,12 +325,19 @@ def feature_drift_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _reports_and_drift(spark, folder) -> tuple[DataFrame, DataFrame]:
-    """Monitoring reports of every accepted run and the drift table they summarise."""
-    drift = _drift(spark, folder)
+    """Monitoring reports of every accepted run and the drift table they summarise.
+
+    Pair counts are materialised once: they give both the purchase labels and
+    the training baseline, so the events are de-duplicated a single time.
+    """
+    pairs = cut_lineage(feat.pair_stats(_events(spark, folder)))
+    baseline = feat.training_from_pairs(pairs, _valid_catalog(spark, folder))
+    # One small row per run and feature, read by the reports and the alerts.
+    drift = cut_lineage(dr.feature_drift_report(baseline, _accepted_valid(spark, folder), ["run_hash"]))
     reports = mon.monitoring_report(
         snap.accepted_rows(_snapshots(spark, folder)),
-        feat.purchase_labels(_events(spark, folder)),
-        _training(spark, folder),
+        pairs.select("user_id", "product_id", "purchased"),
+        baseline,
         drift=drift,
     )
     return reports, drift
