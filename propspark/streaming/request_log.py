@@ -112,7 +112,8 @@ def _update_metrics(last_n: int):
             errors += int(pdf["is_error"].fillna(False).astype(bool).sum())
             cold += int(pdf["is_cold_start"].fillna(False).astype(bool).sum())
             new = pdf[pdf["latency_ms"].notna()]
-            fresh = pd.DataFrame({"ts": new["ts_us"].astype("int64"), "line_id": new["line_id"].astype("int64"), "lat": new["latency_ms"].astype("float64")})
+            # A record without a timestamp ranks as the oldest, as in the batch ordering.
+            fresh = pd.DataFrame({"ts": new["ts_us"].fillna(-(2**62)).astype("int64"), "line_id": new["line_id"].astype("int64"), "lat": new["latency_ms"].astype("float64")})
             kept = pd.concat([kept, fresh], ignore_index=True)
             if len(kept) > last_n:
                 kept = kept.sort_values(["ts", "line_id"], kind="mergesort").iloc[-last_n:]
