@@ -89,8 +89,19 @@ def _accepted_valid(spark, folder) -> DataFrame:
 # ---------------------------------------------------------------- loading and contracts
 
 def read_events(spark: SparkSession, folder: str) -> DataFrame:
-    """One typed row per event_id with an ``ok`` flag."""
-    return ev.read_events(_raw(spark, folder, "user_events"))
+    """One typed row per event_id with an ``ok`` flag.
+
+    Unusable events and the count of redelivered copies are written to a
+    quarantine folder of this run.
+    """
+    from propspark.session import new_run_folder
+
+    raw = _raw(spark, folder, "user_events")
+    events = ev.read_events(raw)
+    run = new_run_folder(spark, "event_loads")
+    events.where(~F.col("ok")).write.mode("errorifexists").parquet(f"{run}/quarantine")
+    ev.duplicate_deliveries(raw).write.mode("errorifexists").parquet(f"{run}/deliveries")
+    return events
 
 
 def read_products(spark: SparkSession, folder: str) -> DataFrame:
@@ -111,9 +122,15 @@ def validate_catalog(spark: SparkSession, folder: str) -> DataFrame:
     return val.validate_catalog(_raw(spark, folder, "products"))
 
 
-def validate_features(spark: SparkSession, folder: str) -> DataFrame:
-    """Rule counts over every event user x every current catalog product (no validity filter)."""
-    return val.validate_features(feat.build_features(_events(spark, folder), _latest_catalog(spark, folder)))
+def validate_features(spark: SparkSession, folder: str, strict: bool = False) -> DataFrame:
+    """Rule counts over every event user x every current catalog product (no validity filter).
+
+    With ``strict`` the job fails when any feature row breaks a rule.
+    """
+    report = val.validate_features(feat.build_features(_events(spark, folder), _latest_catalog(spark, folder)))
+    if strict:
+        val.require_empty(report, "feature rows break the feature contract")
+    return report
 
 
 def validate_snapshot(spark: SparkSession, folder: str) -> DataFrame:
@@ -350,7 +367,9 @@ def _reports(spark, folder) -> DataFrame:
 def monitor_scoring_runs(spark: SparkSession, folder: str) -> DataFrame:
     from propspark.plans.monitoring import monitor_runs
 
-    return monitor_runs(spark, *_reports_and_drift(spark, folder))
+    checked = snap.with_first_failed_rule(snap.accepted_rows(_snapshots(spark, folder)))
+    quarantine = checked.where(F.col("failed_rule").isNotNull())
+    return monitor_runs(spark, *_reports_and_drift(spark, folder), quarantine=quarantine)
 
 
 def write_monitoring_report(spark: SparkSession, folder: str) -> DataFrame:

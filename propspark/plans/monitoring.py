@@ -29,13 +29,16 @@ REPORT_COLUMNS = [
 ]
 
 
-def monitor_runs(spark: SparkSession, reports: DataFrame, drift: DataFrame) -> DataFrame:
+def monitor_runs(spark: SparkSession, reports: DataFrame, drift: DataFrame, quarantine: DataFrame | None = None) -> DataFrame:
     """Append each run's report (with per-feature details) and its alert rows; return the reports.
 
     The reports are materialised once into this run's folder and read back, so
-    the alerts and the returned frame do not recompute the evaluation.
+    the alerts and the returned frame do not recompute the evaluation.  Snapshot
+    rows that failed a rule, when given, are kept beside them.
     """
     run = new_run_folder(spark, "monitoring")
+    if quarantine is not None:
+        quarantine.write.mode("errorifexists").parquet(f"{run}/quarantine")
     stores.write_monitoring_reports(reports, f"{run}/reports")
     stored = spark.read.parquet(f"{run}/reports")
     mon.drift_alerts(stored, drift).write.mode("errorifexists").parquet(f"{run}/alerts")
