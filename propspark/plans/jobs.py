@@ -24,13 +24,19 @@ from propspark.operators import recommend as rec
 from propspark.operators import request_metrics as rm
 from propspark.operators import snapshots as snapdiff
 from propspark.operators import validation as val
-from propspark.operators.requests import requested_user, validate_requests as _validate_requests
+from propspark.operators.requests import USER_ID_PATTERN, requested_user
+from propspark.operators.requests import validate_requests as _validate_requests
+from propspark.plans.monitoring import monitor_latest_and_retrain, monitor_runs, write_and_read_reports
+from propspark.plans.publishing import replay_serving_replacement, rewrite_latest_snapshot, score_and_publish
+from propspark.plans.request_log import export_documents, ingest
+from propspark.plans.training import fit_and_store, train_model
+from propspark.session import cut_lineage, new_run_folder
 from propspark.sources import catalog as cat
 from propspark.sources import events as ev
 from propspark.sources import logs
 from propspark.sources import snapshots as snap
-from propspark.session import cut_lineage
 from propspark.sources.tables import read_table
+from propspark.streaming.request_log import run_request_log_ingest_stream, run_request_metrics_stream
 
 GET_ENDPOINT = "GET /recommendation"
 FILTERED_ENDPOINT = "POST /recommendation_filtered"
@@ -94,8 +100,6 @@ def read_events(spark: SparkSession, folder: str) -> DataFrame:
     Unusable events and the count of redelivered copies are written to a
     quarantine folder of this run.
     """
-    from propspark.session import new_run_folder
-
     raw = _raw(spark, folder, "user_events")
     events = ev.read_events(raw)
     run = new_run_folder(spark, "event_loads")
@@ -288,14 +292,10 @@ def scale_features(spark: SparkSession, folder: str) -> DataFrame:
 
 def fit_logistic(spark: SparkSession, folder: str) -> DataFrame:
     """Coefficients of the L2 logistic fit on all training rows; stored as a model version."""
-    from propspark.plans.training import fit_and_store
-
     return fit_and_store(spark, _training(spark, folder))
 
 
 def train_propensity_model(spark: SparkSession, folder: str) -> DataFrame:
-    from propspark.plans.training import train_model
-
     return train_model(spark, _events(spark, folder), _raw(spark, folder, "products"))
 
 
@@ -365,16 +365,12 @@ def _reports(spark, folder) -> DataFrame:
 
 
 def monitor_scoring_runs(spark: SparkSession, folder: str) -> DataFrame:
-    from propspark.plans.monitoring import monitor_runs
-
     checked = snap.with_first_failed_rule(snap.accepted_rows(_snapshots(spark, folder)))
     quarantine = checked.where(F.col("failed_rule").isNotNull())
     return monitor_runs(spark, *_reports_and_drift(spark, folder), quarantine=quarantine)
 
 
 def write_monitoring_report(spark: SparkSession, folder: str) -> DataFrame:
-    from propspark.plans.monitoring import write_and_read_reports
-
     return write_and_read_reports(spark, _reports(spark, folder))
 
 
@@ -387,8 +383,6 @@ def drift_alerts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def monitor_and_retrain(spark: SparkSession, folder: str) -> DataFrame:
-    from propspark.plans.monitoring import monitor_latest_and_retrain
-
     return monitor_latest_and_retrain(spark, folder)
 
 
@@ -407,20 +401,14 @@ def compare_snapshots(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def write_prediction_snapshot(spark: SparkSession, folder: str) -> DataFrame:
-    from propspark.plans.publishing import rewrite_latest_snapshot
-
     return rewrite_latest_snapshot(spark, _snapshots(spark, folder))
 
 
 def replace_serving_table(spark: SparkSession, folder: str) -> DataFrame:
-    from propspark.plans.publishing import replay_serving_replacement
-
     return replay_serving_replacement(spark, _snapshots(spark, folder))
 
 
 def batch_score_and_publish(spark: SparkSession, folder: str) -> DataFrame:
-    from propspark.plans.publishing import score_and_publish
-
     return score_and_publish(spark, _events(spark, folder), _raw(spark, folder, "products"))
 
 
@@ -519,8 +507,6 @@ def serve_filtered_requests(spark: SparkSession, folder: str) -> DataFrame:
 
 def serve_user_requests(spark: SparkSession, folder: str) -> DataFrame:
     """Answer plain requests with the stored top ten or the popularity fallback."""
-    from propspark.operators.requests import USER_ID_PATTERN
-
     raw = _raw(spark, folder, "rec_requests").where(F.col("endpoint") == GET_ENDPOINT)
     users = raw.select("request_id", requested_user(F.col("body")).alias("user_id"))
     ok = F.coalesce(F.col("user_id").rlike(USER_ID_PATTERN), F.lit(False))
@@ -534,8 +520,6 @@ def serve_user_requests(spark: SparkSession, folder: str) -> DataFrame:
 # ---------------------------------------------------------------- request log analytics
 
 def ingest_request_log(spark: SparkSession, folder: str) -> DataFrame:
-    from propspark.plans.request_log import ingest
-
     return ingest(spark, _raw(spark, folder, "api_log_lines"))
 
 
@@ -577,21 +561,15 @@ def metric_exposition(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def export_request_metrics(spark: SparkSession, folder: str, at: int | None = None) -> DataFrame:
-    from propspark.plans.request_log import export_documents
-
     metrics, at_col = _metrics_at(spark, folder, at)
     return export_documents(spark, metrics, at_col)
 
 
 def stream_request_metrics(spark: SparkSession, folder: str) -> DataFrame:
-    from propspark.streaming.request_log import run_request_metrics_stream
-
     return run_request_metrics_stream(spark, f"{folder.rstrip('/')}/api_log_lines.parquet")
 
 
 def stream_request_log_ingest(spark: SparkSession, folder: str) -> DataFrame:
-    from propspark.streaming.request_log import run_request_log_ingest_stream
-
     return run_request_log_ingest_stream(spark, f"{folder.rstrip('/')}/api_log_lines.parquet")
 
 
