@@ -44,16 +44,27 @@ def _ingest_batch(root: str):
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         records = logs.request_records(batch.withColumn("_key", _line_key()), keep=["_key"])
+        # Copies of a line share its text and so its timestamp: seen keys are kept
+        # per day of that timestamp, and a batch reads only the days it contains.
+        records = records.withColumn("_day", F.coalesce(F.to_date("ts"), F.lit("1970-01-01").cast("date")))
+        records = records.persist()
+        days = [r[0] for r in records.select("_day").distinct().collect()]
         try:
-            seen = spark.read.parquet(f"{root}/keys").where(F.col("batch_id") < batch_id).select("_key")
-            records = records.join(seen, "_key", "left_anti")
+            seen = (
+                spark.read.parquet(f"{root}/keys")
+                .where((F.col("batch_id") < batch_id) & F.col("_day").isin(days))
+                .select("_day", "_key")
+            )
+            fresh = records.join(seen, ["_day", "_key"], "left_anti")
         except Exception as missing:  # first batch: no key table yet
             if "PATH_NOT_FOUND" not in str(missing) and "UNABLE_TO_INFER_SCHEMA" not in str(missing):
                 raise
-        records = records.persist()
-        records.select("_key").write.mode("overwrite").parquet(f"{root}/keys/batch_id={batch_id}")
-        records.drop("_key").write.mode("overwrite").parquet(f"{root}/records/batch_id={batch_id}")
+            fresh = records
+        fresh = fresh.persist()
+        fresh.select("_day", "_key").write.mode("overwrite").partitionBy("_day").parquet(f"{root}/keys/batch_id={batch_id}")
+        fresh.drop("_key", "_day").write.mode("overwrite").parquet(f"{root}/records/batch_id={batch_id}")
         logs.quarantined_lines(batch).write.mode("overwrite").parquet(f"{root}/quarantine/batch_id={batch_id}")
+        fresh.unpersist()
         records.unpersist()
 
     return handle
