@@ -48,10 +48,10 @@ def purchase_labels(events: DataFrame) -> DataFrame:
 def category_counts(events: DataFrame, catalog: DataFrame) -> DataFrame:
     """Events per (user, category) on catalog products with a category.
 
-    Counts per pair are reduced first, then joined to the broadcast catalog, so
+    Counts per pair are reduced first, then joined to the catalog, so
     the raw events are never joined.
     """
-    cats = bounded_broadcast(catalog.select("product_id", "category").where(F.col("category").isNotNull()))
+    cats = catalog.select("product_id", "category").where(F.col("category").isNotNull())
     return (
         interaction_counts(events)
         .join(cats, "product_id")
@@ -95,7 +95,7 @@ def user_profiles(events: DataFrame, catalog: DataFrame) -> DataFrame:
 
 def profiles_from_pairs(pairs: DataFrame, catalog: DataFrame) -> DataFrame:
     """:func:`user_profiles` from already counted pairs (``pair_stats`` rows)."""
-    cats = bounded_broadcast(catalog.select("product_id", "category").withColumn("in_catalog", F.lit(True)))
+    cats = catalog.select("product_id", "category").withColumn("in_catalog", F.lit(True))
     item = F.when(
         F.col("in_catalog"),
         F.struct("product_id", "interactions", "purchased", "category"),
@@ -179,7 +179,7 @@ def training_dataset(events: DataFrame, catalog: DataFrame) -> DataFrame:
 
 def training_from_pairs(pairs: DataFrame, catalog: DataFrame) -> DataFrame:
     """:func:`training_dataset` from already counted pairs (``pair_stats`` rows)."""
-    attrs = bounded_broadcast(catalog.select("product_id", "price", "avg_rating", "popularity_score"))
+    attrs = catalog.select("product_id", "price", "avg_rating", "popularity_score")
     exploded = profiles_from_pairs(pairs, catalog).select(
         "user_id", "top_category", F.explode("items").alias("item")
     )

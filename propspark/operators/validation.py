@@ -19,7 +19,6 @@ from propspark.functions.rules import (
     positive_finite,
     within,
 )
-from propspark.session import bounded_broadcast
 from propspark.sources.snapshots import accepted_rows, with_first_failed_rule
 
 
@@ -40,9 +39,7 @@ def validate_events(events: DataFrame, products_raw: DataFrame) -> DataFrame:
     ``events`` is one row per event_id (``read_events``).  Catalog membership is an
     exact match against the non-null product ids of the stored catalog.
     """
-    ids = bounded_broadcast(
-        products_raw.where(F.col("product_id").isNotNull()).select("product_id").distinct().withColumn("known", F.lit(True))
-    )
+    ids = products_raw.where(F.col("product_id").isNotNull()).select("product_id").distinct().withColumn("known", F.lit(True))
     joined = events.join(ids, "product_id", "left")
     reason = first_failure(
         [

@@ -1,10 +1,11 @@
-"""Session-level helpers: where jobs keep their working tables, and size-checked broadcasts."""
+"""Session-level helpers: where jobs keep their working tables, size-checked broadcasts, and shipping of helpers."""
 
 from __future__ import annotations
 
-import tempfile
+import sys
 import uuid
 
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,16 +16,15 @@ DEFAULT_BROADCAST_ROWS = 200_000
 
 
 def work_root(spark: SparkSession) -> str:
-    """Shared folder for checkpoints and written tables.
+    """Shared folder for checkpoints and written tables: the session's ``spark.checkpoint.dir``.
 
-    Uses the cluster's ``spark.checkpoint.dir``.  Only when the session has none
-    (a local test session) does it create a private folder and register it.
+    A session without that setting may name the folder with
+    ``SparkContext.setCheckpointDir``.  Without either there is no folder that all
+    executors are known to share, so the job stops.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        root = tempfile.mkdtemp(prefix="propspark-")
-        spark.conf.set("spark.checkpoint.dir", root)
-        spark.sparkContext.setCheckpointDir(root + "/rdd-checkpoints")
+        raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
     return root.rstrip("/")
 
 
@@ -33,29 +33,31 @@ def new_run_folder(spark: SparkSession, kind: str) -> str:
     return f"{work_root(spark)}/{kind}/{uuid.uuid4().hex}"
 
 
-_SMALL_PLANS: dict[tuple[int, int], bool] = {}
-
-
 def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast only when it provably holds at most ``max_rows`` rows.
+    """Mark ``df`` for broadcast only when it holds at most ``max_rows`` rows now.
 
-    The check reads at most ``max_rows + 1`` rows.  Larger inputs are returned
-    unchanged, so the join falls back to a shuffle (sort-merge) join.  The
-    outcome is remembered per logical plan for the life of the process, so a job
-    that joins the same catalog several times checks it once.
+    The check reads at most ``max_rows + 1`` rows each time it is asked, so a table
+    that has grown is never broadcast on the strength of an earlier answer.
     """
-    key = (df.semanticHash(), max_rows)
-    small = _SMALL_PLANS.get(key)
-    if small is None:
-        small = df.limit(max_rows + 1).count() <= max_rows
-        _SMALL_PLANS[key] = small
-    return F.broadcast(df) if small else df
+    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` into the shared checkpoint folder (reliable checkpoint)."""
     spark = df.sparkSession
-    work_root(spark)
+    root = work_root(spark)
     if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(spark.conf.get("spark.checkpoint.dir") + "/rdd-checkpoints")
+        spark.sparkContext.setCheckpointDir(f"{root}/rdd-checkpoints")
     return df.checkpoint(eager=True)
+
+
+def stored(df: DataFrame, kind: str) -> DataFrame:
+    """Write ``df`` as Parquet into a fresh shared folder and return it as read back."""
+    path = new_run_folder(df.sparkSession, kind)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def ship_by_value(module: str) -> None:
+    """Pickle the functions of a module by value, so executors need no installed copy of it."""
+    cloudpickle.register_pickle_by_value(sys.modules[module])
