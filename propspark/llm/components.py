@@ -24,11 +24,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
     while True:
         both = pairs.union(pairs.select("b", "a"))
         low = both.groupBy("a").agg(F.min("b").alias("low")).select("a", F.least("a", "low").alias("low"))
-        wide = both.join(low, "a").where("b > a").select(F.col("b").alias("a"), F.col("low").alias("b")).distinct()
+        wide = both.join(low, "a").where("b > a").select(F.col("b").alias("a"), F.col("low").alias("b"))
         low = wide.groupBy("a").agg(F.min("b").alias("low"))
-        near = wide.join(low, "a").select("a", "b", "low")
-        ends = near.select(F.explode(F.array("a", "b")).alias("a"), F.col("low").alias("b")).where("a <> b").distinct()
-        pairs = cut_lineage(ends)
+        near = wide.join(low, "a").select(F.expr("if(b = low, a, b)").alias("a"), F.col("low").alias("b"))
+        pairs = cut_lineage(near.distinct())
         now = tuple(pairs.agg(F.count("*"), F.sum(F.xxhash64("a", "b") % 1_000_003)).first())
         if now == before:
             roots = pairs.select(F.col("b").alias("node")).distinct()

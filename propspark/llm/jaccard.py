@@ -76,6 +76,24 @@ def _bands(percent: int, longest: int = 1 << 40) -> np.ndarray:
     return np.array(ends, dtype=np.int64)
 
 
+@lru_cache(maxsize=1000)
+def _segments(least: int, largest: int, percent: int) -> tuple[int, int]:
+    """How many elements similar sets of these sizes can differ in, and how many segments to cut.
+
+    With so many segments, more of them hold elements than differences can touch: their
+    number lies at least five standard deviations above.
+    """
+    most = 2 * largest * (100 - percent) // (100 + percent)
+    count = most + 2
+    while most:
+        empty = (1 - 1 / count) ** least
+        spread = count * (count - 1) * (1 - 2 / count) ** least + count * empty - (count * empty) ** 2
+        if count * (1 - empty) - 5 * max(spread, 0.0) ** 0.5 > most or count > 4 * least:
+            break
+        count += 1 + count // 50
+    return most, count
+
+
 def tile_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
     """Keys of the tiles of one sorted shingle set; similar, different sets share at least one."""
     size = len(shingles)
@@ -89,24 +107,15 @@ def tile_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
     for window in (band - 1, band):
         if window < 0:
             continue
-        most = 2 * (int(ends[window + 2]) - 1) * (100 - percent) // (100 + percent)
+        most, count = _segments(int(ends[window]), int(ends[window + 2]) - 1, percent)
         if not most:  # only equal sets are similar
             continue
-        # Spare segments, more than are likely to be empty: agreement on those must not decide.
-        spare = 3 + int(1.5 * most * np.exp(-int(ends[window]) / most))
-        count = most + 1 + spare
         segment = (high * np.uint64(count)) >> np.uint64(32)
         first = np.flatnonzero(np.r_[True, segment[1:] != segment[:-1]])
-        own = segment[first]
         salt = np.uint64((window + 1) * int(_MIX) % (1 << 64))
-        out.append(_mixed(np.add.reduceat(values, first) ^ _mixed(own + salt)))
-        if count - len(own) > spare:  # two sets may agree on empty segments alone
-            empty = np.setdiff1d(np.arange(count), own.astype(np.int64))
-            several = np.array([*itertools.combinations(empty.tolist(), spare + 1)], dtype=np.uint64)
-            code = np.zeros(len(several), np.uint64) + salt
-            for column in several.T:
-                code = _mixed(code + column + np.uint64(1))
-            out.append(code)
+        out.append(_mixed(np.add.reduceat(values, first) ^ _mixed(segment[first] + salt)))
+        if len(first) <= most:  # differences can touch every segment that holds something
+            out.append(np.array([salt]))
     return np.concatenate(out) if out else np.empty(0, np.uint64)
 
 
