@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from propspark.llm import jaccard, vector_search
+from propspark.llm import jaccard, quality, vector_search
+
+# Documents that score below this are taken for poor ones.
+KEEP_SCORE = 0.3
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -21,3 +24,16 @@ def top_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """For every fiftieth embedding, the five others with the highest integer inner product."""
     vectors = _table(spark, folder, "embeddings").select("vec_id", vector_search.quantised("embedding").alias("vector"))
     return vector_search.top_k(vectors, F.expr("vec_id % 50 = 0"), k=5)
+
+
+def _held_out() -> Column:
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0, F.lit(False))
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """A quality score for every document, learnt from the labelled ones outside the held-out fifth."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text", F.col("n_chars").cast("double").alias("n_chars"))
+    labels = _table(spark, folder, "labels").where(~_held_out()).select("doc_id", F.col("quality").alias("label"))
+    score = quality.score(quality.fit_on(docs, labels))
+    scored = docs.select("doc_id", _held_out().alias("held_out"), score("text", "n_chars").alias("score"))
+    return scored.withColumn("predicted", F.when(F.col("score") >= KEEP_SCORE, 1).otherwise(0))
