@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from propspark.llm import jaccard, quality, vector_search
+from propspark.llm import decontamination, jaccard, quality, transducer, vector_search
 
 # Documents that score below this are taken for poor ones.
 KEEP_SCORE = 0.3
@@ -37,3 +37,17 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     score = quality.score(quality.fit_on(docs, labels))
     scored = docs.select("doc_id", _held_out().alias("held_out"), score("text", "n_chars").alias("score"))
     return scored.withColumn("predicted", F.when(F.col("score") >= KEEP_SCORE, 1).otherwise(0))
+
+
+def document_pieces(spark: SparkSession, folder: str) -> DataFrame:
+    """SentencePiece numbers of every whole text, and whether decoding them restores it."""
+    machine = transducer.load()
+    coded = _table(spark, folder, "documents").select("doc_id", "text", transducer.encoder(machine)("text").alias("pieces"))
+    restored = transducer.decoder(machine)("pieces") == F.coalesce("text", F.lit(""))
+    return coded.select("doc_id", "pieces", F.size("pieces").cast("bigint").alias("n_pieces"), restored.alias("restored"))
+
+
+def leaked_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that hold a benchmark item, with the item and where it lies."""
+    items = decontamination.split_items(_table(spark, folder, "benchmark"))
+    return decontamination.matches(_table(spark, folder, "documents"), items)
