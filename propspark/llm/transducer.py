@@ -3,8 +3,8 @@
 Three machines are compiled from a model file: the normaliser (a mark before the text and in
 place of every space), the pieces, and a fallback that spells any other character as bytes.
 Composed with a text they give a lattice whose arcs are the pieces that match at each
-position.  Path weights add and alternatives take the minimum: an arc costs one, a fallback
-arc more, and an arc is infinitely dear after a piece that it may not follow.  A byte-pair
+position.  Path weights add and alternatives take the minimum: an arc costs nothing where
+its piece may stand and is infinitely dear after a piece that it may not follow.  A byte-pair
 model merges greedily, so a piece b may follow a piece a exactly when merging the text of a and
 b gives a and b again; with that rule the only path of finite weight is the encoding that the
 model defines.
@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import os
 import re
+import struct
 from collections.abc import Callable
 
 import numpy as np
@@ -29,7 +30,6 @@ from propspark.session import ship_by_value
 MARK = "▁"
 # Words whose paths are remembered at most, in each Python process.
 REMEMBERED = 400_000
-BYTE_COST = 1000
 
 
 class Transducer(dict):
@@ -41,59 +41,93 @@ class Transducer(dict):
         self.first_byte = first_byte
         self.ids = {p: k for k, p in enumerate(pieces) if k in plain}
         self.scores = {p: scores[k] for p, k in self.ids.items()}
-        self.longest = max(map(len, self.ids), default=1)
+        self.starts = {p[:k] for p in self.ids for k in range(2, len(p) + 1)}
         self.follows: dict[tuple[str, str], bool] = {}
         spelled = lambda k: bytes([k - first_byte]) if first_byte <= k < first_byte + 256 else pieces[k].encode() if k in plain else b""
         self.bytes = [spelled(k) for k in range(len(pieces))]
-        # Characters that are never part of a longer piece end a word as well.
-        joined = set("".join(p for p in self.ids if len(p) > 1))
-        alone = "".join(c for c in "\n\t\r" if c not in joined)
-        across = any(MARK in p.lstrip(MARK) for p in self.ids)
-        self.word = re.compile(".+" if across else f"[{alone}]|{MARK}*[^{MARK}{alone}]+|{MARK}+" if alone else f"{MARK}*[^{MARK}]+|{MARK}+", re.DOTALL)
+        self.word = re.compile(self._word_pattern(), re.DOTALL)
+
+    def _word_pattern(self) -> str:
+        """A pattern that cuts texts only where no piece reaches across."""
+        kind = lambda c: c if c == MARK else "letter" if re.match(r"[^\W\d_]", c) else "digit" if re.match(r"[\d_]", c) else "other"
+        inside = {(kind(a), kind(b)) for p in self.ids for a, b in zip(p, p[1:])}
+        if any(b == MARK != a for a, b in inside):
+            return ".+"
+        if any(MARK != a != b for a, b in inside):
+            return f"{MARK}*[^{MARK}]+|{MARK}+"
+        return rf"{MARK}*(?:[^\W\d_]+|[\d_]+|[^\w{MARK}]+)|{MARK}+"
 
     def merged(self, text: str) -> list[str]:
         """Join neighbours, the best-scored piece first and from the left, until none forms a piece."""
+        score, never = self.scores.get, -np.inf
         parts = list(text)
-        while True:
-            best = max(((self.scores.get(a + b, -np.inf), -k) for k, (a, b) in enumerate(zip(parts, parts[1:]))), default=(-np.inf, 0))
-            if best[0] == -np.inf:
-                return parts
-            at = -best[1]
+        pairs = [score(a + b, never) for a, b in zip(text, text[1:])]
+        while pairs and (best := max(pairs)) != never:
+            at = pairs.index(best)
             parts[at : at + 2] = [parts[at] + parts[at + 1]]
+            del pairs[at]
+            if at:
+                pairs[at - 1] = score(parts[at - 1] + parts[at], never)
+            if at < len(pairs):
+                pairs[at] = score(parts[at] + parts[at + 1], never)
+        return parts
 
     def may_follow(self, a: str, b: str) -> bool:
-        known = self.follows.get((a, b))
-        if known is None:
-            if len(self.follows) > REMEMBERED:
-                self.follows.clear()
-            known = self.follows[a, b] = self.merged(a + b) == ([a, b] if a else [b])
-        return known
+        """Whether merging leaves piece ``b`` behind piece ``a``; at the start of a word ``a`` is empty."""
+        return a + b not in self.ids and self.merged(a + b) == [a, b] if a else self.merged(b) == [b]
 
     def shortest_path(self, word: str) -> list[int]:
-        """Piece numbers on the cheapest path through the lattice of one word."""
-        size = len(word)
-        cost, back, last = [0] + [np.inf] * size, [0] * (size + 1), [""] * (size + 1)
-        for at in range(size):
-            if cost[at] == np.inf:
-                continue
-            for end in range(at + 1, min(size, at + self.longest) + 1):
-                piece = word[at:end]
-                known = piece in self.ids
-                if (known or end == at + 1) and self.may_follow(last[at], piece):
-                    total = cost[at] + (1 if known else BYTE_COST)
-                    if total < cost[end]:
-                        cost[end], back[end], last[end] = total, at, piece
-        path, at = [], size
-        while at:
-            piece = last[at]
-            path.append([self.ids[piece]] if piece in self.ids else [self.first_byte + b for b in piece.encode()])
-            at = back[at]
-        return [k for part in reversed(path) for k in part]
+        """Piece numbers on the cheapest path through the lattice of one word.
+
+        All paths of finite weight to a position end in the same piece, so the search goes
+        on with the longest arc, and a position from which the end was not reached is never
+        tried again.
+        """
+        ids, starts, follows, size = self.ids, self.starts, self.follows, len(word)
+        at, path, untried, dead = 0, [], [], set()
+        forward = True
+        while at < size:
+            if forward:  # the pieces that match here; a lone character always does
+                arcs = [word[at]]
+                for end in range(at + 2, size + 1):
+                    part = word[at:end]
+                    if part not in starts:
+                        break
+                    if part in ids:
+                        arcs.append(part)
+            else:
+                arcs = untried.pop()
+                at -= len(path.pop())
+            last = path[-1] if path else ""
+            forward = False
+            while arcs:
+                piece = arcs.pop()
+                fits = follows.get((last, piece))
+                if fits is None:
+                    if len(follows) > REMEMBERED:
+                        follows.clear()
+                    fits = follows[last, piece] = self.may_follow(last, piece)
+                if fits and at + len(piece) not in dead:
+                    path.append(piece)
+                    untried.append(arcs)
+                    at += len(piece)
+                    forward = True
+                    break
+            else:
+                dead.add(at)
+        out = []
+        for piece in path:
+            if piece in ids:
+                out.append(ids[piece])
+            else:
+                out.extend(self.first_byte + b for b in piece.encode())
+        return out
 
     def __missing__(self, word: str) -> bytes:
         if len(self) > REMEMBERED:
             self.clear()
-        self[word] = found = np.array(self.shortest_path(word), np.int32).tobytes()
+        path = self.shortest_path(word)
+        self[word] = found = struct.pack(f"={len(path)}i", *path)
         return found
 
     def encode(self, text: str | None) -> np.ndarray:
