@@ -7,9 +7,9 @@ and every passage is a query:
 
 1. Block bounds of all passages of a batch are summed at once.  A passage in which no block can
    reach the threshold is done; almost all are.
-2. For the others, cursors move through the posting lists in item order.  The pivot is the first
-   item at which the lists' highest scores could reach the threshold; its blocks' highest scores
-   are checked before it is scored, and blocks that fall short are skipped whole.
+2. For the others, cursors move through the posting lists in item order, from one block that can
+   reach the threshold to the next.  The pivot is the first item at which the lists' highest
+   scores could reach the threshold; items before it are skipped and only pivots are scored.
 3. An item above the threshold counts as leaked only if the document, around the passage, also
    repeats the word sequences of its question and of its answer.
 """
@@ -34,9 +34,9 @@ OVERLAP = 0.6
 PASSAGE = 128
 # Items longer than half a passage are indexed in parts, so that some passage holds a part whole.
 STRIDE = PASSAGE // 2
-BLOCK = 8
+BLOCK = 4
 # Parts of items in one index; a larger benchmark takes several passes over the documents.
-INDEX_PARTS = 20_000
+INDEX_PARTS = 5000
 
 _WORD = re.compile(r"\w+")
 
@@ -90,46 +90,49 @@ class Index:
                     self.terms[w] = len(postings)
                     postings.append([])
                 postings[self.terms[w]].append((k, s / sum(score.values())))
-        self.items = [np.array([k for k, _ in p]) for p in postings]
-        self.scores = [np.array([s for _, s in p]) for p in postings]
-        self.highest = np.array([s.max() for s in self.scores])
+        self.items = [[k for k, _ in p] for p in postings]
+        self.scores = [[float(s) for _, s in p] for p in postings]
         # Highest score of every word in every block of parts; the last row stands for other words.
-        self.blocks = np.zeros((len(postings) + 1, -(-len(parts) // BLOCK)), dtype=np.float32)
+        count = -(-len(parts) // BLOCK)
+        self.blocks = np.zeros((len(postings) + 1, count), dtype=np.float32)
+        self.ends = []
         for t, (at, scores) in enumerate(zip(self.items, self.scores)):
-            np.maximum.at(self.blocks[t], at // BLOCK, scores)
+            np.maximum.at(self.blocks[t], np.array(at) // BLOCK, scores)
+            self.ends.append(np.searchsorted(at, np.arange(count + 1) * BLOCK).tolist())
 
-    def search(self, terms: np.ndarray) -> list[tuple[int, float]]:
-        """(part, score) of all parts that score at least THRESHOLD for distinct ``terms``: block-max WAND."""
-        cursors = [[0, int(t)] for t in terms]
+    def search(self, terms: np.ndarray, blocks: np.ndarray) -> list[tuple[int, float]]:
+        """(part, score) of the parts in ``blocks`` that score at least THRESHOLD for distinct ``terms``."""
         found = []
-        item = lambda c: self.items[c[1]][c[0]]
-        while True:
-            cursors = sorted((c for c in cursors if c[0] < len(self.items[c[1]])), key=item)
-            bound, pivot = 0.0, None
-            for c in cursors:
-                bound += self.highest[c[1]]
-                if bound >= THRESHOLD - 1e-6:
-                    pivot = item(c)
+        for block in blocks.tolist():
+            # The stretch of each posting list that lies in this block, and its highest score there.
+            lists = []
+            for t, high in zip(terms.tolist(), self.blocks[terms, block].tolist()):
+                if high:
+                    a, b = self.ends[t][block], self.ends[t][block + 1]
+                    lists.append([self.items[t][a:b], self.scores[t][a:b], high, 0])
+            while True:
+                lists = sorted((x for x in lists if x[3] < len(x[0])), key=lambda x: x[0][x[3]])
+                bound, pivot = 0.0, None
+                for items, _, high, at in lists:
+                    bound += high
+                    if bound >= THRESHOLD - 1e-5:
+                        pivot = items[at]
+                        break
+                if pivot is None:
                     break
-            if pivot is None:
-                return found
-            near = [c for c in cursors if item(c) <= pivot]
-            block = pivot // BLOCK
-            if sum(self.blocks[c[1], block] for c in near) < THRESHOLD - 1e-6:
-                # Nothing in this block can do; go on at its end or at the next list's item.
-                target = min([(block + 1) * BLOCK, *(item(c) for c in cursors if item(c) > pivot)])
-            elif item(near[0]) == pivot:
-                score = sum(self.scores[c[1]][c[0]] for c in near)
+                score = 0.0
+                for x in lists:
+                    while x[3] < len(x[0]) and x[0][x[3]] < pivot:
+                        x[3] += 1
+                    if x[3] < len(x[0]) and x[0][x[3]] == pivot:
+                        score += x[1][x[3]]
+                        x[3] += 1
                 if score >= THRESHOLD:
-                    found.append((int(pivot), float(score)))
-                target = pivot + 1
-            else:
-                target = pivot
-            for c in near:
-                c[0] += int(np.searchsorted(self.items[c[1]][c[0] :], target))
+                    found.append((pivot, score))
+        return found
 
-    def candidates(self, terms: np.ndarray) -> list[tuple[int, np.ndarray]]:
-        """(first word, distinct terms) of the passages in which some block can reach the threshold.
+    def candidates(self, terms: np.ndarray) -> list[tuple[int, np.ndarray, np.ndarray]]:
+        """(first word, distinct terms, blocks) of the passages in which blocks can reach the threshold.
 
         ``terms`` has the number of each word of a document, or -1 for words of no item.
         """
@@ -142,16 +145,16 @@ class Index:
             return []
         passage, held = np.divmod(keys, len(self.blocks))
         first = np.flatnonzero(np.r_[True, passage[1:] != passage[:-1]])
-        high = np.add.reduceat(self.blocks[held], first).max(axis=1)
+        able = np.add.reduceat(self.blocks[held], first) >= THRESHOLD - 1e-4
         ends = np.r_[first[1:], len(keys)]
-        return [(int(starts[passage[first[k]]]), held[first[k] : ends[k]]) for k in np.flatnonzero(high >= THRESHOLD - 1e-3)]
+        return [(int(starts[passage[first[k]]]), held[first[k] : ends[k]], np.flatnonzero(able[k])) for k in np.flatnonzero(able.any(axis=1))]
 
     def leaks(self, words: list[str]) -> list[tuple[int, float, float, float, int]]:
         """(item_id, score, question and answer overlap, first word of the passage), the best passage of each item."""
         terms = np.fromiter(map(self.terms.get, words, itertools.repeat(-1)), np.int64, len(words))
         best: dict[int, tuple[int, float, float, float, int]] = {}
-        for start, held in self.candidates(terms):
-            for k, score in self.search(held):
+        for start, held, blocks in self.candidates(terms):
+            for k, score in self.search(held, blocks):
                 item = self.parts[k].item_id
                 if score <= best.get(item, (0, 0.0))[1]:
                     continue

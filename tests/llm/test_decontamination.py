@@ -37,7 +37,7 @@ def test_search_equals_scoring_all(spark, made_up):
     for _, text in docs:
         words = d.words_of(text)
         terms = np.array([index.terms.get(w, -1) for w in words], dtype=np.int64)
-        got = {(start, k) for start, held in index.candidates(terms) for k, _ in index.search(held)}
+        got = {(start, k) for start, held, blocks in index.candidates(terms) for k, _ in index.search(held, blocks)}
         want = set()
         for start in range(0, max(1, len(words) - d.STRIDE), d.STRIDE):
             held = np.unique(terms[start : start + d.PASSAGE])
