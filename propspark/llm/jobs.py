@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from propspark.llm import decontamination, jaccard, quality, transducer, vector_search
+from propspark.llm import decontamination, jaccard, licences, main_text, quality, transducer, vector_search
 
 # Documents that score below this are taken for poor ones.
 KEEP_SCORE = 0.3
@@ -51,3 +51,25 @@ def leaked_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Documents that hold a benchmark item, with the item and where it lies."""
     items = decontamination.split_items(_table(spark, folder, "benchmark"))
     return decontamination.matches(_table(spark, folder, "documents"), items)
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The article of every stored page as plain text."""
+    return main_text.extract(_table(spark, folder, "pages"))
+
+
+def document_licences(spark: SparkSession, folder: str) -> DataFrame:
+    """Licence statements and passages of every document, with their number, places and labels."""
+    exact = F.filter("found", lambda m: m["exact"])
+    labels = lambda places: F.array_join(F.array_sort(F.array_distinct(F.transform(places, lambda m: m["label"]))), ",")
+    found = licences.scan(_table(spark, folder, "documents")).withColumn("stated", exact)
+    return found.select(
+        "doc_id",
+        "n_words",
+        F.size("stated").cast("bigint").alias("n_base"),
+        F.get("stated", F.lit(0))["first_word"].alias("first_word"),
+        F.array_max(F.transform("stated", lambda m: m["first_word"])).alias("last_word"),
+        labels("stated").alias("base_labels"),
+        labels("found").alias("labels"),
+        F.coalesce(F.array_max(F.transform("found", lambda m: m["share"])), F.lit(0.0)).alias("score"),
+    )
