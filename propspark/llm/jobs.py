@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from propspark.llm import decontamination, jaccard, licences, main_text, quality, transducer, vector_search
+from propspark.llm import decontamination, jaccard, language_model, licences, main_text, quality, transducer, vector_search
 
 # Documents that score below this are taken for poor ones.
 KEEP_SCORE = 0.3
@@ -73,3 +73,8 @@ def document_licences(spark: SparkSession, folder: str) -> DataFrame:
         labels("found").alias("labels"),
         F.coalesce(F.array_max(F.transform("found", lambda m: m["share"])), F.lit(0.0)).alias("score"),
     )
+
+
+def language_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How well a bigram model of all documents predicts each of them."""
+    return language_model.score(_table(spark, folder, "documents"))
