@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+from importlib.resources import files
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from propspark.llm import decontamination, jaccard, language_model, licences, main_text, quality, transducer, vector_search
 
+# What `top_vectors` returns, as SQL for DuckDB.
+TOP_VECTORS_SQL = (files(__package__) / "top_vectors.sql").read_text()
+
 # Documents that score below this are taken for poor ones.
 KEEP_SCORE = 0.3
 

@@ -2,7 +2,6 @@
 
 import math
 import os
-from importlib.resources import files
 
 import duckdb
 import numpy as np
@@ -49,5 +48,5 @@ def test_few_rows_and_large_numbers(spark):
 def test_equals_reference_sql(spark, medium):
     con = duckdb.connect()
     con.execute(f"create view embeddings as select * from '{os.path.join(medium, 'embeddings.parquet')}'")
-    want = con.execute((files("propspark.llm") / "top_vectors.sql").read_text()).fetchall()
+    want = con.execute(jobs.TOP_VECTORS_SQL).fetchall()
     assert {tuple(r) for r in jobs.top_vectors(spark, medium).collect()} == set(want)
