@@ -27,6 +27,11 @@ def positive_finite(c: Column) -> Column:
     return is_number(c) & (c > 0) & (c < F.lit(_INF))
 
 
+def positive(c: Column) -> Column:
+    """Not null, not NaN and above zero; infinity passes."""
+    return is_number(c) & (c > 0)
+
+
 def within(c: Column, lo: float, hi: float) -> Column:
     return is_number(c) & (c >= lo) & (c <= hi)
 

@@ -164,7 +164,9 @@ def load_test_report(calls: DataFrame, scrapes: DataFrame) -> DataFrame:
         *[F.col(x).alias(f"cold_{x}") for x in ["requests", "ok", "errors", "cold_responses", "p50_ms", "p95_ms"]],
     )
     runs = calls.select("run_id").distinct()
-    deltas = compare_sessions(scrapes).groupBy("run_id").agg(
+    both = scrapes.groupBy("run_id").agg(F.count_distinct(F.when(F.col("phase").isin("before", "after"), F.col("phase"))).alias("phases"))
+    both = both.where("phases = 2").select("run_id")
+    deltas = both.join(compare_sessions(scrapes), "run_id", "left").groupBy("run_id").agg(
         F.coalesce(F.max(F.when(F.col("name") == REQUESTS, F.col("delta"))), F.lit(0.0)).cast("bigint").alias("server_requests_delta"),
         F.coalesce(F.max(F.when(F.col("name") == COLD, F.col("delta"))), F.lit(0.0)).cast("bigint").alias("server_cold_start_delta"),
     )

@@ -16,7 +16,7 @@ from propspark.functions.rules import (
     feature_rules,
     first_failure,
     non_empty,
-    positive_finite,
+    positive,
     within,
 )
 from propspark.sources.snapshots import accepted_rows, with_first_failed_rule
@@ -58,7 +58,7 @@ def validate_catalog(products_raw: DataFrame) -> DataFrame:
     reasons = F.array_compact(
         F.array(
             F.when(~F.coalesce(F.col("category").isin(*CATEGORIES), F.lit(False)), F.lit("category")),
-            F.when(~positive_finite(F.col("price")), F.lit("price")),
+            F.when(~positive(F.col("price")), F.lit("price")),
             F.when(~within(F.col("avg_rating"), 0.0, 5.0), F.lit("avg_rating")),
             F.when(~within(F.col("popularity_score"), 0.0, 1.0), F.lit("popularity_score")),
         )

@@ -129,9 +129,14 @@ def validate_catalog(spark: SparkSession, folder: str) -> DataFrame:
 def validate_features(spark: SparkSession, folder: str, strict: bool = False) -> DataFrame:
     """Rule counts over every event user x every current catalog product (no validity filter).
 
+    Users whose events all lack a product count as well.
+
     With ``strict`` the job fails when any feature row breaks a rule.
     """
-    report = val.validate_features(feat.build_features(_events(spark, folder), _latest_catalog(spark, folder)))
+    catalog = _latest_catalog(spark, folder)
+    users = _raw(spark, folder, "user_events").where("user_id <> ''").select("user_id").distinct()
+    profiles = users.join(feat.user_profiles(_events(spark, folder), catalog), "user_id", "left")
+    report = val.validate_features(feat.features_from_profiles(profiles, catalog))
     if strict:
         val.require_empty(report, "feature rows break the feature contract")
     return report
@@ -459,7 +464,8 @@ def apply_request_filters(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def recommend_filtered(spark: SparkSession, folder: str) -> DataFrame:
-    reqs = _valid_filtered_requests(spark, folder).where(F.col("error").isNull()).drop("error")
+    """Ranked items for every valid request, whichever endpoint received it."""
+    reqs = _valid_filtered_requests(spark, folder, None).where(F.col("error").isNull()).drop("error")
     answered = rec.answer_requests(reqs, _stored(spark, folder), _latest_catalog(spark, folder), _valid_catalog(spark, folder), 10, filtered=True)
     return answered.select("request_id", "cold_start_flag", F.inline("items")).select(
         "request_id", "rank", "product_id", F.col("score").alias("recommendation_score"), "category", "cold_start_flag"

@@ -41,7 +41,7 @@ def monitor_runs(spark: SparkSession, reports: DataFrame, drift: DataFrame, quar
     if quarantine is not None:
         quarantine.write.mode("errorifexists").parquet(f"{run}/quarantine")
     stores.write_monitoring_reports(reports, f"{run}/reports")
-    stored = spark.read.parquet(f"{run}/reports")
+    stored = stores.read_monitoring_reports(spark, f"{run}/reports", reports.schema)
     mon.drift_alerts(stored, drift).write.mode("errorifexists").parquet(f"{run}/alerts")
     return stored.select(*REPORT_COLUMNS)
 
@@ -50,7 +50,7 @@ def write_and_read_reports(spark: SparkSession, reports: DataFrame) -> DataFrame
     """Append every run's report under its run hash and return what a reader finds."""
     root = new_run_folder(spark, "monitoring") + "/reports"
     stores.write_monitoring_reports(reports, root)
-    return spark.read.parquet(root).select(
+    return stores.read_monitoring_reports(spark, root, reports.schema).select(
         "run_hash",
         "monitored_at",
         "precision",

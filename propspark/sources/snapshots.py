@@ -136,6 +136,10 @@ def snapshot_location(root: str, stamp: str, run_hash: str) -> str:
     return f"{root.rstrip('/')}/predictions_{stamp}_{run_hash}"
 
 
+# Keeps blanks around ids, quotes and backslashes as they are.
+CSV_AS_IS = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False, "escape": '"'}
+
+
 def write_prediction_snapshot(predictions: DataFrame, root: str, stamp: str, run_hash: str) -> str:
     """Write one scoring run as CSV into a new run folder; an existing folder is an error.
 
@@ -143,7 +147,7 @@ def write_prediction_snapshot(predictions: DataFrame, root: str, stamp: str, run
     history from ever being overwritten.
     """
     path = snapshot_location(root, stamp, run_hash)
-    predictions.select(*SNAPSHOT_COLUMNS).write.mode("errorifexists").option("header", True).csv(path)
+    predictions.select(*SNAPSHOT_COLUMNS).write.mode("errorifexists").options(header=True, **CSV_AS_IS).csv(path)
     return path
 
 
@@ -159,6 +163,6 @@ def read_snapshot_folder(spark, path: str) -> DataFrame:
     Columns are read as text and matched by header name, then cast, so a file
     with reordered columns still loads correctly.
     """
-    text = spark.read.option("header", True).option("inferSchema", False).csv(path)
+    text = spark.read.options(header=True, multiLine=True, **CSV_AS_IS).csv(path)
     types = dict(f.split(" ") for f in SNAPSHOT_SCHEMA.split(", "))
     return text.select(*[F.col(c).try_cast(types[c].lower()).alias(c) for c in SNAPSHOT_COLUMNS])

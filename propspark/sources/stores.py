@@ -8,9 +8,11 @@ refused or failed replacement leaves the previous version readable.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
+from pyspark.sql.types import StructType
 
 from propspark.functions.scoring import FEATURES
 
@@ -27,25 +29,36 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
-def current_version(spark: SparkSession, table_root: str) -> int | None:
-    """Largest committed version of a serving table, or None before the first one."""
+def _committed(spark: SparkSession, table_root: str) -> tuple[int, str] | None:
+    """Version and folder of the latest committed replacement, or None before the first one."""
     marker = f"{table_root}/_committed"
     if not _exists(spark, marker):
         return None
-    row = spark.read.parquet(marker).agg(F.max("version")).first()
-    return None if row[0] is None else int(row[0])
+    marks = spark.read.schema("version INT, folder STRING").parquet(marker)
+    # Markers without a folder name stand for tables written before replacements had folders of their own.
+    folder = F.coalesce("folder", F.concat(F.lit("version="), "version")).alias("folder")
+    row = marks.select("version", folder).agg(F.max(F.struct("version", "folder"))).first()
+    return None if row[0] is None else (row[0]["version"], row[0]["folder"])
+
+
+def current_version(spark: SparkSession, table_root: str) -> int | None:
+    """Largest committed version of a serving table, or None before the first one."""
+    found = _committed(spark, table_root)
+    return None if found is None else found[0]
 
 
 def read_serving_table(spark: SparkSession, table_root: str) -> DataFrame | None:
-    v = current_version(spark, table_root)
-    return None if v is None else spark.read.parquet(f"{table_root}/data/version={v}")
+    found = _committed(spark, table_root)
+    return None if found is None else spark.read.parquet(f"{table_root}/data/{found[1]}")
 
 
 def replace_serving_table(spark: SparkSession, new: DataFrame, table_root: str) -> dict:
     """Replace the serving table with ``new``; returns written, inserted, updated, deleted, stored.
 
     Empty input or a repeated (user_id, product_id) is refused before anything
-    is written.  The new version is range-partitioned and sorted by user so a
+    is written.  Every attempt writes to a folder of its own, which only the commit
+    marker names, so an interrupted one leaves the table as it was and blocks no later
+    one.  The new version is range-partitioned and sorted by user so a
     user's rows sit together and Parquet statistics prune lookups.
     """
     check = new.agg(F.count(F.lit(1)).alias("rows"), F.count_distinct(*KEYS).alias("pairs")).first()
@@ -54,23 +67,24 @@ def replace_serving_table(spark: SparkSession, new: DataFrame, table_root: str)
         raise RefusedInput("refusing to replace the serving table with an empty snapshot")
     if pairs != rows:
         raise RefusedInput(f"refusing a snapshot with repeated pairs: {rows} rows, {pairs} distinct pairs")
-    old_version = current_version(spark, table_root)
-    version = 1 if old_version is None else old_version + 1
-    path = f"{table_root}/data/version={version}"
+    old = _committed(spark, table_root)
+    version = 1 if old is None else old[0] + 1
+    folder = f"{version}-{uuid.uuid4().hex}"
+    path = f"{table_root}/data/{folder}"
     new.repartitionByRange("user_id").sortWithinPartitions(*KEYS).write.mode("errorifexists").parquet(path)
     stored = spark.read.parquet(path)
     stored_rows = stored.count()
     if stored_rows != rows:
         raise RefusedInput(f"verification failed: wrote {rows} rows, read back {stored_rows}")
-    if old_version is None:
+    if old is None:
         inserted, updated, deleted = rows, 0, 0
     else:
-        old_keys = spark.read.parquet(f"{table_root}/data/version={old_version}").select(*KEYS)
+        old_keys = spark.read.parquet(f"{table_root}/data/{old[1]}").select(*KEYS)
         new_keys = stored.select(*KEYS)
         updated = new_keys.join(old_keys, KEYS, "left_semi").count()
         inserted = rows - updated
         deleted = old_keys.join(new_keys, KEYS, "left_anti").count()
-    spark.createDataFrame([(version,)], "version INT").write.mode("append").parquet(f"{table_root}/_committed")
+    spark.createDataFrame([(version, folder)], "version INT, folder STRING").write.mode("append").parquet(f"{table_root}/_committed")
     return {"written": rows, "inserted": inserted, "updated": updated, "deleted": deleted, "stored": stored_rows}
 
 
@@ -79,6 +93,11 @@ def write_monitoring_reports(reports: DataFrame, root: str) -> None:
     reports.write.mode("append").partitionBy("run_hash").parquet(root)
 
 
+def read_monitoring_reports(spark: SparkSession, root: str, schema: StructType) -> DataFrame:
+    """Reports as written; with a given schema a run hash of digits stays text."""
+    return spark.read.schema(schema).parquet(root)
+
+
 MODEL_SCHEMA = (
     "version INT, tag STRING, feature_cols ARRAY<STRING>, means ARRAY<DOUBLE>, scales ARRAY<DOUBLE>, "
     "coefficients ARRAY<DOUBLE>, intercept DOUBLE, accuracy DOUBLE, roc_auc DOUBLE, n_train BIGINT, n_test BIGINT"
@@ -86,10 +105,7 @@ MODEL_SCHEMA = (
 
 
 def next_model_version(spark: SparkSession, models_root: str) -> int:
-    try:
-        v = spark.read.parquet(models_root).agg(F.max("version")).first()[0]
-    except AnalysisException:
-        v = None
+    v = spark.read.parquet(models_root).agg(F.max("version")).first()[0] if _exists(spark, models_root) else None
     return 1 if v is None else int(v) + 1
 
 

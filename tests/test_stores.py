@@ -81,3 +81,27 @@ def test_snapshot_job_round_trips_the_latest_run(spark, data_root):
     want = snap.latest_run_rows(raw).select(*snap.SNAPSHOT_COLUMNS)
     ok, a, b, na, nb = rows_equal([tuple(r) for r in back.collect()], [tuple(r) for r in want.collect()])
     assert ok, (na, nb, a, b)
+
+
+def test_interrupted_replacement_blocks_no_later_one(spark, tmp_path):
+    table = str(tmp_path / "serving")
+    rows = spark.createDataFrame([("u_1", "p_001", 0.5)], "user_id string, product_id string, recommendation_score double")
+    stores.replace_serving_table(spark, rows, table)
+    rows.write.parquet(f"{table}/data/version=2")
+    rows.write.parquet(f"{table}/data/2-half")
+    assert stores.replace_serving_table(spark, rows, table)["updated"] == 1
+    assert stores.read_serving_table(spark, table).count() == 1
+
+
+def test_run_hash_of_digits_stays_text(spark, tmp_path):
+    reports = spark.createDataFrame([("00012345", 0.5)], "run_hash string, precision double")
+    stores.write_monitoring_reports(reports, str(tmp_path / "r"))
+    assert stores.read_monitoring_reports(spark, str(tmp_path / "r"), reports.schema).first()["run_hash"] == "00012345"
+
+
+def test_snapshot_keeps_ids_as_they_are(spark, tmp_path):
+    ids = ["u_1 ", "u_1", ' "u"\\', "a,b\nc"]
+    schema = snap.SNAPSHOT_SCHEMA
+    rows = spark.createDataFrame([(i, "p_001", False, 1, 1.0, 1.0, 1.0, 1.0, 0.5) for i in ids], schema)
+    path = snap.write_prediction_snapshot(rows, str(tmp_path), "20260101000000", "0123abcd")
+    assert sorted(r["user_id"] for r in snap.read_snapshot_folder(spark, path).collect()) == sorted(ids)
