@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from propspark.session import cut_lineage
 
+EDGES_PER_PARTITION = 200_000
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """(node, component) for every node of ``edges`` (a, b), component being the smallest node reachable.
@@ -16,19 +18,23 @@ def connected_components(edges: DataFrame) -> DataFrame:
     graph's connectivity and shorten every path to the smallest node, so the number of
     rounds grows with the logarithm of the component size.  Neighbour lists are never
     gathered: a round is a grouped minimum and a join, which adaptive execution splits
-    when one node has very many neighbours.  Edges with a null end are ignored.
+    when one node has very many neighbours.  Few edges are kept in few partitions.  Edges
+    with a null end are ignored.
     """
     pairs = edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
     pairs = cut_lineage(pairs.where("a <> b and a is not null and b is not null").distinct())
-    before = None
+    state = lambda edges: tuple(edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b") % 1_000_003)).first())
+    before = state(pairs)
     while True:
+        parts = 1 + before[0] // EDGES_PER_PARTITION
+        pairs = pairs.coalesce(parts)
         both = pairs.union(pairs.select("b", "a"))
         low = both.groupBy("a").agg(F.min("b").alias("low")).select("a", F.least("a", "low").alias("low"))
-        wide = both.join(low, "a").where("b > a").select(F.col("b").alias("a"), F.col("low").alias("b"))
+        wide = both.join(low, "a").where("b > a").select(F.col("b").alias("a"), F.col("low").alias("b")).coalesce(parts)
         low = wide.groupBy("a").agg(F.min("b").alias("low"))
         near = wide.join(low, "a").select(F.expr("if(b = low, a, b)").alias("a"), F.col("low").alias("b"))
-        pairs = cut_lineage(near.distinct())
-        now = tuple(pairs.agg(F.count("*"), F.sum(F.xxhash64("a", "b") % 1_000_003)).first())
+        pairs = cut_lineage(near.coalesce(parts).distinct().coalesce(parts))
+        now = state(pairs)
         if now == before:
             roots = pairs.select(F.col("b").alias("node")).distinct()
             return pairs.select(F.col("a").alias("node"), F.col("b").alias("component")).union(roots.select("node", F.col("node")))

@@ -220,10 +220,10 @@ def _link_blocks(percent: int):
     return run
 
 
-def _linked(placed: DataFrame, percent: int) -> DataFrame:
-    """Edges found inside each block of ``placed`` (block, doc_id, label, shingles); small blocks share tasks."""
+def _linked(placed: DataFrame, members: DataFrame, percent: int) -> DataFrame:
+    """Edges found inside each block of ``placed`` (block, doc_id, label); small blocks share tasks."""
     tasks = max(1, placed.count() // BLOCK)
-    dealt = placed.withColumn("task", F.expr(f"pmod(xxhash64(block), {tasks})"))
+    dealt = placed.withColumn("task", F.expr(f"pmod(xxhash64(block), {tasks})")).join(members.select("doc_id", "shingles"), "doc_id")
     return dealt.groupBy("task").applyInPandas(_link_blocks(percent), "a bigint, b bigint")
 
 
@@ -285,47 +285,54 @@ def similar_groups(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
 
 
 def _group_links(members: DataFrame, percent: int) -> DataFrame:
-    """Edges that connect the documents of each candidate group as their similar pairs do."""
-    parts = members.groupBy("grp").agg(F.ceil(F.count("*") / BLOCK).alias("parts"))
-    placed = members.join(parts, "grp").withColumn("part", F.when(F.col("parts") > 1, F.expr("pmod(xxhash64(doc_id), parts)")).otherwise(0))
+    """Edges that connect the documents of each candidate group as their similar pairs do.
+
+    Only the last step of each comparison reads the shingles; blocks are planned without them.
+    """
+    narrow = members.select("grp", "doc_id", (F.length("shingles") / 8).cast("bigint").alias("size"))
+    parts = narrow.groupBy("grp").agg(F.ceil(F.count("*") / BLOCK).alias("parts"))
+    placed = narrow.join(parts, "grp").withColumn("part", F.expr("pmod(xxhash64(doc_id), parts)"))
     block = F.concat_ws("/", "grp", "part").alias("block")
-    inside = stored(_linked(placed.select(block, "doc_id", F.col("doc_id").alias("label"), "shingles"), percent), "jaccard")
+    inside = stored(_linked(placed.select(block, "doc_id", F.col("doc_id").alias("label")), members, percent), "jaccard")
 
-    large = placed.where("parts > 1")
+    large = placed.where("parts > 1").select("grp", "doc_id", "size")
     if large.isEmpty():
         return inside
-    known = connected_components(inside)
-    large = large.join(known, large["doc_id"] == known["node"], "left").withColumn("label", F.coalesce("component", "doc_id"))
+    labelled = _labelled(large, inside)
     # A few documents of each connected part of a block, compared with those of other blocks, join most parts.
-    few = large.groupBy("label").agg(F.array_distinct(F.array(F.min("doc_id"), F.max("doc_id"), F.min_by("doc_id", F.xxhash64("doc_id")), F.max_by("doc_id", F.xxhash64("doc_id")))).alias("ids"))
-    few = large.join(few.select(F.explode("ids").alias("doc_id")), "doc_id", "left_semi")
+    mixed = F.xxhash64("doc_id")
+    few = F.array_distinct(F.array(F.min("doc_id"), F.max("doc_id"), F.min_by("doc_id", mixed), F.max_by("doc_id", mixed)))
+    few = labelled.groupBy("grp", "label").agg(few.alias("ids")).select("grp", "label", F.explode("ids").alias("doc_id"))
     counts = few.groupBy("grp").agg(F.ceil(F.count("*") / BLOCK).alias("n"))
-    few = few.join(counts, "grp").select(F.concat_ws("/", "grp", F.expr("pmod(xxhash64(doc_id, 1), n)")).alias("block"), "doc_id", "label", "shingles")
-    inside = stored(inside.union(_linked(few, percent)), "jaccard")
-    return inside.union(_across(large.select("grp", "doc_id", "shingles"), connected_components(inside), percent))
+    block = F.concat_ws("/", "grp", F.expr("pmod(xxhash64(doc_id, 1), n)")).alias("block")
+    inside = stored(inside.union(_linked(few.join(counts, "grp").select(block, "doc_id", "label"), members, percent)), "jaccard")
+    return inside.union(_linked(_across(_labelled(large, inside), percent), members, percent))
+
+
+def _labelled(rows: DataFrame, edges: DataFrame) -> DataFrame:
+    """``rows`` with the connected part that each document belongs to so far."""
+    known = connected_components(edges)
+    return rows.join(known, rows["doc_id"] == known["node"], "left").withColumn("label", F.coalesce("component", "doc_id")).drop("node", "component")
 
 
-def _across(large: DataFrame, known: DataFrame, percent: int) -> DataFrame:
-    """Edges between the blocks of large groups.
+def _across(rows: DataFrame, percent: int) -> DataFrame:
+    """(block, doc_id, label): pairs of blocks of large groups that may hold similar documents.
 
-    Blocks are cut anew so that documents of one connected part lie together.  Two blocks
+    Blocks are cut so that documents of one connected part lie together.  Two blocks
     meet only if they hold different parts and sizes that can be similar, so a group that is
     already one part needs no further comparison.
     """
-    rows = large.join(known, large["doc_id"] == known["node"], "left").withColumn("label", F.coalesce("component", "doc_id"))
     weight = rows.groupBy("grp", "label").agg(F.count("*").alias("n"))
-    rows = rows.join(weight, ["grp", "label"]).withColumn("size", (F.length("shingles") / 8).cast("bigint"))
     # Large parts are dealt into blocks of their own, all other documents by their size.
     band = F.floor(F.log("size") / F.log(F.lit(100 / percent)))
-    rows = rows.withColumn("kind", F.when(F.col("n") >= BLOCK, F.format_string("part %d", "label")).otherwise(F.format_string("size %d", band)))
+    kind = F.when(F.col("n") >= BLOCK, F.format_string("part %d", "label")).otherwise(F.format_string("size %d", band))
+    rows = rows.join(weight, ["grp", "label"]).withColumn("kind", kind)
     cuts = rows.groupBy("grp", "kind").agg(F.ceil(F.count("*") / BLOCK).alias("cuts"))
     cell = F.concat_ws("/", "kind", F.expr("pmod(xxhash64(doc_id, 2), cuts)")).alias("cell")
-    rows = rows.join(cuts, ["grp", "kind"]).select("grp", "doc_id", "label", "shingles", "size", cell)
-    rows = stored(rows, "jaccard")
+    rows = stored(rows.join(cuts, ["grp", "kind"]).select("grp", "doc_id", "label", "size", cell), "jaccard")
     cells = rows.groupBy("grp", "cell").agg(F.min("label").alias("low"), F.max("label").alias("high"), F.min("size").alias("least"), F.max("size").alias("most"))
-    one, two = cells.alias("one"), cells.alias("two")
-    meet = one.join(
-        two,
+    meet = cells.alias("one").join(
+        cells.alias("two"),
         (F.col("one.grp") == F.col("two.grp"))
         & (F.col("one.cell") <= F.col("two.cell"))
         & ~((F.col("one.low") == F.col("two.high")) & (F.col("one.high") == F.col("two.low")))
@@ -334,4 +341,4 @@ def _across(large: DataFrame, known: DataFrame, percent: int) -> DataFrame:
     ).select(F.col("one.grp").alias("grp"), F.col("one.cell").alias("x"), F.col("two.cell").alias("y"))
     cell = F.explode(F.array_distinct(F.array("x", "y"))).alias("cell")
     meet = meet.select("grp", F.concat_ws("/", "grp", "x", "y").alias("block"), cell)
-    return _linked(rows.join(meet, ["grp", "cell"]).select("block", "doc_id", "label", "shingles"), percent)
+    return rows.join(meet, ["grp", "cell"]).select("block", "doc_id", "label")
