@@ -15,9 +15,12 @@ the paths of repeated words are remembered.
 
 from __future__ import annotations
 
+import itertools
 import os
 import re
 import struct
+import sys
+import uuid
 from collections.abc import Callable
 
 import numpy as np
@@ -37,6 +40,7 @@ class Transducer(dict):
 
     def __init__(self, pieces: list[str], scores: list[float], first_byte: int, plain: set[int], prefix: bool):
         super().__init__()
+        self.name = uuid.uuid4().hex
         self.prefix = prefix
         self.first_byte = first_byte
         self.ids = {p: k for k, p in enumerate(pieces) if k in plain}
@@ -124,8 +128,10 @@ class Transducer(dict):
         return out
 
     def __missing__(self, word: str) -> bytes:
-        if len(self) > REMEMBERED:
+        if len(self) > REMEMBERED:  # the words met first are the common ones
+            common = dict(itertools.islice(self.items(), REMEMBERED // 4))
             self.clear()
+            self.update(common)
         path = self.shortest_path(word)
         self[word] = found = struct.pack(f"={len(path)}i", *path)
         return found
@@ -165,13 +171,22 @@ def load(path: str | None = None) -> Transducer:
     return Transducer(pieces, [model.get_score(k) for k in range(size)], spelled[0], plain, normal[0] == MARK)
 
 
+def _kept(machine: Transducer) -> Transducer:
+    """The copy that this Python process already has, with the paths it found in earlier tasks."""
+    held = vars(sys).setdefault("_propspark_transducer", {})
+    if machine.name not in held:
+        held.clear()
+        held[machine.name] = machine
+    return held[machine.name]
+
+
 def encoder(machine: Transducer) -> Callable[[Column], Column]:
     """A column function from text to piece numbers; a null text gives an empty array."""
     ship_by_value(__name__)
 
     @pandas_udf("array<int>")
     def encode(texts: pd.Series) -> pd.Series:
-        return texts.map(machine.encode)
+        return texts.map(_kept(machine).encode)
 
     return encode
 
