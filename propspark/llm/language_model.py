@@ -14,6 +14,7 @@ Words outside the vocabulary count as one rare word.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -31,13 +32,28 @@ LEAST_PAIRS = 2
 BITS = 21
 
 
+def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Counts of the words of a partition, in bounded portions, and under a null word that of all words."""
+    counts: Counter = Counter()
+    rows = lambda: pa.RecordBatch.from_arrays([pa.array(counts.keys(), pa.binary()), pa.array(counts.values(), pa.int64())], ["word", "n"])
+    for batch in batches:
+        for text in batch.column(0).to_pylist():
+            words = (text or "").lower().encode().split()
+            counts.update(words)
+            counts[None] += len(words)
+            if len(counts) > 500_000:
+                yield rows()
+                counts.clear()
+    yield rows()
+
+
 def vocabulary(docs: DataFrame) -> tuple[dict[bytes, int], np.ndarray]:
     """Numbers of the vocabulary words, from 1, and all words' counts by number; 0 is the rare word."""
-    words = F.filter(F.split(F.lower(F.coalesce("text", F.lit(""))), r"\s+"), lambda w: w != "")
-    words = docs.select(words.alias("words"))
-    total = words.agg(F.sum(F.size("words"))).first()[0] or 0
-    frequent = words.select(F.explode("words").alias("word")).groupBy("word").count().where(F.col("count") >= max(LEAST_PAIRS, RARE * total))
-    rows = sorted((r["word"].encode(), r["count"]) for r in frequent.toLocalIterator())
+    counted = docs.select("text").mapInArrow(_count_words, "word binary, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
+    counted = stored(counted.where((F.col("n") >= LEAST_PAIRS) | F.col("word").isNull()), "language_model")
+    total = (counted.where("word is null").first() or {"n": 0})["n"]
+    frequent = counted.where("word is not null").where(F.col("n") >= max(LEAST_PAIRS, RARE * total))
+    rows = sorted((bytes(r["word"]), r["n"]) for r in frequent.toLocalIterator())
     counts = np.array([0, *(n for _, n in rows)], dtype=np.int64)
     counts[0] = total - counts.sum()
     return {w: k + 1 for k, (w, _) in enumerate(rows)}, counts
