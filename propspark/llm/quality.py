@@ -119,14 +119,13 @@ def features(texts: list[str | None], n_chars: list[float]) -> Sparse:
 
 
 def fit(x: Sparse, labels: np.ndarray, epochs: int = 12, batch: int = 128, rate: float = 0.02, seed: int = 7) -> Model:
-    """Fit by Adam on the logistic loss with a small weight decay."""
+    """Fit by Adam on the logistic loss with a small weight decay; ``x`` has its rows in order."""
     rng = np.random.default_rng(seed)
     share = np.clip(labels.mean() if len(labels) else 0.5, 0.02, 0.98)
     model = Model(float(np.log(share / (1 - share))), np.zeros(FEATURES), rng.normal(0, 0.02, (FEATURES, FACTORS)))
     table = np.column_stack([model.weights, model.factors])
-    order = np.argsort(x.rows, kind="stable")
-    rows, ids, values = x.rows[order], x.ids[order], x.values[order]
-    starts = np.searchsorted(rows, np.arange(x.n + 1))
+    ids, values = x.ids, x.values
+    starts = np.searchsorted(x.rows, np.arange(x.n + 1))
     first, second, step = np.zeros_like(table), np.zeros_like(table), 0
     for _ in range(epochs):
         shuffled = rng.permutation(x.n)
@@ -171,11 +170,11 @@ def fit_on(docs: DataFrame, labels: DataFrame, max_rows: int = FIT_ROWS) -> Mode
             order = np.argsort(x.rows, kind="stable")
             yield pd.DataFrame({"doc_id": part["doc_id"], "label": part["label"], "ids": np.split(x.ids[order], at), "vals": np.split(x.values[order], at)})
 
-    made = sample.mapInPandas(rows, "doc_id bigint, label int, ids array<int>, vals array<double>").toPandas().sort_values("doc_id")
+    made = sample.mapInPandas(rows, "doc_id bigint, label int, ids array<int>, vals array<float>").toPandas().sort_values("doc_id")
     if made.empty:
         return Model(0.0, np.zeros(FEATURES), np.zeros((FEATURES, FACTORS)))
     sizes = made["ids"].map(len).to_numpy()
-    x = Sparse(np.repeat(np.arange(len(made)), sizes), np.concatenate(made["ids"].tolist()).astype(np.int64), np.concatenate(made["vals"].tolist()), len(made))
+    x = Sparse(np.repeat(np.arange(len(made)), sizes), np.concatenate(made["ids"].tolist()), np.concatenate(made["vals"].tolist()), len(made))
     return fit(x, made["label"].to_numpy(float))
 
 
