@@ -273,7 +273,8 @@ def similar_groups(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
 
     groups = connected_components(_candidate_edges(named))
     groups = groups.join(copies, groups["node"] == copies["a"], "left_anti")
-    sizes = groups.groupBy("component").count().where("count > 1")
+    # Counts by group are written first, so that a join with one very large group can be split.
+    sizes = stored(groups.groupBy("component").count().where("count > 1"), "jaccard")
     groups = groups.join(sizes, "component").select(F.col("node").alias("doc_id"), F.col("component").alias("grp"), "count")
     members = docs.join(groups.select("doc_id", "grp"), "doc_id").select("doc_id", "grp", "text")
     members = stored(members.mapInArrow(_shingles(n), "doc_id bigint, grp bigint, shingles binary"), "jaccard")
@@ -290,8 +291,8 @@ def _group_links(members: DataFrame, percent: int) -> DataFrame:
     Only the last step of each comparison reads the shingles; blocks are planned without them.
     """
     narrow = members.select("grp", "doc_id", (F.length("shingles") / 8).cast("bigint").alias("size"))
-    parts = narrow.groupBy("grp").agg(F.ceil(F.count("*") / BLOCK).alias("parts"))
-    placed = narrow.join(parts, "grp").withColumn("part", F.expr("pmod(xxhash64(doc_id), parts)"))
+    parts = stored(narrow.groupBy("grp").agg(F.ceil(F.count("*") / BLOCK).alias("parts")), "jaccard")
+    placed = stored(narrow.join(parts, "grp").withColumn("part", F.expr("pmod(xxhash64(doc_id), parts)")), "jaccard")
     block = F.concat_ws("/", "grp", "part").alias("block")
     inside = stored(_linked(placed.select(block, "doc_id", F.col("doc_id").alias("label")), members, percent), "jaccard")
 
