@@ -7,19 +7,24 @@ work folder and can be stopped and restarted at any micro-batch.
 
 from __future__ import annotations
 
-import sys
-
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
-from propspark.operators.request_metrics import LAST_N
+from propspark.operators.request_metrics import LAST_N, latency_stats, latest_hours, request_counters
 from propspark.session import new_run_folder
 from propspark.sources import logs
 
 
+# Files read per micro-batch, so that a backlog is worked off in bounded steps.
+FILES_PER_BATCH = 100
+
+_STORED = (
+    "line_id BIGINT, instance STRING, ts TIMESTAMP, latency_ms DOUBLE, is_error BOOLEAN, is_cold_start BOOLEAN, "
+    "_key STRING, batch_id BIGINT, _day DATE"
+)
+_TOTALS = ["requests_total", "errors_total", "cold_start_total"]
+
+
 def _stream_path(path: str) -> str:
     """File streams list a folder or a glob; a single file is turned into a one-file glob."""
     if path.endswith(".parquet") and "*" not in path and "[" not in path:
@@ -27,12 +32,9 @@ def _stream_path(path: str) -> str:
     return path
 
 
-def read_log_stream(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
+def read_log_stream(spark: SparkSession, path: str, files_per_batch: int) -> DataFrame:
     schema = "line_id BIGINT, instance STRING, shipped_at TIMESTAMP, line STRING"
-    reader = spark.readStream.schema(schema)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(_stream_path(path))
+    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(_stream_path(path))
 
 
 def _line_key():
@@ -40,52 +42,46 @@ def _line_key():
     return F.sha2(F.concat_ws("\u0001", F.col("instance"), F.col("line")), 256)
 
 
-def _ingest_batch(root: str):
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        records = logs.request_records(batch.withColumn("_key", _line_key()), keep=["_key"])
-        # Copies of a line share its text and so its timestamp: seen keys are kept
-        # per day of that timestamp, and a batch reads only the days it contains.
-        records = records.withColumn("_day", F.coalesce(F.to_date("ts"), F.lit("1970-01-01").cast("date")))
-        records = records.persist()
-        days = [r[0] for r in records.select("_day").distinct().collect()]
-        try:
-            seen = (
-                spark.read.parquet(f"{root}/keys")
-                .where((F.col("batch_id") < batch_id) & F.col("_day").isin(days))
-                .select("_day", "_key")
-            )
-            fresh = records.join(seen, ["_day", "_key"], "left_anti")
-        except Exception as missing:  # first batch: no key table yet
-            if "PATH_NOT_FOUND" not in str(missing) and "UNABLE_TO_INFER_SCHEMA" not in str(missing):
-                raise
-            fresh = records
-        fresh = fresh.persist()
-        fresh.select("_day", "_key").write.mode("overwrite").partitionBy("_day").parquet(f"{root}/keys/batch_id={batch_id}")
-        fresh.drop("_key", "_day").write.mode("overwrite").parquet(f"{root}/records/batch_id={batch_id}")
-        logs.quarantined_lines(batch).write.mode("overwrite").parquet(f"{root}/quarantine/batch_id={batch_id}")
-        fresh.unpersist()
-        records.unpersist()
+def _store_batch(batch: DataFrame, batch_id: int, root: str) -> None:
+    """Store a micro-batch's records and other lines; a replayed batch replaces its own output.
 
-    return handle
+    Copies of a line share its text and so its timestamp: records lie in folders by the
+    day of that timestamp, so that copies can be looked up among one day's records.
+    """
+    records = logs.request_records(batch.withColumn("_key", _line_key()), keep=["_key"])
+    day = F.coalesce(F.to_date("ts"), F.lit("1970-01-01").cast("date"))
+    records.withColumn("_day", day).write.mode("overwrite").partitionBy("_day").parquet(f"{root}/records/batch_id={batch_id}")
+    logs.quarantined_lines(batch).write.mode("overwrite").parquet(f"{root}/quarantine/batch_id={batch_id}")
 
 
-def start_request_log_ingest(spark: SparkSession, source: str, root: str, files_per_batch: int | None = None, available_now: bool = True):
-    """Start the ingestion stream into ``root``; returns the StreamingQuery.
+def _stored_records(spark: SparkSession, root: str) -> DataFrame:
+    return spark.read.schema(_STORED).parquet(f"{root}/records")
 
-    Each micro-batch keeps the lowest line_id per (instance, text) within the
-    batch and drops texts stored by earlier batches.  Outputs of a batch go to
-    folders named by its id and are overwritten when a batch is replayed after a
-    failure, so every record is stored exactly once.
-    """
-    stream = read_log_stream(spark, source, files_per_batch)
-    writer = stream.writeStream.foreachBatch(_ingest_batch(root)).option("checkpointLocation", f"{root}/_checkpoint")
+
+def _first_copies(records: DataFrame) -> DataFrame:
+    """One record per shipped text: the copy with the lowest line_id."""
+    return records.groupBy("_key").agg(F.min(F.struct(*logs.RECORD_COLUMNS)).alias("r")).select("_key", "r.*")
+
+
+def _start(stream: DataFrame, handle, root: str, available_now: bool):
+    writer = stream.writeStream.foreachBatch(handle).option("checkpointLocation", f"{root}/_checkpoint")
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()
 
 
+def start_request_log_ingest(spark: SparkSession, source: str, root: str, files_per_batch: int = FILES_PER_BATCH, available_now: bool = True):
+    """Start the ingestion stream into ``root``; returns the StreamingQuery.
+
+    Every micro-batch only appends its own records, in a folder named by its id that a
+    replay after a failure overwrites.  Copies shipped again later are merged by
+    :func:`read_ingested`, so the lowest line_id counts whatever the order of arrival.
+    """
+    return _start(read_log_stream(spark, source, files_per_batch), lambda batch, batch_id: _store_batch(batch, batch_id, root), root, available_now)
+
+
 def read_ingested(spark: SparkSession, root: str) -> DataFrame:
-    return spark.read.parquet(f"{root}/records").select(*logs.RECORD_COLUMNS)
+    """The request log: one record per shipped text, at its lowest line_id."""
+    return _first_copies(_stored_records(spark, root)).select(*logs.RECORD_COLUMNS)
 
 
 def run_request_log_ingest_stream(spark: SparkSession, source: str, root: str | None = None) -> DataFrame:
@@ -94,102 +90,47 @@ def run_request_log_ingest_stream(spark: SparkSession, source: str, root: str |
     return read_ingested(spark, root)
 
 
-_STATE = "requests BIGINT, errors BIGINT, cold BIGINT, ts ARRAY<BIGINT>, ids ARRAY<BIGINT>, lat ARRAY<DOUBLE>"
-_OUT = (
-    "instance STRING, requests_total BIGINT, errors_total BIGINT, cold_start_total BIGINT, latency_count BIGINT, "
-    "latency_sum_ms DOUBLE, latency_avg_ms DOUBLE, latency_p50_ms DOUBLE, latency_p95_ms DOUBLE"
-)
-
+def _metrics_batch(root: str, last_n: int):
+    """Add a micro-batch to the totals and latest latencies that the one before it left."""
 
-def _quantile(values, q: float) -> float:
-    pos = (len(values) - 1) * q
-    lo = int(pos)
-    hi = min(lo + 1, len(values) - 1)
-    return float(values[lo] + (pos - lo) * (values[hi] - values[lo]))
-
-
-def _update_metrics(last_n: int):
-    """Fold one micro-batch of an instance's records into its counters and latest latencies."""
-
-    def update(key, batches, state):
-        if state.exists:
-            requests, errors, cold, ts, ids, lat = state.get
-            kept = pd.DataFrame({"ts": list(ts), "line_id": list(ids), "lat": list(lat)})
-        else:
-            requests, errors, cold = 0, 0, 0
-            kept = pd.DataFrame({"ts": pd.Series([], dtype="int64"), "line_id": pd.Series([], dtype="int64"), "lat": pd.Series([], dtype="float64")})
-        for pdf in batches:
-            requests += len(pdf)
-            errors += int(pdf["is_error"].fillna(False).astype(bool).sum())
-            cold += int(pdf["is_cold_start"].fillna(False).astype(bool).sum())
-            new = pdf[pdf["latency_ms"].notna()]
-            # A record without a timestamp ranks as the oldest, as in the batch ordering.
-            fresh = pd.DataFrame({"ts": new["ts_us"].fillna(-(2**62)).astype("int64"), "line_id": new["line_id"].astype("int64"), "lat": new["latency_ms"].astype("float64")})
-            kept = pd.concat([kept, fresh], ignore_index=True)
-            if len(kept) > last_n:
-                kept = kept.sort_values(["ts", "line_id"], kind="mergesort").iloc[-last_n:]
-        state.update((int(requests), int(errors), int(cold), kept["ts"].tolist(), kept["line_id"].tolist(), kept["lat"].tolist()))
-        values = sorted(kept["lat"].tolist())
-        n = len(values)
-        total = float(sum(values)) if n else 0.0
-        row = {
-            "instance": key[0],
-            "requests_total": requests,
-            "errors_total": errors,
-            "cold_start_total": cold,
-            "latency_count": n,
-            "latency_sum_ms": total,
-            "latency_avg_ms": total / n if n else 0.0,
-            "latency_p50_ms": _quantile(values, 0.5) if n else 0.0,
-            "latency_p95_ms": _quantile(values, 0.95) if n else 0.0,
-        }
-        yield pd.DataFrame([row])
-
-    return update
-
-
-def _snapshot_batch(root: str):
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").parquet(f"{root}/snapshots/batch_id={batch_id}")
+        spark = batch.sparkSession
+        _store_batch(batch, batch_id, root)
+        stored = _stored_records(spark, root)
+        own = stored.where(F.col("batch_id") == batch_id)
+        days = [r[0] for r in own.select("_day").distinct().collect()]
+        earlier = stored.where((F.col("batch_id") < batch_id) & F.col("_day").isin(days)).select("_day", "_key")
+        totals = request_counters(own.join(earlier, ["_day", "_key"], "left_anti"))
+        recent = own.select("_key", *logs.RECORD_COLUMNS)
+        if batch_id > 0:
+            before = f"batch_id={batch_id - 1}"
+            totals = totals.union(spark.read.parquet(f"{root}/snapshots/{before}").select("instance", *_TOTALS))
+            recent = recent.union(spark.read.parquet(f"{root}/latest/{before}"))
+        # Whole hours are kept, so a copy with a lower line_id can't bring back a record left out before.
+        latest = f"{root}/latest/batch_id={batch_id}"
+        latest_hours(_first_copies(recent), last_n).write.mode("overwrite").parquet(latest)
+        totals = totals.groupBy("instance").agg(*[F.sum(c).alias(c) for c in _TOTALS])
+        snapshot = totals.join(latency_stats(spark.read.parquet(latest), last_n), "instance", "left").fillna(0)
+        snapshot.write.mode("overwrite").parquet(f"{root}/snapshots/batch_id={batch_id}")
 
     return handle
 
 
-def _ship_by_value() -> None:
-    """Send this module's Python helpers to the workers with the task itself.
-
-    The executors then need no installed copy of the package to run them.
-    """
-    cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
+def start_request_metrics(spark: SparkSession, source: str, root: str, last_n: int = LAST_N, files_per_batch: int = FILES_PER_BATCH, available_now: bool = True):
+    """Start the per-instance metrics stream; every micro-batch stores a new snapshot.
 
-def start_request_metrics(spark: SparkSession, source: str, root: str, last_n: int = LAST_N, files_per_batch: int | None = None, available_now: bool = True):
-    """Start the per-instance metrics stream; every micro-batch stores updated snapshots.
-
-    Texts re-shipped under a new line_id are dropped by streaming de-duplication
-    on (instance, text hash).  Per instance, the state holds lifetime counters and
-    only the ``last_n`` latest latencies by (ts, line_id), so late lines are
+    Lifetime totals and the hours with the ``last_n`` latest latencies are tables below
+    ``root``, one version per micro-batch.  Texts shipped again count once, and late lines are
     placed by timestamp exactly as a batch run would.
     """
-    _ship_by_value()
-    stream = read_log_stream(spark, source, files_per_batch)
-    records = logs.request_records(stream.withColumn("_key", _line_key()), keep=["_key"], first_copy=False)
-    deduped = records.dropDuplicates(["instance", "_key"])
-    metrics = deduped.select(
-        "instance", "line_id", F.unix_micros("ts").alias("ts_us"), "latency_ms", "is_error", "is_cold_start"
-    ).groupBy("instance").applyInPandasWithState(
-        _update_metrics(last_n), _OUT, _STATE, "Update", GroupStateTimeout.NoTimeout
-    )
-    writer = metrics.writeStream.outputMode("update").foreachBatch(_snapshot_batch(root)).option("checkpointLocation", f"{root}/_checkpoint")
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    return writer.start()
+    return _start(read_log_stream(spark, source, files_per_batch), _metrics_batch(root, last_n), root, available_now)
 
 
 def latest_metrics(spark: SparkSession, root: str) -> DataFrame:
-    """The newest stored snapshot of every instance."""
+    """The newest stored snapshot, one row per instance."""
     snaps = spark.read.parquet(f"{root}/snapshots")
-    latest = snaps.groupBy("instance").agg(F.max("batch_id").alias("batch_id"))
-    return snaps.join(latest, ["instance", "batch_id"]).drop("batch_id")
+    newest = snaps.agg(F.max("batch_id")).first()[0]
+    return snaps.where(F.col("batch_id") == newest).drop("batch_id")
 
 
 def run_request_metrics_stream(spark: SparkSession, source: str, root: str | None = None, last_n: int = LAST_N) -> DataFrame:

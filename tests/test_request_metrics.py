@@ -85,3 +85,10 @@ def test_scrape_parsing_skips_noise_and_keeps_last_repeat(spark):
     scrapes = spark.createDataFrame([(1, body), (2, "")], "scrape_id BIGINT, body STRING")
     got = {(r["scrape_id"], r["name"]): r["value"] for r in lt.parse_metric_scrapes(scrapes).collect()}
     assert got == {(1, "recommendations_api_errors_total"): 4.0, (1, "recommendations_api_latency_ms_p50"): 14.18}
+
+
+def test_latest_latencies_span_hours_and_missing_times(spark):
+    hour = "TIMESTAMP'2026-01-01 00:00:00' + make_interval(0, 0, 0, 0, id div 3)"
+    records = spark.range(12).selectExpr("id AS line_id", "'a' AS instance", f"IF(id = 11, NULL, {hour}) AS ts", "double(id) AS latency_ms")
+    for last_n, expected in [(1, {10}), (4, {10, 9, 8, 7}), (11, set(range(11))), (50, set(range(12)))]:
+        assert {r["line_id"] for r in rm.latest_latencies(records, last_n).collect()} == expected

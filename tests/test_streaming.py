@@ -59,3 +59,20 @@ def test_metrics_stream_equals_batch_across_restart(spark, shipped):
     want = [tuple(r) for r in rm.instance_metrics(logs.request_records(lines), last_n=300).select(*cols).collect()]
     ok, a, b, na, nb = rows_equal(got, want)
     assert ok, (na, nb, a, b)
+
+
+def test_lowest_line_counts_whatever_the_order_of_arrival(spark):
+    """Made-up log lines: the same text is shipped as line 9, then as line 3."""
+    def line(latency, second):
+        return f'{{"event": "api_request_metric", "timestamp": "2026-01-01T00:00:{second:02d}Z", "latency_ms": {latency}, "is_error": false}}'
+
+    rows = [[(9, "a", line(5.0, 1)), (4, "a", line(7.0, 1))], [(3, "a", line(5.0, 1)), (10, "b", "no json")]]
+    src, logged, metrics = (tempfile.mkdtemp(prefix="log-") for _ in range(3))
+    for k, part in enumerate(rows):
+        frame = spark.createDataFrame(part, "line_id BIGINT, instance STRING, line STRING")
+        frame.withColumn("shipped_at", F.current_timestamp()).coalesce(1).write.parquet(f"{src}/part={k}")
+        st.start_request_log_ingest(spark, src + "/*", logged).awaitTermination()
+        st.start_request_metrics(spark, src + "/*", metrics, last_n=1).awaitTermination()
+    assert sorted(r["line_id"] for r in st.read_ingested(spark, logged).collect()) == [3, 4]
+    (found,) = st.latest_metrics(spark, metrics).collect()
+    assert (found["requests_total"], found["latency_count"], found["latency_sum_ms"]) == (2, 1, 7.0)
