@@ -20,13 +20,15 @@ DECILES = [(i, 10) for i in range(11)]
 
 def value_counts(sample: DataFrame, keys: list[str], features: list[str] = FEATURES) -> DataFrame:
     """(keys..., feature, value, n): rows per distinct value of each feature."""
-    long = sample.select(
+    # Rows with equal features are counted first: most repeat, and each becomes one row per feature.
+    long = sample.groupBy(*keys, *features).agg(F.count(F.lit(1)).alias("_rows")).select(
+        "_rows",
         *keys,
         F.explode(
             F.array(*[F.struct(F.lit(f).alias("feature"), F.col(f).cast("double").alias("value")) for f in features])
         ).alias("kv"),
-    ).select(*keys, "kv.feature", "kv.value")
-    return long.groupBy(*keys, "feature", "value").agg(F.count(F.lit(1)).alias("n"))
+    ).select(*keys, "_rows", "kv.feature", "kv.value")
+    return long.groupBy(*keys, "feature", "value").agg(F.sum("_rows").alias("n"))
 
 
 def rank_quantiles(counts: DataFrame, keys: list[str], fractions: list[tuple[int, int]]) -> DataFrame:

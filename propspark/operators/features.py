@@ -201,11 +201,31 @@ def training_from_pairs(pairs: DataFrame, catalog: DataFrame) -> DataFrame:
     )
 
 
-def flag_cold_start(users: DataFrame, events: DataFrame) -> DataFrame:
-    """``is_cold_start`` per user: true when the user has no usable event."""
-    known = events.select("user_id").distinct().withColumn("_known", F.lit(True))
-    return users.join(known, "user_id", "left").select(
-        *[c for c in users.columns], F.col("_known").isNull().alias("is_cold_start")
+def abandoned_carts(events: DataFrame) -> DataFrame:
+    """Pairs with an event of type exactly ``add_to_cart`` and none of type exactly ``purchase``."""
+    seen = [F.coalesce(F.bool_or(F.col("event_type") == kind), F.lit(False)).alias(kind) for kind in ("add_to_cart", "purchase")]
+    return events.groupBy("user_id", "product_id").agg(*seen).where("add_to_cart AND NOT purchase").select("user_id", "product_id")
+
+
+def features_for_pairs(listed: DataFrame, events: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Features of any listed (user_id, product_id) pairs on catalog products.
+
+    The list only narrows the output: interactions and the top category come from all of a
+    user's events and the whole catalog.  Users without events are cold.
+    """
+    wanted = listed.select("user_id", "product_id").distinct()
+    pairs = pair_stats(events.join(wanted.select("user_id"), "user_id", "left_semi"))
+    tops = profiles_from_pairs(pairs, catalog).select("user_id", "top_category", F.lit(True).alias("known"))
+    joined = wanted.join(catalog, "product_id").join(pairs, ["user_id", "product_id"], "left").join(tops, "user_id", "left")
+    return joined.select(
+        "user_id",
+        "product_id",
+        F.col("known").isNull().alias("is_cold_start"),
+        F.coalesce("interactions", F.lit(0)).cast("bigint").alias("interactions"),
+        "price",
+        "avg_rating",
+        "popularity_score",
+        _affinity(F.col("category"), F.col("top_category")).alias("user_affinity_match"),
     )
 
 

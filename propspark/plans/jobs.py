@@ -27,7 +27,7 @@ from propspark.operators import validation as val
 from propspark.operators.requests import USER_ID_PATTERN, requested_user
 from propspark.operators.requests import validate_requests as _validate_requests
 from propspark.plans.monitoring import monitor_latest_and_retrain, monitor_runs, write_and_read_reports
-from propspark.plans.publishing import replay_serving_replacement, rewrite_latest_snapshot, score_and_publish
+from propspark.plans.publishing import explain_publishing, replay_serving_replacement, rewrite_latest_snapshot, score_and_publish, train_score_publish
 from propspark.plans.request_log import export_documents, ingest
 from propspark.plans.training import fit_and_store, train_model
 from propspark.session import cut_lineage, new_run_folder
@@ -253,6 +253,15 @@ def score_and_recommend(spark: SparkSession, folder: str, top_n: int | None = No
     return scored
 
 
+def rank_abandoned_carts(spark: SparkSession, folder: str) -> DataFrame:
+    """Products that users put into the cart but never bought, the likeliest purchase first."""
+    events = _events(spark, folder)
+    features = feat.features_for_pairs(feat.abandoned_carts(events), events, _valid_catalog(spark, folder))
+    return ranking.rank_listed_pairs(features).select(
+        "user_id", "product_id", "rank", "interactions", "price", "avg_rating", "popularity_score", "user_affinity_match", "recommendation_score"
+    )
+
+
 def predict_proba(spark: SparkSession, folder: str) -> DataFrame:
     return ranking.predict_proba(_training(spark, folder), FIXED_MODEL, "score").select("user_id", "product_id", "score", "purchased")
 
@@ -327,7 +336,9 @@ def _drift(spark, folder) -> DataFrame:
 
 
 def median_shift(spark: SparkSession, folder: str) -> DataFrame:
-    return _drift(spark, folder).select("run_hash", "feature", "training_median", "prediction_median", "median_relative_diff", "median_drift_detected")
+    base = dr.value_counts(_training(spark, folder), [])
+    cur = dr.value_counts(_accepted_valid(spark, folder), ["run_hash"])
+    return dr.median_shift(cut_lineage(base), cut_lineage(cur), ["run_hash"])
 
 
 def psi(spark: SparkSession, folder: str) -> DataFrame:
@@ -417,6 +428,16 @@ def batch_score_and_publish(spark: SparkSession, folder: str) -> DataFrame:
     return score_and_publish(spark, _events(spark, folder), _raw(spark, folder, "products"))
 
 
+def train_score_and_publish(spark: SparkSession, folder: str, version: int | None = None) -> DataFrame:
+    """Train a model version and publish scores of it, or of another stored ``version``."""
+    return train_score_publish(spark, _events(spark, folder), _raw(spark, folder, "products"), version)
+
+
+def batch_score_and_publish_explained(spark: SparkSession, folder: str) -> DataFrame:
+    """Which scoring outputs publishing accepts, and the rule that each refused one breaks."""
+    return explain_publishing(spark, _events(spark, folder), _raw(spark, folder, "products"))
+
+
 # ---------------------------------------------------------------- serving
 
 def lookup_user_predictions(spark: SparkSession, folder: str) -> DataFrame:
@@ -571,6 +592,16 @@ def export_request_metrics(spark: SparkSession, folder: str, at: int | None = No
     return export_documents(spark, metrics, at_col)
 
 
+def export_request_metrics_at(spark: SparkSession, folder: str, at: int = 1_785_542_400) -> DataFrame:
+    """Exported documents and their values, stamped with the export time ``at`` in epoch seconds."""
+    metrics = cut_lineage(rm.instance_metrics(_records(spark, folder)))
+    latencies = [F.round(c, 2).alias(c) for c in ("latency_sum_ms", "latency_avg_ms", "latency_p50_ms", "latency_p95_ms")]
+    values = metrics.select(
+        "instance", F.timestamp_seconds(F.lit(at)).alias("exported_at"), "requests_total", "errors_total", "cold_start_total", "latency_count", *latencies
+    )
+    return values.join(export_documents(spark, metrics, F.lit(at).cast("bigint")), "instance")
+
+
 def stream_request_metrics(spark: SparkSession, folder: str) -> DataFrame:
     return run_request_metrics_stream(spark, f"{folder.rstrip('/')}/api_log_lines.parquet")
 

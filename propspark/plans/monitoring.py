@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from propspark.operators import features as feat
 from propspark.operators import monitoring as mon
 from propspark.operators.drift import feature_drift_report
-from propspark.plans.training import train_model
-from propspark.session import new_run_folder
+from propspark.plans.training import train_on_pairs
+from propspark.session import new_run_folder, stored
 from propspark.sources import catalog as cat
 from propspark.sources import events as ev
 from propspark.sources import snapshots as snap
@@ -41,9 +41,9 @@ def monitor_runs(spark: SparkSession, reports: DataFrame, drift: DataFrame, quar
     if quarantine is not None:
         quarantine.write.mode("errorifexists").parquet(f"{run}/quarantine")
     stores.write_monitoring_reports(reports, f"{run}/reports")
-    stored = stores.read_monitoring_reports(spark, f"{run}/reports", reports.schema)
-    mon.drift_alerts(stored, drift).write.mode("errorifexists").parquet(f"{run}/alerts")
-    return stored.select(*REPORT_COLUMNS)
+    written = stores.read_monitoring_reports(spark, f"{run}/reports", reports.schema)
+    mon.drift_alerts(written, drift).write.mode("errorifexists").parquet(f"{run}/alerts")
+    return written.select(*REPORT_COLUMNS)
 
 
 def write_and_read_reports(spark: SparkSession, reports: DataFrame) -> DataFrame:
@@ -68,18 +68,18 @@ def monitor_latest_and_retrain(spark: SparkSession, folder: str, threshold: floa
     products_raw = read_table(spark, folder, "products")
     valid = cat.valid_catalog(products_raw)
     latest = snap.latest_run_rows(snaps)
-    baseline = feat.training_dataset(events, valid)
-    reports = mon.monitoring_report(latest, feat.purchase_labels(events), baseline, threshold)
-    drift = feature_drift_report(baseline, snap.valid_rows(latest), ["run_hash"], median_threshold=threshold)
-    stored = monitor_runs(spark, reports, drift)
-    rows = stored.collect()
+    pairs = stored(feat.pair_stats(events), "monitoring")
+    baseline = feat.training_from_pairs(pairs, valid)
+    drift = stored(feature_drift_report(baseline, snap.valid_rows(latest), ["run_hash"], median_threshold=threshold), "monitoring")
+    reports = mon.monitoring_report(latest, pairs.select("user_id", "product_id", "purchased"), baseline, threshold, drift)
+    rows = monitor_runs(spark, reports, drift).collect()
     if not rows:
         return spark.createDataFrame([], _RESULT)
     r = rows[0]
     retrain = bool(r["precision"] < threshold or r["recall"] < threshold or r["data_drift_detected"])
     new_version = None
     if retrain:
-        model = train_model(spark, events, products_raw, tag=f"retrain:{r['run_hash']}")
+        model = train_on_pairs(spark, pairs, products_raw, tag=f"retrain:{r['run_hash']}")
         new_version = int(model.first()["version"])
     return spark.createDataFrame(
         [(r["run_hash"], float(r["precision"]), float(r["recall"]), bool(r["performance_drift_detected"]), bool(r["data_drift_detected"]),

@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from propspark.functions.scoring import FEATURES
+from propspark.functions.scoring import FEATURES, FIXED_MODEL
 from propspark.operators import evaluation as evl
 from propspark.operators import features as feat
 from propspark.operators import model as mdl
 from propspark.operators import validation as val
-from propspark.session import new_run_folder, work_root
+from propspark.session import new_run_folder, stored, work_root
 from propspark.sources import catalog as cat
 from propspark.sources import stores
 
@@ -20,46 +20,35 @@ def models_table(spark: SparkSession) -> str:
     return f"{work_root(spark)}/propspark/models"
 
 
-def train_model(spark: SparkSession, events: DataFrame, products_raw: DataFrame, tag: str = "propensity", test_size: float = 0.2, seed: int = 42, models_root: str | None = None) -> DataFrame:
-    """Train on observed pairs of valid products and append the model as a new version.
+def train_model(spark: SparkSession, events: DataFrame, products_raw: DataFrame, tag: str = "propensity", models_root: str | None = None) -> DataFrame:
+    """Train on the events' observed pairs and append the model as a new version."""
+    return train_on_pairs(spark, stored(feat.pair_stats(events), "training"), products_raw, tag, models_root=models_root)
 
-    Observed pairs on products that are not valid catalog rows are written to a
-    quarantine folder of this run.  The served version is never changed.
+
+def train_on_pairs(spark: SparkSession, pairs: DataFrame, products_raw: DataFrame, tag: str, test_size: float = 0.2, seed: int = 42, models_root: str | None = None) -> DataFrame:
+    """Train on already counted pairs of valid products and append the model as a new version.
+
+    Pairs on products that are not valid catalog rows are written to a quarantine folder
+    of this run.  The served version is never changed; the fixed model is version 1.
     """
     run = new_run_folder(spark, "training")
-    products = cat.read_products(products_raw)
-    valid = products.where("valid").select(*cat.CATALOG_COLUMNS)
-    pairs = feat.interaction_counts(events)
-    quarantine = pairs.join(valid.select("product_id"), "product_id", "left_anti")
+    valid = cat.valid_catalog(products_raw)
+    quarantine = pairs.select("user_id", "product_id", "interactions").join(valid.select("product_id"), "product_id", "left_anti")
     quarantine.write.mode("errorifexists").parquet(f"{run}/quarantine")
 
-    rows = feat.training_dataset(events, valid).persist()
-    try:
-        val.require_empty(val.validate_features(rows), "training features break the feature contract")
-        split = mdl.stratified_split(rows, test_size=test_size, seed=seed)
-        train = split.where(F.col("split") == "train")
-        test = split.where(F.col("split") == "test")
-        means, scales = mdl.fit_scaler(train)
-        coefficients, intercept, n_train = mdl.fit_logistic(mdl.scale_features(train, means, scales))
-        model = mdl.as_model(means, scales, coefficients, intercept)
-        scored = test.withColumn("score", model.probability())
-        acc = evl.accuracy(scored).first()
-        auc = evl.roc_auc(scored).first()
-        return stores.append_model(
-            spark,
-            models_root or models_table(spark),
-            tag,
-            means,
-            scales,
-            coefficients,
-            intercept,
-            acc["accuracy"],
-            auc["roc_auc"],
-            n_train,
-            acc["rows"],
-        )
-    finally:
-        rows.unpersist()
+    rows = stored(feat.training_from_pairs(pairs, valid), "training")
+    val.require_empty(val.validate_features(rows), "training features break the feature contract")
+    split = stored(mdl.stratified_split(rows, test_size=test_size, seed=seed), "training")
+    train = split.where(F.col("split") == "train")
+    test = split.where(F.col("split") == "test")
+    means, scales = mdl.fit_scaler(train)
+    coefficients, intercept, n_train = mdl.fit_logistic(mdl.scale_features(train, means, scales))
+    scored = test.withColumn("score", mdl.as_model(means, scales, coefficients, intercept).probability())
+    acc = evl.accuracy(scored).first()
+    auc = evl.roc_auc(scored).first()["roc_auc"]
+    root = models_root or models_table(spark)
+    stores.store_first_model(spark, root, FIXED_MODEL)
+    return stores.append_model(spark, root, tag, means, scales, coefficients, intercept, acc["accuracy"], auc, n_train, acc["rows"])
 
 
 def fit_and_store(spark: SparkSession, rows: DataFrame) -> DataFrame:
@@ -67,6 +56,7 @@ def fit_and_store(spark: SparkSession, rows: DataFrame) -> DataFrame:
 
     Returns (feature, coefficient) rows in model order plus '(intercept)'.
     """
+    rows = stored(rows, "fits")
     means, scales = mdl.fit_scaler(rows)
     coefficients, intercept, n = mdl.fit_logistic(mdl.scale_features(rows, means, scales))
     stores.append_model(spark, new_run_folder(spark, "fits") + "/models", "fit", means, scales, coefficients, intercept, None, None, n, 0)

@@ -14,13 +14,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from propspark.functions.scoring import FEATURES
+from propspark.functions.scoring import FEATURES, LogisticModel
 
 KEYS = ["user_id", "product_id"]
 
 
 class RefusedInput(ValueError):
-    """Raised when a serving-table replacement is refused; the old version stays current."""
+    """Raised when a serving-table replacement is refused; the old version stays current.
+
+    ``reason`` names the broken rule in one word.
+    """
+
+    def __init__(self, reason: str, message: str):
+        super().__init__(message)
+        self.reason = reason
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -64,9 +71,9 @@ def replace_serving_table(spark: SparkSession, new: DataFrame, table_root: str)
     check = new.agg(F.count(F.lit(1)).alias("rows"), F.count_distinct(*KEYS).alias("pairs")).first()
     rows, pairs = int(check["rows"]), int(check["pairs"])
     if rows == 0:
-        raise RefusedInput("refusing to replace the serving table with an empty snapshot")
+        raise RefusedInput("empty", "refusing to replace the serving table with an empty snapshot")
     if pairs != rows:
-        raise RefusedInput(f"refusing a snapshot with repeated pairs: {rows} rows, {pairs} distinct pairs")
+        raise RefusedInput("duplicate", f"refusing a snapshot with repeated pairs: {rows} rows, {pairs} distinct pairs")
     old = _committed(spark, table_root)
     version = 1 if old is None else old[0] + 1
     folder = f"{version}-{uuid.uuid4().hex}"
@@ -75,15 +82,14 @@ def replace_serving_table(spark: SparkSession, new: DataFrame, table_root: str)
     stored = spark.read.parquet(path)
     stored_rows = stored.count()
     if stored_rows != rows:
-        raise RefusedInput(f"verification failed: wrote {rows} rows, read back {stored_rows}")
+        raise RefusedInput("verification", f"verification failed: wrote {rows} rows, read back {stored_rows}")
     if old is None:
         inserted, updated, deleted = rows, 0, 0
     else:
-        old_keys = spark.read.parquet(f"{table_root}/data/{old[1]}").select(*KEYS)
-        new_keys = stored.select(*KEYS)
-        updated = new_keys.join(old_keys, KEYS, "left_semi").count()
-        inserted = rows - updated
-        deleted = old_keys.join(new_keys, KEYS, "left_anti").count()
+        before = spark.read.parquet(f"{table_root}/data/{old[1]}").select(*KEYS, F.lit(True).alias("before"))
+        both = stored.select(*KEYS, F.lit(True).alias("after")).join(before, KEYS, "full")
+        kinds = [F.count_if(F.expr("before IS NULL")), F.count_if(F.expr("before AND after")), F.count_if(F.expr("after IS NULL"))]
+        inserted, updated, deleted = both.agg(*[k.alias(f"n{i}") for i, k in enumerate(kinds)]).first()
     spark.createDataFrame([(version, folder)], "version INT, folder STRING").write.mode("append").parquet(f"{table_root}/_committed")
     return {"written": rows, "inserted": inserted, "updated": updated, "deleted": deleted, "stored": stored_rows}
 
@@ -121,9 +127,15 @@ def append_model(spark: SparkSession, models_root: str, tag: str, means, scales,
     return spark.read.parquet(models_root).where(F.col("version") == version)
 
 
+def store_first_model(spark: SparkSession, models_root: str, model: LogisticModel) -> None:
+    """Store ``model`` as version 1 when the table holds no version yet."""
+    if next_model_version(spark, models_root) == 1:
+        append_model(spark, models_root, "fixed", model.means, model.scales, model.coefficients, model.intercept, None, None, 0, 0)
+
+
 def load_model(spark: SparkSession, models_root: str, version: int):
     """Parameters of one stored version; an unknown version is an error."""
-    rows = spark.read.parquet(models_root).where(F.col("version") == version).limit(2).collect()
+    rows = spark.read.parquet(models_root).where(F.col("version") == version).limit(2).collect() if _exists(spark, models_root) else []
     if len(rows) != 1:
         raise ValueError(f"model version {version} not found")
     return rows[0]
