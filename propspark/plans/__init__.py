@@ -2,6 +2,9 @@
 
 from importlib import resources
 
+# First line of the queries that build on the common steps from events to scored features.
+CONTINUES = "-- continues shared/feature_steps.sql"
+
 
 def reference_sql(name: str) -> str | None:
     """DuckDB SQL stating what job ``name`` returns, when one is kept beside the jobs.
@@ -10,7 +13,12 @@ def reference_sql(name: str) -> str | None:
     and compare its rows with the Spark job's.
     """
     path = resources.files(__package__).joinpath(f"{name}.sql")
-    return path.read_text() if path.is_file() else None
+    if not path.is_file():
+        return None
+    text = path.read_text()
+    if text.startswith(CONTINUES):
+        text = resources.files(__package__).joinpath("shared/feature_steps.sql").read_text() + text
+    return text
 
 
 def reference_sql_names() -> list[str]:
