@@ -9,6 +9,10 @@ import pytest
 from propspark.plans import jobs
 
 JOBS = [
+    "batch_score_and_publish_explained",
+    "export_request_metrics_at",
+    "rank_abandoned_carts",
+    "train_score_and_publish",
     "apply_request_filters",
     "approx_dataset_profile",
     "approx_latency_quantiles",
