@@ -1,118 +1,170 @@
-"""Stupid-backoff scores of documents under a bigram model of the whole corpus.
+"""Stupid-backoff scores of documents under a bigram model of all other documents.
 
-The model is a table.  Words that make up at least `RARE` of all words are the vocabulary, so it has
-at most 1 / RARE rows however large the corpus is, and is broadcast.  Every document becomes its
-distinct pairs of neighbouring vocabulary words with their counts; summed over the corpus and
-dealt by hash they are the pair table.  The documents' pairs are joined with it and summed again
-per document:
+The model is a table of how often each word and each pair of neighbouring words occurs.  Nothing is
+left out of it, so it grows with the corpus; it is dealt by hash and never gathered in one place.
 
-    log S(w | v) = log count(v w) - log count(v)       if the pair occurs at least twice,
+1. Texts are taken in blocks of about `BLOCK` words where they lie.  A block lists its distinct words
+   and pairs once each, with their counts, cut into `PARTS` ranges of their hashes.
+2. Each range adds up the counts of all blocks and answers every block in the order it asked.
+3. Each block scores its texts.  What a text itself holds is subtracted first, since it would
+   otherwise predict its own rare words perfectly:
+
+    log S(w | v) = log count(v w) - log count(v)       if the pair occurs in another text,
                    log 0.4 + log count(w) - log total  otherwise.
 
-Words outside the vocabulary count as one rare word.
+A word that no other text holds counts as `UNSEEN` occurrences.  Words and pairs are known by
+64-bit hashes; among a billion of them, two that share one are not to be expected.
 """
 
 from __future__ import annotations
 
-from collections import Counter
+import zlib
+from collections import defaultdict
 from collections.abc import Iterator
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from propspark.session import ship_by_value, stored
 
-RARE = 1e-6
 BACKOFF = 0.4
-# Pairs that occur less often are left out of the model.
-LEAST_PAIRS = 2
-# Word numbers take this many bits; a pair is one 64-bit integer.
-BITS = 21
-
-
-def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Counts of the words of a partition, in bounded portions, and under a null word that of all words."""
-    counts: Counter = Counter()
-    rows = lambda: pa.RecordBatch.from_arrays([pa.array(counts.keys(), pa.binary()), pa.array(counts.values(), pa.int64())], ["word", "n"])
-    for batch in batches:
-        for text in batch.column(0).to_pylist():
-            words = (text or "").lower().encode().split()
-            counts.update(words)
-            counts[None] += len(words)
-            if len(counts) > 500_000:
-                yield rows()
-                counts.clear()
-    yield rows()
-
-
-def vocabulary(docs: DataFrame) -> tuple[dict[bytes, int], np.ndarray]:
-    """Numbers of the vocabulary words, from 1, and all words' counts by number; 0 is the rare word."""
-    counted = docs.select("text").mapInArrow(_count_words, "word binary, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
-    counted = stored(counted.where((F.col("n") >= LEAST_PAIRS) | F.col("word").isNull()), "language_model")
-    total = (counted.where("word is null").first() or {"n": 0})["n"]
-    frequent = counted.where("word is not null").where(F.col("n") >= max(LEAST_PAIRS, RARE * total))
-    rows = sorted((bytes(r["word"]), r["n"]) for r in frequent.toLocalIterator())
-    counts = np.array([0, *(n for _, n in rows)], dtype=np.int64)
-    counts[0] = total - counts.sum()
-    return {w: k + 1 for k, (w, _) in enumerate(rows)}, counts
-
-
-def _pairs(numbers: dict[bytes, int], scored: np.ndarray):
-    """For each document: its distinct pairs and counts, and under pair -1 its backed-off score and number of words."""
+UNSEEN = 0.5
+BLOCK = 2_000_000
+PARTS = 1024
+
+# The texts' words are numbers, which count through the hashes of the block's distinct words.
+_BLOCKS = pa.schema([("block", pa.int64()), ("doc_ids", pa.list_(pa.int64())), ("sizes", pa.list_(pa.int64())), ("words", pa.binary()), ("hashes", pa.binary())])
+
+
+def _pack(values: np.ndarray) -> bytes:
+    """64-bit integers as compressed bytes, all first bytes before all second ones."""
+    return zlib.compress(np.ascontiguousarray(values).view(np.uint8).reshape(-1, 8).T.tobytes(), 1)
+
+
+def _unpack(data: bytes, kind: type = np.int64) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(zlib.decompress(data), np.uint8).reshape(8, -1).T).view(kind).ravel()
+
+
+def _ngrams(words: np.ndarray, sizes: np.ndarray, hashes: np.ndarray):
+    """Each word's text, where a word follows another of its text, the number of that pair, and all hashes and counts: words, then pairs."""
+    rows = np.repeat(np.arange(len(sizes)), sizes)
+    after = np.flatnonzero(rows[1:] == rows[:-1]) + 1
+    pairs, numbers, counts = np.unique(words[after - 1] * len(hashes) + words[after], return_inverse=True, return_counts=True)
+    first, second = np.divmod(pairs, max(1, len(hashes)))
+    keys = np.r_[hashes, hashes[first] * np.uint64(0x9E3779B97F4A7C15) + hashes[second]]
+    return rows, after, numbers, keys, np.r_[np.bincount(words, minlength=len(hashes)), counts]
+
+
+def _blocks(size: int):
+    """Blocks of the texts of a partition (doc_id, text)."""
+
+    def row(block: int, ids: list, sizes: list, words: list, known: dict) -> pa.RecordBatch:
+        hashes = np.array([int.from_bytes(blake2b(w, digest_size=8).digest(), "little") for w in known], np.uint64)
+        values = block, ids, sizes, _pack(np.concatenate(words)), _pack(hashes)
+        return pa.RecordBatch.from_arrays([pa.array([v], f.type) for v, f in zip(values, _BLOCKS)], schema=_BLOCKS)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        block = TaskContext.get().partitionId() << 32
+        ids, sizes, words, known, held = [], [], [], defaultdict(), 0
+        known.default_factory = known.__len__
         for batch in batches:
             for at in range(0, batch.num_rows, 500):
                 part = batch.slice(at, 500)
-                words = [(t or "").lower().encode().split() for t in part.column(1).to_pylist()]
-                sizes = np.array([*map(len, words)], dtype=np.int64)
-                ids = np.fromiter((numbers.get(w, 0) for text in words for w in text), np.int64, sizes.sum())
-                rows = np.repeat(np.arange(len(words)), sizes)
-                near = (rows[1:] == rows[:-1]) & (ids[1:] > 0) & (ids[:-1] > 0)
-                keys = (rows[1:][near] << (2 * BITS)) | (ids[:-1][near] << BITS) | ids[1:][near]
-                keys, counts = np.unique(keys, return_counts=True)
-                owner = np.r_[keys >> (2 * BITS), np.arange(len(words))]
-                base = np.bincount(rows, scored[ids], len(words))
+                texts = [(t or "").lower().encode().split() for t in part.column(1).to_pylist()]
+                ids += part.column(0).to_pylist()
+                sizes += map(len, texts)
+                words.append(np.fromiter((known[w] for text in texts for w in text), np.int64))
+                held += len(words[-1])
+                if held >= size:
+                    yield row(block, ids, sizes, words, known)
+                    block, ids, sizes, words, held = block + 1, [], [], [], 0
+                    known.clear()
+        if ids:
+            yield row(block, ids, sizes, words, known)
+
+    return run
+
+
+def _ask(parts: int):
+    """For each block and range of hashes: the sorted hashes of its words and pairs, and their counts."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for block, sizes, words, hashes in zip(*batch.columns):
+                *_, keys, counts = _ngrams(_unpack(words.as_py()), np.array(sizes.as_py(), np.int64), _unpack(hashes.as_py(), np.uint64))
+                order = np.argsort(keys, kind="stable")
+                keys, counts = keys[order], counts[order]
+                part = (keys >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)
+                ends = np.searchsorted(part, np.arange(parts + 1, dtype=np.uint64))
+                held = np.flatnonzero(np.diff(ends))
+                ranges = [slice(ends[k], ends[k + 1]) for k in held]
                 yield pa.RecordBatch.from_arrays(
                     [
-                        part.column(0).take(pa.array(owner)),
-                        pa.array(np.r_[keys & ((1 << (2 * BITS)) - 1), np.full(len(words), -1)]),
-                        pa.array(np.r_[counts, sizes]),
-                        pa.array(np.r_[np.zeros(len(keys)), base]),
+                        pa.array([block.as_py()] * len(held), pa.int64()),
+                        pa.array(held, pa.int32()),
+                        pa.array([_pack(np.diff(keys[r], prepend=np.uint64(0))) for r in ranges], pa.binary()),
+                        pa.array([_pack(counts[r]) for r in ranges], pa.binary()),
                     ],
-                    ["doc_id", "pair", "n", "base"],
+                    ["block", "part", "keys", "counts"],
                 )
 
     return run
 
 
+def _add_up(asked: pa.Table) -> pa.Table:
+    """For the rows of one range of hashes: the counts in all blocks, in each row's order."""
+    keys = [np.cumsum(_unpack(k, np.uint64), dtype=np.uint64) for k in asked["keys"].to_pylist()]
+    counts = np.concatenate([_unpack(v) for v in asked["counts"].to_pylist()])
+    _, numbers = np.unique(np.concatenate(keys), return_inverse=True)
+    totals = np.bincount(numbers, counts).astype(np.int64)[numbers]
+    answers = np.split(totals, np.cumsum([len(k) for k in keys])[:-1])
+    return pa.table({"block": asked["block"], "part": asked["part"], "totals": pa.array(map(_pack, answers), pa.binary())})
+
+
+def _score(total: int):
+    """(doc_id, n_words, log_score) for the texts of one block, from the block and its answers."""
+
+    def left(groups: np.ndarray, numbers: np.ndarray, totals: np.ndarray) -> np.ndarray:
+        """How often each n-gram occurs outside the text it stands in."""
+        _, at, own = np.unique(groups * len(totals) + numbers, return_inverse=True, return_counts=True)
+        return totals[numbers] - own[at]
+
+    def run(block: pa.Table, answers: pa.Table) -> pa.Table:
+        (text,) = block.to_pylist()
+        sizes, hashes, words = np.array(text["sizes"], np.int64), _unpack(text["hashes"], np.uint64), _unpack(text["words"])
+        rows, after, pairs, keys, _ = _ngrams(words, sizes, hashes)
+        totals = np.zeros(len(keys), np.int64)
+        if len(keys):
+            totals[np.argsort(keys, kind="stable")] = np.concatenate([_unpack(t) for t in answers.sort_by("part")["totals"].to_pylist()])
+        others = left(rows, words, totals[: len(hashes)])
+        together = left(rows[after], pairs, totals[len(hashes) :])
+        scores = np.log(BACKOFF) + np.log(np.maximum(others, UNSEEN)) - np.log(np.maximum(total - sizes, 1))[rows]
+        met = together > 0
+        scores[after[met]] = np.log(together[met]) - np.log(others[after[met] - 1])
+        return pa.table({"doc_id": pa.array(text["doc_ids"], pa.int64()), "n_words": sizes, "log_score": np.bincount(rows, scores, len(sizes)).astype(float)})
+
+    return run
+
+
 def score(docs: DataFrame) -> DataFrame:
     """(doc_id, n_words, log_score, mean_log_score) for every doc_id of ``docs`` (doc_id, text).
 
     Words are separated by white space and compared in lower case.  ``log_score`` adds log S of
-    every word; the first word of a text, and one next to a rare word, is backed off.  Texts
-    without words score 0 with a null mean.  Rows that share a doc_id, or have none, are added up.
+    every word; the first word of a text is backed off.  Texts without words score 0 with a null
+    mean.  Every row is a text of its own; the scores of rows that share a doc_id, or have none,
+    are added up.
     """
     ship_by_value(__name__)
-    numbers, counts = vocabulary(docs)
-    total = max(1, counts.sum())
-    logs = np.log(np.maximum(counts, 1))
-    scored = np.log(BACKOFF) + logs - np.log(total)
     texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
-    pairs = texts.mapInArrow(_pairs(numbers, scored), "doc_id bigint, pair bigint, n bigint, base double")
-    table = pairs.where("pair >= 0").groupBy("pair").agg(F.sum("n").alias("total")).where(F.col("total") >= LEAST_PAIRS)
-    first, second = F.expr(f"cast(shiftright(pair, {BITS}) as int)"), F.expr(f"cast(pair & {(1 << BITS) - 1} as int)")
-    words = docs.sparkSession.createDataFrame(
-        pa.table({"word": pa.array(np.arange(len(counts)), pa.int32()), "log_count": logs, "backed_off": scored})
-    )
-    before, after = words.select(F.col("word").alias("v"), "log_count"), words.select(F.col("word").alias("w"), "backed_off")
-    # What a pair in the table adds to the backed-off score of its second word.
-    gain = table.withColumn("v", first).withColumn("w", second).join(F.broadcast(before), "v").join(F.broadcast(after), "w")
-    gain = stored(gain.select("pair", (F.log("total") - F.col("log_count") - F.col("backed_off")).alias("gain")), "language_model")
-    found = pairs.join(gain, "pair", "left").groupBy("doc_id").agg(
-        F.sum(F.when(F.col("pair") < 0, F.col("n")).otherwise(0)).alias("n_words"),
-        F.sum(F.col("base") + F.coalesce(F.col("n") * F.col("gain"), F.lit(0.0))).alias("log_score"),
-    )
+    schema = "block bigint, doc_ids array<bigint>, sizes array<bigint>, words binary, hashes binary"
+    blocks = stored(texts.mapInArrow(_blocks(BLOCK), schema), "language_model")
+    total = blocks.select(F.sum(F.expr("aggregate(sizes, 0L, (a, b) -> a + b)"))).first()[0] or 0
+    asked = blocks.select("block", "sizes", "words", "hashes").mapInArrow(_ask(PARTS), "block bigint, part int, keys binary, counts binary")
+    answers = asked.groupBy("part").applyInArrow(_add_up, "block bigint, part int, totals binary")
+    scored = blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(_score(total), "doc_id bigint, n_words bigint, log_score double")
+    found = scored.groupBy("doc_id").agg(F.sum("n_words").alias("n_words"), F.sum("log_score").alias("log_score"))
     return found.withColumn("mean_log_score", F.when(F.col("n_words") > 0, F.col("log_score") / F.col("n_words")))
