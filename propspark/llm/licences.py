@@ -43,13 +43,26 @@ STATEMENTS = (
     Template("apache-2", "apache license version 2"),
     Template("cc-by-nc", "cc by nc"),
 )
+_CC_BY = "creative commons attribution"
+# The longer names of the licences that add conditions to cc-by, in their usual spellings.
+_CONDITIONS = {
+    "cc-by-nc": [(nc,) for nc in ("noncommercial", "non commercial")],
+    "cc-by-nd": [(nd,) for nd in ("noderivatives", "no derivatives", "noderivs", "no derivs")],
+    "cc-by-sa": [(sa,) for sa in ("sharealike", "share alike")],
+}
+_CONDITIONS |= {f"cc-by-nc-{x}": [a + b for a in _CONDITIONS["cc-by-nc"] for b in _CONDITIONS[f"cc-by-{x}"]] for x in ("nd", "sa")}
 PASSAGES = (
     Template("mit", "permission is hereby granted free of charge to any person obtaining a copy of this software", "free of charge", 0.8),
     Template("bsd", "redistribution and use in source and binary forms with or without modification are permitted", "source and binary forms", 0.8),
     Template("gpl", "under the terms of the gnu general public license", "gnu general public license", 0.8),
     Template("lgpl", "under the terms of the gnu lesser general public license", "gnu lesser general public license", 0.8),
     Template("mpl", "subject to the terms of the mozilla public license", "mozilla public license", 0.8),
-    Template("cc-by", "licensed under a creative commons attribution", "creative commons attribution", 0.8),
+    Template("cc-by", "licensed under a creative commons attribution", _CC_BY, 0.8),
+    *(
+        Template(label, f"licensed under a {_CC_BY} {' '.join(names)}", f"{_CC_BY} {' '.join(names)}", 0.8)
+        for label, spellings in _CONDITIONS.items()
+        for names in spellings
+    ),
 )
 
 
@@ -85,6 +98,8 @@ def scan(docs: DataFrame, statements: tuple[Template, ...] = STATEMENTS, passage
 
     ``found`` lists, by start, each place where a template stands: its first and last word
     (counted from 0), label, whether it is an exact statement, and the share of words in place.
+    Of passages that start at the same word only the longest counts, so that the name of a licence
+    does not also report one whose name it begins with.
     Null and empty texts have no words and no places; rows are judged one by one.
     """
     templates = statements + passages
@@ -126,4 +141,7 @@ def scan(docs: DataFrame, statements: tuple[Template, ...] = STATEMENTS, passage
     out = docs.select("doc_id", words_of("text").alias("words")).withColumn("hits", hits)
     out = out.withColumn("starts", F.array_distinct(F.flatten(F.transform("hits", start))))
     found = F.array_sort(F.filter(F.transform("starts", measured), lambda m: m["share"] > 0))
-    return out.select("doc_id", F.size("words").cast("bigint").alias("n_words"), found.alias("found"))
+    out = out.select("doc_id", F.size("words").cast("bigint").alias("n_words"), found.alias("places"))
+    # Places are in order of their first and then their last word.
+    longest = lambda m, k: m["exact"] | ~F.get("places", k + 1)["first_word"].eqNullSafe(m["first_word"])
+    return out.select("doc_id", "n_words", F.filter("places", longest).alias("found"))

@@ -17,7 +17,7 @@ def brute_force(text):
             share = sum(at(k) == w for k, w in enumerate(own)) / len(own)
             if share >= t.share - 1e-9 and all(at(key_at + k) == w for k, w in enumerate(key)):
                 found.append((start, start + len(own) - 1, t.label, t.exact, share))
-    return len(words), sorted(found)
+    return len(words), sorted(f for f in found if f[3] or not any(g[0] == f[0] and g[1] > f[1] for g in found))
 
 
 def test_equals_plain_search(spark):
@@ -43,3 +43,17 @@ def test_digest_of_places(spark, tmp_path):
     spark.createDataFrame(rows, "doc_id long, text string, found int").write.parquet(f"{tmp_path}/documents.parquet")
     got = sorted(map(tuple, jobs.document_licences(spark, str(tmp_path)).collect()), key=repr)
     assert got == [(1, 12, 3, 0, 9, "apache-2,cc-by-nc,mit", "apache-2,cc-by-nc,mit", 1.0)] * 2 + [(None, 0, 0, None, None, "", "", 0.0)]
+
+
+def test_conditions_of_creative_commons(spark):
+    names = {
+        "4.0": "cc-by",
+        "-NonCommercial 4.0": "cc-by-nc",
+        "-NoDerivatives 4.0": "cc-by-nd",
+        "-ShareAlike 3.0": "cc-by-sa",
+        " Non-Commercial Share Alike": "cc-by-nc-sa",
+        "-NonCommercial-NoDerivs": "cc-by-nc-nd",
+    }
+    rows = [(k, f"This is licensed under the Creative Commons Attribution{' ' * name[0].isdigit()}{name} licence.") for k, name in enumerate(names)]
+    got = licences.scan(spark.createDataFrame(rows, "doc_id long, text string")).orderBy("doc_id").collect()
+    assert [[m["label"] for m in r["found"]] for r in got] == [[label] for label in names.values()]
