@@ -2,8 +2,9 @@
 
 Every element gets a density: its characters per tag, adjusted for links, so that menus score low
 and paragraphs high.  An element's density sum adds the densities of its children; the subtree with
-the largest sum holds the article.  Only elements at least as dense as the sparsest one on the way
-from the densest subtree up to the body are considered.  Elements that name themselves as something
+the largest sum holds the article or a part of it.  The sparsest element on the way from there up to
+the body sets a threshold: of every other branch at least that dense the best subtree is taken as
+well, so an article in several sections stays whole.  Elements that name themselves as something
 else (menus, footers, adverts, comments and so on) are left out beforehand.
 """
 
@@ -31,6 +32,7 @@ NAMES = set(
 )
 # Elements inside a line of text; all others start a block of their own.
 INLINE = set("a abbr b bdi bdo big cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
+HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 
 _RAW = "script|style|title|textarea|noscript|template|iframe|svg"
@@ -142,16 +144,46 @@ def main_text(page: str | None) -> str:
     nodes = _inner(parse(page))
     _measure(nodes)
     total = lambda node: sum(p.density for p in node.parts if isinstance(p, Node) and not p.outside) or node.density
-    best = max(nodes, key=total)
-    path = [best]
+    # The subtree with the largest sum below each element, itself included.
+    top = {id(n): (total(n), n) for n in nodes}
+    for node in reversed(nodes[1:]):
+        if node.tag not in INLINE and top[id(node)][0] > top[id(node.parent)][0]:
+            top[id(node.parent)] = top[id(node)]
+    path = [top[id(nodes[0])][1]]
     while path[-1].parent:
         path.append(path[-1].parent)
     least = min(n.density for n in path)
-    best = max((n for n in nodes if n.density >= least), key=total)
-    # An article element around the densest subtree has its heading as well.
+    # An article element around the densest subtree has its heading and all sections.
     while path and path[-1].tag not in ("article", "main"):
         path.pop()
-    return _text(path[-1] if path else best)
+    return _text(path[-1]) if path else " ".join(filter(None, map(_text, _dense(nodes, top, least))))
+
+
+def _dense(nodes: list[Node], top: dict[int, tuple[float, Node]], least: float) -> list[Node]:
+    """The best subtrees of all branches with at least the density ``least``, and the headings beside them, in page order."""
+    kept, holds = set(), set()
+    for node in nodes:
+        if id(node.parent) in kept:
+            kept.add(id(node))
+        elif node.chars and node.tag not in INLINE and node.density >= least:
+            best = top[id(node)][1]
+            kept.add(id(best))
+            while best and id(best) not in holds:
+                holds.add(id(best))
+                best = best.parent
+    out, todo = [], [nodes[0]]
+    while todo:
+        node = todo.pop()
+        if id(node) in kept:
+            out.append(node)
+            continue
+        inner = [p for p in node.parts if isinstance(p, Node) and not p.outside]
+        for k, part in reversed([*enumerate(inner)]):
+            after = next((p for p in inner[k + 1 :] if p.tag not in HEADINGS), None)
+            if part.tag in HEADINGS and after and id(after) in holds:
+                kept.add(id(part))
+            todo.append(part)
+    return out
 
 
 def _text(node: Node) -> str:

@@ -33,6 +33,14 @@ def test_pages(body, want):
     assert main_text.main_text(page(body)) == want
 
 
+def test_sections_without_an_article_element():
+    first, second = (f"<p>{LONG * 5}</p>" * n for n in (3, 2))
+    body = f"<div><h1>Sand</h1><div>{first}</div><h2>Sea</h2><div>{second}</div></div>"
+    want = " ".join(["Sand", *[LONG * 5] * 3, "Sea", *[LONG * 5] * 2])
+    assert main_text.main_text(page(body)) == want
+    assert main_text.main_text(page(AROUND.format(body))) == want
+
+
 def test_odd_pages(spark):
     rows = [(1, "u", None, 5), (1, "u", "", 6), (None, None, "plain &lt;text&gt;", 7), (2, "u", "<" * 5000 + "<b>" * 5000 + "x" * 100_000, 8), (3, "u", "<p>é😀</p>", 9)]
     got = main_text.extract(spark.createDataFrame(rows, "page_id long, url string, html string, text int")).collect()
