@@ -5,7 +5,8 @@ and paragraphs high.  An element's density sum adds the densities of its childre
 the largest sum holds the article or a part of it.  The sparsest element on the way from there up to
 the body sets a threshold: of every other branch at least that dense the best subtree is taken as
 well, so an article in several sections stays whole.  Elements that name themselves as something
-else (menus, footers, adverts, comments and so on) are left out beforehand.
+else (menus, footers, adverts, comments and so on) are left out beforehand, unless they hold the
+article or most of the page's text.
 """
 
 from __future__ import annotations
@@ -24,12 +25,15 @@ from propspark.session import ship_by_value
 
 # Elements that hold no part of an article.
 OUTSIDE = set("head title script style noscript template iframe svg nav footer aside form button select textarea menu dialog".split())
-# Words in a class, id or role that name something other than the article.
+# Whole names in a class, id or role that stand for something other than the article.
 NAMES = set(
     "ad ads advert advertisement advertising banner sponsor sponsored promo sidebar menu nav navigation navbar breadcrumb breadcrumbs"
     " footer masthead comment comments disqus respond cookie cookies consent notice notification popup modal share sharing social"
-    " related recommended newsletter subscribe subscription pagination widget contentinfo complementary search login".split()
+    " related recommended newsletter subscribe subscription pagination widget contentinfo complementary search login"
+    " main-menu site-header site-footer cookie-notice cookie-banner cookie-consent comments-area comment-list share-buttons social-links related-posts".split()
 )
+# Names of discussions, which are often longer than the article they belong to.
+DISCUSSION = set("comment comments disqus respond comments-area comment-list".split())
 # Elements inside a line of text; all others start a block of their own.
 INLINE = set("a abbr b bdi bdo big cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
 HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
@@ -41,7 +45,7 @@ _TOKEN = re.compile(
     r"""|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']++|"[^"]*+"|'[^']*+')*+>|[^>]*(?:>|\Z))|<[!?/][^>]*(?:>|\Z)""",
     re.DOTALL | re.IGNORECASE,
 )
-_NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.IGNORECASE)
+_NAMED = re.compile(r"""(?<![\w-])(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.IGNORECASE)
 
 
 @dataclass
@@ -49,6 +53,7 @@ class Node:
     tag: str
     parent: "Node | None"
     outside: bool = False
+    discussion: bool = False
     # Texts and child elements in page order.
     parts: list = field(default_factory=list)
     chars: int = 0
@@ -67,14 +72,18 @@ def _open(node: Node, tag: str, attributes: str) -> Node:
                 node = at.parent
                 break
             at = at.parent
-    words = {w for m in _NAMED.finditer(attributes) for w in re.split(r"[\W_]+", (m[1] or m[2] or m[3] or "").lower())}
-    outside = tag in OUTSIDE or (tag not in ("html", "body", "article", "main") and bool(words & NAMES))
+    names = set()
+    for m in _NAMED.finditer(attributes):
+        found = NAMES.intersection((m[2] or m[3] or m[4] or "").lower().split())
+        # The ids of headings and sections are mostly link targets named after their subject.
+        names |= found & DISCUSSION if m[1].lower() == "id" and tag in HEADINGS | {"section"} else found
+    outside = tag in OUTSIDE or (tag not in ("html", "body", "article", "main") and bool(names))
     if tag == "header":
         at = node
         while at and at.tag not in ("article", "main"):
             at = at.parent
         outside |= at is None
-    child = Node(tag, node, outside)
+    child = Node(tag, node, outside, bool(names & DISCUSSION))
     node.parts.append(child)
     return child
 
@@ -101,9 +110,27 @@ def parse(page: str) -> Node:
             node = up.parent
     if at < len(page):
         node.parts.append(html.unescape(page[at:]))
+    _readmit(root)
     return root
 
 
+def _readmit(root: Node) -> None:
+    """Take back elements left out that hold every article or main element, or most text outside links."""
+    nodes = [root]
+    for node in nodes:
+        nodes += [p for p in node.parts if isinstance(p, Node)]
+    held = {id(n): [n.tag in ("article", "main"), 0 if n.tag == "a" else sum(len(p.strip()) for p in n.parts if isinstance(p, str))] for n in nodes}
+    for node in reversed(nodes[1:]):
+        articles, chars = held[id(node)]
+        held[id(node.parent)][0] += articles
+        held[id(node.parent)][1] += chars * (node.parent.tag != "a")
+    articles, chars = held[id(root)]
+    for node in nodes:
+        if node.outside:
+            own = held[id(node)]
+            node.outside = not (own[0] == articles > 0 or (not articles and not node.discussion and 2 * own[1] > chars))
+
+
 def _inner(root: Node) -> list[Node]:
     """The elements that can belong to an article, parents first."""
     nodes = [root]

@@ -41,6 +41,20 @@ def test_sections_without_an_article_element():
     assert main_text.main_text(page(AROUND.format(body))) == want
 
 
+@pytest.mark.parametrize(
+    "body",
+    [
+        "<div class='site-content has-sidebar'><article>{}</article></div>",
+        "<div class='content sidebar'><article>{}</article></div>",
+        "<form action='/'><div>{}</div></form>",
+        "<form><main>{}</main></form>",
+    ],
+)
+def test_wrappers_keep_their_article(body):
+    text = f"<h2 id='search'>Search</h2><p>{LONG}</p><section id='related-work'><p>{LONG}</p></section><section id='login'><p>{LONG}</p></section>"
+    assert main_text.main_text(page(MENU + body.format(text) + f"<div class='comments'>{LONG}</div>")) == f"Search {LONG} {LONG} {LONG}"
+
+
 def test_odd_pages(spark):
     rows = [(1, "u", None, 5), (1, "u", "", 6), (None, None, "plain &lt;text&gt;", 7), (2, "u", "<" * 5000 + "<b>" * 5000 + "x" * 100_000, 8), (3, "u", "<p>é😀</p>", 9)]
     got = main_text.extract(spark.createDataFrame(rows, "page_id long, url string, html string, text int")).collect()
