@@ -26,6 +26,15 @@ def replay(captures, changes):
     return out
 
 
+def test_deep_paths_and_whole_urls(spark):
+    urls = ["https://a.example/users/name/post?id=1", "https://a.example/users/other", "http://a.example/users/name/"]
+    given = spark.createDataFrame([(k, u, day(3)) for k, u in enumerate(urls)], "page_id long, url string, fetched_at timestamp")
+    entries = [("deep", "a.example/users/name"), ("whole", urls[0]), ("top", "a.example/users/")]
+    listed = spark.createDataFrame([(n, e, "add", day(1)) for n, e in entries], "list_name string, entry string, action string, dated timestamp")
+    rows = {r["page_id"]: r["lists"] for r in url_lists.judge(given, listed).collect()}
+    assert rows == {0: ["deep", "top", "whole"], 1: ["top"], 2: ["deep", "top"]}
+
+
 def test_equals_replaying_changes(spark):
     r = random.Random(4)
     hosts = ["a.example", "b.a.example", "c.b.a.example", "d.example", "ba.example"]
