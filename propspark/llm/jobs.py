@@ -7,7 +7,8 @@ from importlib.resources import files
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from propspark.llm import decontamination, jaccard, language_model, licences, main_text, quality, transducer, vector_search
+from propspark.llm import alignment, decontamination, jaccard, language_model, licences, main_text, mixing, quality, repeats, transducer, vector_search
+from propspark.session import stored
 
 # What `top_vectors` returns, as SQL for DuckDB.
 TOP_VECTORS_SQL = (files(__package__) / "top_vectors.sql").read_text()
@@ -83,3 +84,38 @@ def document_licences(spark: SparkSession, folder: str) -> DataFrame:
 def language_scores(spark: SparkSession, folder: str) -> DataFrame:
     """How well a bigram model of all documents predicts each of them."""
     return language_model.score(_table(spark, folder, "documents"))
+
+
+def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """How two tokenizers' tokens lie over each other in every document, and how usual their links are."""
+    aligned = alignment.align(_table(spark, folder, "documents"))
+    hashed = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("")
+    rows = stored(aligned.withColumn("groups_sha256", hashed).drop("groups"), "alignment")
+    columns = ["doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"]
+    return alignment.link_strengths(rows).select(columns)
+
+
+def repeated_runs(docs: DataFrame) -> DataFrame:
+    """The number of periodic stretches of each text, the one with most periods, and hashes of all stretches and of the text without them."""
+    found = repeats.collapse(docs)
+    run = lambda r: F.concat_ws(",", r["start"], r["length"], r["period"])
+    # Two different ratios of word counts are never the same double.
+    most = F.array_max(F.transform("runs", lambda r: F.struct((r["length"] / r["period"]).alias("times"), -r["start"], -r["period"], r.alias("run"))))["run"]
+    return found.withColumn("most", most).select(
+        "doc_id",
+        F.size("runs").cast("bigint").alias("n_runs"),
+        "most.start",
+        "most.length",
+        "most.period",
+        F.expr("1000 * most.length div most.period").alias("exponent_milli"),
+        F.sha2(F.concat_ws("", F.transform("runs", lambda r: F.concat(run(r), F.lit("\n")))), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
+
+
+def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of every document a mixture takes in which sources weigh 5, 2 and 1 in turn."""
+    docs = _table(spark, folder, "documents").select("doc_id", "source", mixing.word_count("text").alias("size"))
+    docs = stored(docs, "mixing")
+    copies = mixing.with_copies(docs, mixing.plan(docs))
+    return copies.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"))
