@@ -68,7 +68,7 @@ def snapshot_rules() -> list[tuple[str, Column]]:
         ("product_id", ~non_empty(c("product_id"))),
         ("is_cold_start", c("is_cold_start").isNull()),
         ("interactions", c("interactions").isNull() | (c("interactions") < 0)),
-        ("price", ~positive_finite(c("price"))),
+        ("price", ~positive(c("price"))),
         ("avg_rating", ~within(c("avg_rating"), 0.0, 5.0)),
         ("popularity_score", ~within(c("popularity_score"), 0.0, 1.0)),
         ("user_affinity_match", ~(is_number(match) & match.isin(0.0, 1.0))),
@@ -81,7 +81,7 @@ def feature_rules() -> list[tuple[str, Column]]:
     c = F.col
     return [
         ("interactions", c("interactions").isNull() | (c("interactions") < 0)),
-        ("price", ~positive_finite(c("price"))),
+        ("price", ~positive(c("price"))),
         ("avg_rating", ~within(c("avg_rating"), 0.0, 5.0)),
         ("popularity_score", ~within(c("popularity_score"), 0.0, 1.0)),
         ("user_affinity_match", ~F.coalesce(c("user_affinity_match").isin(0, 1), F.lit(False))),

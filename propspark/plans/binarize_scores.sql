@@ -9,7 +9,7 @@ checked AS (
     WHEN product_id IS NULL OR product_id = '' THEN 'product_id'
     WHEN is_cold_start IS NULL THEN 'is_cold_start'
     WHEN interactions IS NULL OR interactions < 0 THEN 'interactions'
-    WHEN price IS NULL OR isnan(price) OR price <= 0 OR NOT isfinite(price) THEN 'price'
+    WHEN price IS NULL OR isnan(price) OR price <= 0 THEN 'price'
     WHEN avg_rating IS NULL OR isnan(avg_rating) OR avg_rating < 0 OR avg_rating > 5 THEN 'avg_rating'
     WHEN popularity_score IS NULL OR isnan(popularity_score) OR popularity_score < 0 OR popularity_score > 1 THEN 'popularity_score'
     WHEN user_affinity_match IS NULL OR isnan(user_affinity_match) OR user_affinity_match NOT IN (0, 1) THEN 'user_affinity_match'

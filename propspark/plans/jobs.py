@@ -26,11 +26,12 @@ from propspark.operators import snapshots as snapdiff
 from propspark.operators import validation as val
 from propspark.operators.requests import USER_ID_PATTERN, requested_user
 from propspark.operators.requests import validate_requests as _validate_requests
+from propspark.operators.time_joins import in_force
 from propspark.plans.monitoring import monitor_latest_and_retrain, monitor_runs, write_and_read_reports
 from propspark.plans.publishing import explain_publishing, replay_serving_replacement, rewrite_latest_snapshot, score_and_publish, train_score_publish
 from propspark.plans.request_log import export_documents, ingest
 from propspark.plans.training import fit_and_store, train_model
-from propspark.session import cut_lineage, new_run_folder
+from propspark.session import cut_lineage, new_run_folder, stored
 from propspark.sources import catalog as cat
 from propspark.sources import events as ev
 from propspark.sources import logs
@@ -532,18 +533,38 @@ def serve_filtered_requests(spark: SparkSession, folder: str) -> DataFrame:
     return _served(answered).unionByName(_error_rows(bad))
 
 
-def serve_user_requests(spark: SparkSession, folder: str) -> DataFrame:
-    """Answer plain requests with the stored top ten or the popularity fallback."""
+def _plain_requests(spark, folder) -> tuple[DataFrame, DataFrame]:
+    """Requests by user id alone, (request_id, user_id, received_at): those with a well-formed id, and the others."""
     raw = _raw(spark, folder, "rec_requests").where(F.col("endpoint") == GET_ENDPOINT)
-    users = raw.select("request_id", requested_user(F.col("body")).alias("user_id"))
+    users = raw.select("request_id", requested_user(F.col("body")).alias("user_id"), "received_at")
     ok = F.coalesce(F.col("user_id").rlike(USER_ID_PATTERN), F.lit(False))
-    good = users.where(ok)
-    bad = users.where(~ok).withColumn("error", F.lit("invalid user_id"))
+    return users.where(ok), users.where(~ok)
+
+
+def serve_user_requests(spark: SparkSession, folder: str) -> DataFrame:
+    """Answer plain requests with the stored top ten or the popularity fallback."""
+    good, bad = _plain_requests(spark, folder)
+    bad = bad.withColumn("error", F.lit("invalid user_id"))
     fallback = _latest_catalog(spark, folder).where(F.col("popularity_score").isNotNull())
     answered = rec.answer_requests(good, _stored(spark, folder), _latest_catalog(spark, folder), fallback, 10)
     return _served(answered).unionByName(_error_rows(bad))
 
 
+def recommendation_conversions(spark: SparkSession, folder: str) -> DataFrame:
+    """Which of the products that a plain request was answered with its user bought within seven days.
+
+    Each request counts with the answer it got at the time, from the scoring run then in force.
+    """
+    requests, _ = _plain_requests(spark, folder)
+    snapshots = _snapshots(spark, folder)
+    runs = snap.runs_in_time(snapshots)
+    asked = stored(in_force(requests, runs, "received_at", "run_at"), "conversions")
+    scores = snap.valid_rows(snapshots.withColumnRenamed("file_name", "run_file"))
+    catalog = _latest_catalog(spark, folder)
+    answered = rec.answer_requests(asked, scores, catalog, catalog, 10, keys=("run_file", "user_id"))
+    return rec.conversions(stored(answered, "conversions"), ev.purchases(_raw(spark, folder, "user_events")))
+
+
 # ---------------------------------------------------------------- request log analytics
 
 def ingest_request_log(spark: SparkSession, folder: str) -> DataFrame:

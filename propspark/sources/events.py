@@ -45,9 +45,9 @@ def clean_events(raw: DataFrame) -> DataFrame:
     )
 
 
-def quarantined_events(raw: DataFrame) -> DataFrame:
-    """Distinct events that cannot be used (no user or no product)."""
-    return read_events(raw).where(~F.col("ok"))
+def purchases(raw: DataFrame) -> DataFrame:
+    """Distinct events (event_id, user_id, product_id, event_ts) of type exactly ``purchase`` with a user and a product."""
+    return raw.where(usable() & (F.col("event_type") == "purchase")).select("event_id", "user_id", "product_id", "event_ts").dropDuplicates(["event_id"])
 
 
 def duplicate_deliveries(raw: DataFrame) -> DataFrame:

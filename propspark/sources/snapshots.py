@@ -61,6 +61,14 @@ def accepted_rows(raw: DataFrame) -> DataFrame:
     )
 
 
+def runs_in_time(raw: DataFrame) -> DataFrame:
+    """(run_at, run_file, run_hash) of the accepted runs; of runs with the same stamp, the one with the largest hash."""
+    files = raw.select("file_name").distinct()
+    accepted, _, run_hash, run_at = run_identity()
+    runs = files.where(accepted).select(run_at.alias("run_at"), F.struct(run_hash.alias("run_hash"), F.col("file_name").alias("run_file")).alias("run"))
+    return runs.where("run_at IS NOT NULL").groupBy("run_at").agg(F.max("run").alias("run")).select("run_at", "run.run_file", "run.run_hash")
+
+
 def runs_by_recency(raw: DataFrame) -> list[str]:
     """File names of accepted runs, newest first (stamp, then hash, descending).
 
