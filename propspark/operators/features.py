@@ -251,3 +251,23 @@ def features_for_users(users: DataFrame, events: DataFrame, catalog: DataFrame)
         F.lit(0).alias("user_affinity_match"),
     )
     return known.unionByName(cold)
+
+
+def changed_features(served: DataFrame, new_events: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Features that ``new_events`` change: of pairs that are new, or whose interactions or affinity differ.
+
+    ``served`` has the features as they were, for every user x product of the same catalog, with
+    recommendation_score.  That is all that is known about older events: only users with new events are
+    read from it, and their new events are added to its counts.  A new event can move its user's top category
+    and so change pairs that it doesn't name.  Adds ``change``, 'new' or 'changed', and ``previous_score``.
+    """
+    added = pair_stats(new_events).drop("purchased")
+    before = served.join(added.select("user_id"), "user_id", "left_semi")
+    counted = before.where("interactions > 0").select("user_id", "product_id", "interactions").unionByName(added)
+    pairs = counted.groupBy("user_id", "product_id").agg(F.sum("interactions").alias("interactions"), F.lit(0).alias("purchased"))
+    after = features_from_profiles(profiles_from_pairs(pairs, catalog), catalog)
+    old = before.select(
+        "user_id", "product_id", F.struct("interactions", F.col("user_affinity_match").cast("int")).alias("old"), F.col("recommendation_score").alias("previous_score")
+    )
+    change = F.when(F.col("old").isNull(), "new").when(F.col("old") != F.struct("interactions", "user_affinity_match"), "changed")
+    return after.join(old, ["user_id", "product_id"], "left").withColumn("change", change).where("change IS NOT NULL").drop("old")

@@ -28,7 +28,14 @@ from propspark.operators.requests import USER_ID_PATTERN, requested_user
 from propspark.operators.requests import validate_requests as _validate_requests
 from propspark.operators.time_joins import in_force
 from propspark.plans.monitoring import monitor_latest_and_retrain, monitor_runs, write_and_read_reports
-from propspark.plans.publishing import explain_publishing, replay_serving_replacement, rewrite_latest_snapshot, score_and_publish, train_score_publish
+from propspark.plans.publishing import (
+    explain_publishing,
+    replay_serving_replacement,
+    rewrite_latest_snapshot,
+    score_and_publish,
+    train_score_publish,
+    update_scores,
+)
 from propspark.plans.request_log import export_documents, ingest
 from propspark.plans.training import fit_and_store, train_model
 from propspark.session import cut_lineage, new_run_folder, stored
@@ -439,6 +446,21 @@ def batch_score_and_publish_explained(spark: SparkSession, folder: str) -> DataF
     return explain_publishing(spark, _events(spark, folder), _raw(spark, folder, "products"))
 
 
+def update_changed_scores(spark: SparkSession, folder: str, since: str = "2026-06-15 00:00:00+00:00") -> DataFrame:
+    """Publish scores of the events received before a moment, then update them with the events received since.
+
+    Returns the rows that the update put into the serving table of this run.
+    """
+    raw, products = _raw(spark, folder, "user_events"), _raw(spark, folder, "products")
+    late = F.col("received_at") >= F.lit(since).cast("timestamp")
+    table = new_run_folder(spark, "serving")
+    update_scores(spark, ev.clean_events(raw.where(~late)), products, table)
+    changed = update_scores(spark, ev.clean_events(raw.where(late)), products, table)
+    return changed.select(
+        "user_id", "product_id", "change", "interactions", "price", "avg_rating", "popularity_score", "user_affinity_match", "previous_score", "recommendation_score"
+    )
+
+
 # ---------------------------------------------------------------- serving
 
 def lookup_user_predictions(spark: SparkSession, folder: str) -> DataFrame:

@@ -9,8 +9,9 @@ refused or failed replacement leaves the previous version readable.
 from __future__ import annotations
 
 import uuid
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -18,6 +19,12 @@ from propspark.functions.scoring import FEATURES, LogisticModel
 
 KEYS = ["user_id", "product_id"]
 
+# A serving table has so many parts and one more for each ROWS_PER_PART rows.
+LEAST_PARTS = 8
+ROWS_PER_PART = 2_000_000
+
+_MARKS = "version INT, attempt STRING, folder STRING, parts INT"
+
 
 class RefusedInput(ValueError):
     """Raised when a serving-table replacement is refused; the old version stays current.
@@ -36,27 +43,73 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
-def _committed(spark: SparkSession, table_root: str) -> tuple[int, str] | None:
-    """Version and folder of the latest committed replacement, or None before the first one."""
+@dataclass(frozen=True)
+class _Version:
+    """A committed version of a serving table: the folders that hold its rows, and the number of parts that users are dealt to."""
+
+    number: int
+    folders: list[str]
+    parts: int | None
+
+
+def _committed(spark: SparkSession, table_root: str) -> _Version | None:
+    """The latest committed version of a serving table, or None before the first one."""
     marker = f"{table_root}/_committed"
     if not _exists(spark, marker):
         return None
-    marks = spark.read.schema("version INT, folder STRING").parquet(marker)
-    # Markers without a folder name stand for tables written before replacements had folders of their own.
+    marks = spark.read.schema(_MARKS).parquet(marker)
+    # Markers without a folder or attempt stand for versions that were written whole into one folder.
     folder = F.coalesce("folder", F.concat(F.lit("version="), "version")).alias("folder")
-    row = marks.select("version", folder).agg(F.max(F.struct("version", "folder"))).first()
-    return None if row[0] is None else (row[0]["version"], row[0]["folder"])
+    versions = marks.select("version", F.coalesce("attempt", folder).alias("attempt"), folder, "parts").groupBy("version", "attempt", "parts").agg(F.collect_list("folder").alias("folders"))
+    row = versions.orderBy(F.desc("version"), F.desc("attempt")).first()
+    return None if row is None else _Version(row["version"], row["folders"], row["parts"])
+
+
+def _commit(spark: SparkSession, table_root: str, version: _Version, attempt: str) -> None:
+    rows = [(version.number, attempt, folder, version.parts) for folder in version.folders]
+    spark.createDataFrame(rows, _MARKS).coalesce(1).write.mode("append").parquet(f"{table_root}/_committed")
+
+
+def _read(spark: SparkSession, table_root: str, folders: list[str]) -> DataFrame:
+    return spark.read.parquet(*[f"{table_root}/data/{folder}" for folder in folders])
+
+
+def _write_parts(rows: DataFrame, table_root: str, attempt: str, parts: int) -> list[str]:
+    """Write rows below a folder of their own, one sub-folder for each part, and return those sub-folders."""
+    dealt = rows.withColumn("part", _part(parts)).repartition("part").sortWithinPartitions("part", *KEYS)
+    dealt.write.mode("errorifexists").partitionBy("part").parquet(f"{table_root}/data/{attempt}")
+    written = rows.sparkSession.read.parquet(f"{table_root}/data/{attempt}").select("part").distinct().collect()
+    return [f"{attempt}/part={row['part']}" for row in written]
+
+
+def _part(parts: int) -> Column:
+    return F.pmod(F.xxhash64("user_id"), F.lit(parts)).cast("int")
+
+
+def _require_new_pairs(rows: DataFrame) -> int:
+    """The number of rows; none at all, or a repeated (user_id, product_id), is refused."""
+    check = rows.agg(F.count(F.lit(1)).alias("rows"), F.count_distinct(*KEYS).alias("pairs")).first()
+    if not check["rows"]:
+        raise RefusedInput("empty", "refusing to replace rows of the serving table with none")
+    if check["pairs"] != check["rows"]:
+        raise RefusedInput("duplicate", f"refusing rows with repeated pairs: {check['rows']} rows, {check['pairs']} distinct pairs")
+    return check["rows"]
+
+
+def _require_stored(expected: int, stored: int) -> None:
+    if stored != expected:
+        raise RefusedInput("verification", f"verification failed: wrote {expected} rows, read back {stored}")
 
 
 def current_version(spark: SparkSession, table_root: str) -> int | None:
     """Largest committed version of a serving table, or None before the first one."""
     found = _committed(spark, table_root)
-    return None if found is None else found[0]
+    return None if found is None else found.number
 
 
 def read_serving_table(spark: SparkSession, table_root: str) -> DataFrame | None:
     found = _committed(spark, table_root)
-    return None if found is None else spark.read.parquet(f"{table_root}/data/{found[1]}")
+    return None if found is None else _read(spark, table_root, found.folders)
 
 
 def replace_serving_table(spark: SparkSession, new: DataFrame, table_root: str) -> dict:
@@ -65,33 +118,50 @@ def replace_serving_table(spark: SparkSession, new: DataFrame, table_root: str)
     Empty input or a repeated (user_id, product_id) is refused before anything
     is written.  Every attempt writes to a folder of its own, which only the commit
     marker names, so an interrupted one leaves the table as it was and blocks no later
-    one.  The new version is range-partitioned and sorted by user so a
-    user's rows sit together and Parquet statistics prune lookups.
+    one.  Users are dealt to parts by hash, and a part is sorted by user, so a user's rows
+    sit together, Parquet statistics prune lookups, and an update rewrites few parts.
     """
-    check = new.agg(F.count(F.lit(1)).alias("rows"), F.count_distinct(*KEYS).alias("pairs")).first()
-    rows, pairs = int(check["rows"]), int(check["pairs"])
-    if rows == 0:
-        raise RefusedInput("empty", "refusing to replace the serving table with an empty snapshot")
-    if pairs != rows:
-        raise RefusedInput("duplicate", f"refusing a snapshot with repeated pairs: {rows} rows, {pairs} distinct pairs")
+    rows = _require_new_pairs(new)
     old = _committed(spark, table_root)
-    version = 1 if old is None else old[0] + 1
-    folder = f"{version}-{uuid.uuid4().hex}"
-    path = f"{table_root}/data/{folder}"
-    new.repartitionByRange("user_id").sortWithinPartitions(*KEYS).write.mode("errorifexists").parquet(path)
-    stored = spark.read.parquet(path)
-    stored_rows = stored.count()
-    if stored_rows != rows:
-        raise RefusedInput("verification", f"verification failed: wrote {rows} rows, read back {stored_rows}")
+    number = 1 if old is None else old.number + 1
+    attempt, parts = f"{number}-{uuid.uuid4().hex}", LEAST_PARTS + rows // ROWS_PER_PART
+    version = _Version(number, _write_parts(new, table_root, attempt, parts), parts)
+    stored = _read(spark, table_root, version.folders)
+    _require_stored(rows, stored.count())
     if old is None:
         inserted, updated, deleted = rows, 0, 0
     else:
-        before = spark.read.parquet(f"{table_root}/data/{old[1]}").select(*KEYS, F.lit(True).alias("before"))
+        before = _read(spark, table_root, old.folders).select(*KEYS, F.lit(True).alias("before"))
         both = stored.select(*KEYS, F.lit(True).alias("after")).join(before, KEYS, "full")
         kinds = [F.count_if(F.expr("before IS NULL")), F.count_if(F.expr("before AND after")), F.count_if(F.expr("after IS NULL"))]
         inserted, updated, deleted = both.agg(*[k.alias(f"n{i}") for i, k in enumerate(kinds)]).first()
-    spark.createDataFrame([(version, folder)], "version INT, folder STRING").write.mode("append").parquet(f"{table_root}/_committed")
-    return {"written": rows, "inserted": inserted, "updated": updated, "deleted": deleted, "stored": stored_rows}
+    _commit(spark, table_root, version, attempt)
+    return {"written": rows, "inserted": inserted, "updated": updated, "deleted": deleted, "stored": rows}
+
+
+def update_serving_table(spark: SparkSession, changed: DataFrame, table_root: str) -> dict:
+    """Put the rows of ``changed`` into the serving table, in place of those with the same pair.
+
+    Only the parts that hold a user of ``changed`` are read and written again; the new version
+    takes all others from where they lie.  As with a replacement, readers see the old version until
+    the new one is committed, and repeated pairs are refused.  Returns the parts rewritten and kept.
+    """
+    old = _committed(spark, table_root)
+    if old is None or old.parts is None:
+        raise RefusedInput("missing", "there is no serving table in parts to update; replace it first")
+    _require_new_pairs(changed)
+    touched = {f"part={row[0]}" for row in changed.select(_part(old.parts)).distinct().collect()}
+    kept = [folder for folder in old.folders if folder.rpartition("/")[2] not in touched]
+    read_again = [folder for folder in old.folders if folder not in kept]
+    merged = changed
+    if read_again:
+        stored = _read(spark, table_root, read_again)
+        merged = stored.join(changed.select(*KEYS), KEYS, "left_anti").select(*stored.columns).unionByName(changed)
+    attempt = f"{old.number + 1}-{uuid.uuid4().hex}"
+    written = _write_parts(merged, table_root, attempt, old.parts)
+    _require_stored(merged.count(), _read(spark, table_root, written).count())
+    _commit(spark, table_root, _Version(old.number + 1, kept + written, old.parts), attempt)
+    return {"rewritten": len(written), "kept": len(kept)}
 
 
 def write_monitoring_reports(reports: DataFrame, root: str) -> None:
