@@ -37,7 +37,7 @@ from propspark.plans.publishing import (
     update_scores,
 )
 from propspark.plans.request_log import export_documents, ingest
-from propspark.plans.training import fit_and_store, train_model
+from propspark.plans.training import fit_and_store, train_and_promote, train_model
 from propspark.session import cut_lineage, new_run_folder, stored
 from propspark.sources import catalog as cat
 from propspark.sources import events as ev
@@ -321,6 +321,11 @@ def train_propensity_model(spark: SparkSession, folder: str) -> DataFrame:
     return train_model(spark, _events(spark, folder), _raw(spark, folder, "products"))
 
 
+def promote_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Train a model version and promote it when it beats the served one on the same hold-out."""
+    return train_and_promote(spark, _events(spark, folder), _raw(spark, folder, "products"))
+
+
 # ---------------------------------------------------------------- evaluation and monitoring
 
 def binarize_scores(spark: SparkSession, folder: str, threshold: float = 0.5) -> DataFrame:

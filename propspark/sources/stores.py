@@ -8,6 +8,7 @@ refused or failed replacement leaves the previous version readable.
 
 from __future__ import annotations
 
+import time
 import uuid
 from dataclasses import dataclass
 
@@ -43,6 +44,18 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
+def append_rows(rows: DataFrame, root: str) -> None:
+    """Add a few rows to a small table.  Each writer has a folder of its own: jobs that append to one folder at once break each other's output."""
+    rows.coalesce(1).write.parquet(f"{root.rstrip('/')}/{uuid.uuid4().hex}")
+
+
+def appended_rows(spark: SparkSession, root: str, schema: str) -> DataFrame:
+    """The rows added by :func:`append_rows`; none before the first."""
+    if not _exists(spark, root):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).option("recursiveFileLookup", True).parquet(root)
+
+
 @dataclass(frozen=True)
 class _Version:
     """A committed version of a serving table: the folders that hold its rows, and the number of parts that users are dealt to."""
@@ -54,10 +67,7 @@ class _Version:
 
 def _committed(spark: SparkSession, table_root: str) -> _Version | None:
     """The latest committed version of a serving table, or None before the first one."""
-    marker = f"{table_root}/_committed"
-    if not _exists(spark, marker):
-        return None
-    marks = spark.read.schema(_MARKS).parquet(marker)
+    marks = appended_rows(spark, f"{table_root}/_committed", _MARKS)
     # Markers without a folder or attempt stand for versions that were written whole into one folder.
     folder = F.coalesce("folder", F.concat(F.lit("version="), "version")).alias("folder")
     versions = marks.select("version", F.coalesce("attempt", folder).alias("attempt"), folder, "parts").groupBy("version", "attempt", "parts").agg(F.collect_list("folder").alias("folders"))
@@ -67,7 +77,7 @@ def _committed(spark: SparkSession, table_root: str) -> _Version | None:
 
 def _commit(spark: SparkSession, table_root: str, version: _Version, attempt: str) -> None:
     rows = [(version.number, attempt, folder, version.parts) for folder in version.folders]
-    spark.createDataFrame(rows, _MARKS).coalesce(1).write.mode("append").parquet(f"{table_root}/_committed")
+    append_rows(spark.createDataFrame(rows, _MARKS), f"{table_root}/_committed")
 
 
 def _read(spark: SparkSession, table_root: str, folders: list[str]) -> DataFrame:
@@ -179,33 +189,83 @@ MODEL_SCHEMA = (
     "coefficients ARRAY<DOUBLE>, intercept DOUBLE, accuracy DOUBLE, roc_auc DOUBLE, n_train BIGINT, n_test BIGINT"
 )
 
+_SERVED = "promotion INT, version INT"
+CLAIM_SECONDS = 300
 
-def next_model_version(spark: SparkSession, models_root: str) -> int:
-    v = spark.read.parquet(models_root).agg(F.max("version")).first()[0] if _exists(spark, models_root) else None
-    return 1 if v is None else int(v) + 1
 
+def _claim(spark: SparkSession, path: str) -> bool:
+    """Create an empty file unless it exists; of several jobs that try, one succeeds."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs.mkdirs(p.getParent())
+    return fs.createNewFile(p)
 
-def append_model(spark: SparkSession, models_root: str, tag: str, means, scales, coefficients, intercept, accuracy, roc_auc, n_train, n_test) -> DataFrame:
-    """Append one model version (parameters, scaler and feature order together)."""
-    version = next_model_version(spark, models_root)
+
+def latest_model_version(spark: SparkSession, models_root: str) -> int:
+    """The largest stored version, 0 before the first one."""
+    return appended_rows(spark, models_root, MODEL_SCHEMA).agg(F.max("version")).first()[0] or 0
+
+
+def _write_model(spark: SparkSession, models_root: str, version: int, tag: str, means, scales, coefficients, intercept, accuracy, roc_auc, n_train, n_test) -> DataFrame:
     row = spark.createDataFrame(
         [(version, tag, list(FEATURES), [float(x) for x in means], [float(x) for x in scales], [float(x) for x in coefficients], float(intercept),
           None if accuracy is None else float(accuracy), None if roc_auc is None else float(roc_auc), int(n_train), int(n_test))],
         MODEL_SCHEMA,
     )
-    row.write.mode("append").parquet(models_root)
-    return spark.read.parquet(models_root).where(F.col("version") == version)
+    append_rows(row, models_root)
+    return row
+
+
+def append_model(spark: SparkSession, models_root: str, tag: str, means, scales, coefficients, intercept, accuracy, roc_auc, n_train, n_test) -> DataFrame:
+    """Append one model version (parameters, scaler and feature order together).
+
+    Each version is claimed before it is written, so jobs that store models at the same time get
+    different ones; a job that breaks off leaves a gap.
+    """
+    version = latest_model_version(spark, models_root) + 1
+    while not _claim(spark, f"{models_root.rstrip('/')}_claims/{version}"):
+        version += 1
+    return _write_model(spark, models_root, version, tag, means, scales, coefficients, intercept, accuracy, roc_auc, n_train, n_test)
 
 
 def store_first_model(spark: SparkSession, models_root: str, model: LogisticModel) -> None:
-    """Store ``model`` as version 1 when the table holds no version yet."""
-    if next_model_version(spark, models_root) == 1:
-        append_model(spark, models_root, "fixed", model.means, model.scales, model.coefficients, model.intercept, None, None, 0, 0)
+    """Store ``model`` as version 1 when the table holds no version yet; jobs that do so at once write the same row."""
+    if not latest_model_version(spark, models_root):
+        _write_model(spark, models_root, 1, "fixed", model.means, model.scales, model.coefficients, model.intercept, None, None, 0, 0)
+
+
+def served_model_version(spark: SparkSession, models_root: str) -> int:
+    """The version that was promoted last; version 1 before the first promotion."""
+    return _promotions(spark, models_root)[1]
+
+
+def _promotions(spark: SparkSession, models_root: str) -> tuple[int, int]:
+    """How many promotions there were, and the version that the last one put into service."""
+    last = appended_rows(spark, models_root.rstrip("/") + "_served", _SERVED).orderBy(F.desc("promotion")).first()
+    return (last["promotion"], last["version"]) if last else (0, 1)
+
+
+def promote_model(spark: SparkSession, models_root: str, version: int, instead_of: int) -> bool:
+    """Put ``version`` into service if ``instead_of`` is the served one; tells whether it did.
+
+    Promotions are numbered, and each number is claimed by one job, so of several that compared
+    their models with the same served version only one succeeds.  The claim of a job that broke off
+    before it recorded its promotion lapses after `CLAIM_SECONDS`.
+    """
+    number, served = _promotions(spark, models_root)
+    if served != instead_of:
+        return False
+    claims = models_root.rstrip("/") + "_claims"
+    slot = int(time.time()) // CLAIM_SECONDS
+    if _exists(spark, f"{claims}/promotion-{number + 1}-{slot - 1}") or not _claim(spark, f"{claims}/promotion-{number + 1}-{slot}"):
+        return False
+    append_rows(spark.createDataFrame([(number + 1, version)], _SERVED), models_root.rstrip("/") + "_served")
+    return True
 
 
 def load_model(spark: SparkSession, models_root: str, version: int):
     """Parameters of one stored version; an unknown version is an error."""
-    rows = spark.read.parquet(models_root).where(F.col("version") == version).limit(2).collect() if _exists(spark, models_root) else []
+    rows = appended_rows(spark, models_root, MODEL_SCHEMA).where(F.col("version") == version).distinct().limit(2).collect()
     if len(rows) != 1:
         raise ValueError(f"model version {version} not found")
     return rows[0]
