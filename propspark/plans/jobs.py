@@ -15,6 +15,7 @@ from propspark.functions.scoring import FEATURES, FIXED_MODEL
 from propspark.operators import drift as dr
 from propspark.operators import evaluation as evl
 from propspark.operators import features as feat
+from propspark.operators import latency_summaries as summaries
 from propspark.operators import load_test as lt
 from propspark.operators import model as mdl
 from propspark.operators import monitoring as mon
@@ -24,10 +25,12 @@ from propspark.operators import recommend as rec
 from propspark.operators import request_metrics as rm
 from propspark.operators import snapshots as snapdiff
 from propspark.operators import validation as val
+from propspark.operators.backtest import backtest
 from propspark.operators.requests import USER_ID_PATTERN, requested_user
 from propspark.operators.requests import validate_requests as _validate_requests
 from propspark.operators.time_joins import in_force
 from propspark.plans.monitoring import monitor_latest_and_retrain, monitor_runs, write_and_read_reports
+from propspark.plans.monitoring import update_drift_baseline as update_baseline
 from propspark.plans.publishing import (
     explain_publishing,
     replay_serving_replacement,
@@ -328,6 +331,13 @@ def promote_model(spark: SparkSession, folder: str) -> DataFrame:
 
 # ---------------------------------------------------------------- evaluation and monitoring
 
+def backtest_recommendations(spark: SparkSession, folder: str, split: str = "2026-07-17 00:00:00+00:00") -> DataFrame:
+    """How well top-ten lists from the events before a moment foresee the purchases after it, against the popular products."""
+    raw = _raw(spark, folder, "user_events")
+    past = F.col("event_ts") < F.lit(split).cast("timestamp")
+    return backtest(ev.clean_events(raw.where(past)), ev.purchases(raw.where(~past)), _valid_catalog(spark, folder))
+
+
 def binarize_scores(spark: SparkSession, folder: str, threshold: float = 0.5) -> DataFrame:
     rows = snap.accepted_rows(_snapshots(spark, folder))
     return evl.binarize_scores(rows, threshold).select("run_hash", "user_id", "product_id", "predicted_purchase")
@@ -411,6 +421,15 @@ def drift_alerts(spark: SparkSession, folder: str) -> DataFrame:
     return mon.drift_alerts(*_reports_and_drift(spark, folder))
 
 
+def update_drift_baseline(spark: SparkSession, folder: str, since: str = "2026-06-15 00:00:00+00:00") -> DataFrame:
+    """Count the training values of the events received before a moment, then add the events since; returns the changed counts."""
+    raw, catalog = _raw(spark, folder, "user_events"), _valid_catalog(spark, folder)
+    late = F.col("received_at") >= F.lit(since).cast("timestamp")
+    root = new_run_folder(spark, "drift_baseline")
+    update_baseline(spark, ev.clean_events(raw.where(~late)), catalog, root)
+    return update_baseline(spark, ev.clean_events(raw.where(late)), catalog, root)
+
+
 def monitor_and_retrain(spark: SparkSession, folder: str) -> DataFrame:
     return monitor_latest_and_retrain(spark, folder)
 
@@ -618,6 +637,13 @@ def approx_latency_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     return rm.approx_latency_quantiles(_records(spark, folder))
 
 
+def latency_report_by_period(spark: SparkSession, folder: str) -> DataFrame:
+    """Latency quantiles of days, weeks, months and the whole log, from hourly summaries stored once."""
+    root = new_run_folder(spark, "latency_summaries")
+    summaries.store_summaries(_records(spark, folder), root)
+    return summaries.latencies_by_period(summaries.read_summaries(spark, root))
+
+
 def _metrics_at(spark, folder, at):
     """Per-instance metrics and the export time (default: the latest record, epoch seconds)."""
     records = _records(spark, folder)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from propspark.operators import features as feat
 from propspark.operators import monitoring as mon
-from propspark.operators.drift import feature_drift_report
+from propspark.operators.drift import feature_drift_report, value_counts
 from propspark.plans.training import train_on_pairs
 from propspark.session import new_run_folder, stored
 from propspark.sources import catalog as cat
@@ -92,3 +92,39 @@ _RESULT = (
     "run_hash STRING, precision DOUBLE, recall DOUBLE, performance_drift_detected BOOLEAN, data_drift_detected BOOLEAN, "
     "evaluated_rows BIGINT, retrain_triggered BOOLEAN, drift_notified BOOLEAN, new_version INT"
 )
+
+
+def update_drift_baseline(spark: SparkSession, new_events: DataFrame, catalog: DataFrame, root: str) -> DataFrame:
+    """Add new events to the value counts that drift is measured against; returns the counts that changed.
+
+    ``root`` keeps the counted pairs, in parts by user, and the value counts of their training rows.
+    Only users with new events are looked at: their rows before leave the counts and their rows now
+    enter them.  One more event moves a pair from one value to the next, so counts also fall.
+    """
+    pairs_root, counts_root = f"{root}/pairs", f"{root}/counts"
+    added = stored(feat.pair_stats(new_events), "baselines")
+    if added.isEmpty():
+        return spark.createDataFrame([], "feature string, value double, previous_rows bigint, rows bigint")
+    before = stores.read_users(spark, pairs_root, added)
+    put = stores.replace_serving_table if before is None else stores.update_serving_table
+    before = added.where("false") if before is None else before
+    both = before.unionByName(added).groupBy("user_id", "product_id")
+    after = stored(both.agg(F.sum("interactions").alias("interactions"), F.max("purchased").alias("purchased")), "baselines")
+
+    leaving = value_counts(feat.training_from_pairs(before, catalog), []).withColumn("n", -F.col("n"))
+    entering = value_counts(feat.training_from_pairs(after, catalog), [])
+    change = leaving.unionByName(entering).groupBy("feature", "value").agg(F.sum("n").alias("n")).where("n <> 0")
+    known = read_drift_baseline(spark, root).withColumnRenamed("n", "previous_rows")
+    previous = F.coalesce("previous_rows", F.lit(0)).cast("bigint")
+    changed = change.join(known, ["feature", "value"], "left").select("feature", "value", previous.alias("previous_rows"), (previous + F.col("n")).alias("rows"))
+    changed = stored(changed, "baselines")
+
+    put(spark, after.join(added.select("user_id", "product_id"), ["user_id", "product_id"], "left_semi"), pairs_root)
+    stores.append_rows(changed.select("feature", "value", (F.col("rows") - F.col("previous_rows")).alias("n")), counts_root)
+    return changed
+
+
+def read_drift_baseline(spark: SparkSession, root: str) -> DataFrame:
+    """(feature, value, n): the stored value counts, as the drift tests take them."""
+    changes = stores.appended_rows(spark, f"{root}/counts", "feature STRING, value DOUBLE, n BIGINT")
+    return changes.groupBy("feature", "value").agg(F.sum("n").alias("n")).where("n <> 0")

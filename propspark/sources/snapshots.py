@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from propspark.functions.rules import first_failure, snapshot_rules
+from propspark.functions.stats import prefix_sums
+from propspark.sources.tables import CSV_AS_IS, read_csv
 
 # A well-formed snapshot file name: stamp yyyyMMddHHmmss and an 8-digit lowercase hex hash.
 RUN_FILE_PATTERN = r"^predictions_([0-9]{14})_([0-9a-f]{8})\.csv\z"
@@ -117,8 +119,8 @@ def format_predictions(scored: DataFrame, score: str = "recommendation_score") -
     """The nine snapshot columns in order; ``is_cold_start`` defaults to false.
 
     ``score`` names the probability column when it is not yet called
-    ``recommendation_score``.  No global sort: exports that need the rows ordered
-    by both ids descending call :func:`export_order`.
+    ``recommendation_score``.  The rows are in no order;
+    :func:`export_csv` sorts them.
     """
     cold = F.coalesce(F.col("is_cold_start"), F.lit(False)) if "is_cold_start" in scored.columns else F.lit(False)
     return scored.select(
@@ -134,9 +136,20 @@ def format_predictions(scored: DataFrame, score: str = "recommendation_score") -
     )
 
 
-def export_order(predictions: DataFrame) -> DataFrame:
-    """Rows sorted by user_id and product_id, both descending (a distributed range sort)."""
-    return predictions.orderBy(F.desc("user_id"), F.desc("product_id"))
+def export_csv(predictions: DataFrame, path: str) -> None:
+    """Write the nine columns as CSV, sorted by user_id and product_id, both descending, over all files in name order."""
+    ordered = predictions.select(*SNAPSHOT_COLUMNS).orderBy(F.desc("user_id"), F.desc("product_id"))
+    ordered.write.options(header=True, quoteAll=True, lineSep="\n", **CSV_AS_IS).csv(path)
+
+
+def read_export(spark, path: str) -> DataFrame:
+    """The records of an export by :func:`export_csv` with their ``position``, counted from 1 over all files."""
+    text = spark.read.options(header=True, multiLine=True, lineSep="\n", **CSV_AS_IS).csv(path)
+    records = text.select("*", F.col("_metadata.file_name").alias("file"), F.monotonically_increasing_id().alias("place"), F.lit(1).alias("one"))
+    # The running count within a file and the records of all files before it add up to the position.
+    counted = prefix_sums(records, ["file", "place"], ["one"], F.col("file"))
+    types = dict(f.split(" ") for f in SNAPSHOT_SCHEMA.split(", ")) | {"user_affinity_match": "INT"}
+    return counted.select(F.col("one_cum").alias("position"), *[F.col(c).try_cast(types[c].lower()).alias(c) for c in SNAPSHOT_COLUMNS])
 
 
 def snapshot_location(root: str, stamp: str, run_hash: str) -> str:
@@ -144,10 +157,6 @@ def snapshot_location(root: str, stamp: str, run_hash: str) -> str:
     return f"{root.rstrip('/')}/predictions_{stamp}_{run_hash}"
 
 
-# Keeps blanks around ids, quotes and backslashes as they are.
-CSV_AS_IS = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False, "escape": '"'}
-
-
 def write_prediction_snapshot(predictions: DataFrame, root: str, stamp: str, run_hash: str) -> str:
     """Write one scoring run as CSV into a new run folder; an existing folder is an error.
 
@@ -171,6 +180,6 @@ def read_snapshot_folder(spark, path: str) -> DataFrame:
     Columns are read as text and matched by header name, then cast, so a file
     with reordered columns still loads correctly.
     """
-    text = spark.read.options(header=True, multiLine=True, **CSV_AS_IS).csv(path)
+    text = read_csv(spark, path)
     types = dict(f.split(" ") for f in SNAPSHOT_SCHEMA.split(", "))
     return text.select(*[F.col(c).try_cast(types[c].lower()).alias(c) for c in SNAPSHOT_COLUMNS])

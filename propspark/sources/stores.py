@@ -84,6 +84,17 @@ def _read(spark: SparkSession, table_root: str, folders: list[str]) -> DataFrame
     return spark.read.parquet(*[f"{table_root}/data/{folder}" for folder in folders])
 
 
+def read_users(spark: SparkSession, table_root: str, users: DataFrame) -> DataFrame | None:
+    """The rows of some users (user_id); only the parts that they lie in are read."""
+    found = _committed(spark, table_root)
+    if found is None or found.parts is None:
+        return None if found is None else _read(spark, table_root, found.folders).join(users.select("user_id"), "user_id", "left_semi")
+    wanted = {f"part={row[0]}" for row in users.select(_part(found.parts)).distinct().collect()}
+    folders = [folder for folder in found.folders if folder.rpartition("/")[2] in wanted]
+    rows = _read(spark, table_root, folders) if folders else _read(spark, table_root, found.folders[:1]).where("false")
+    return rows.join(users.select("user_id"), "user_id", "left_semi")
+
+
 def _write_parts(rows: DataFrame, table_root: str, attempt: str, parts: int) -> list[str]:
     """Write rows below a folder of their own, one sub-folder for each part, and return those sub-folders."""
     dealt = rows.withColumn("part", _part(parts)).repartition("part").sortWithinPartitions("part", *KEYS)

@@ -10,15 +10,14 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
-def read_source(spark: SparkSession, path: str, columns: list[str] | None = None) -> DataFrame:
-    """Read a Parquet or CSV source.
+# Keeps blanks, quotes and backslashes as they are.
+CSV_AS_IS = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False, "escape": '"'}
 
-    CSV files are read with their header and every column as text: Spark would
-    otherwise apply a schema by position.  Callers select columns by name and
-    cast them (``try_cast``) afterwards.
+
+def read_csv(spark: SparkSession, path: str) -> DataFrame:
+    """A CSV file or folder with headers, every column as text; an empty field is null.
+
+    Callers select columns by name and cast them.  Line breaks within quotes belong to the value,
+    so one file is read by one task.
     """
-    if path.rstrip("/").lower().endswith(".csv") or "/csv/" in path:
-        df = spark.read.option("header", True).option("inferSchema", False).csv(path)
-    else:
-        df = spark.read.parquet(path)
-    return df if columns is None else df.select(*columns)
+    return spark.read.options(header=True, multiLine=True, **CSV_AS_IS).csv(path)
