@@ -121,7 +121,7 @@ def psi(base_counts: DataFrame, cur_counts: DataFrame, keys: list[str], buckets:
 def ks_test(base_counts: DataFrame, cur_counts: DataFrame, keys: list[str], alpha: float = 0.05) -> DataFrame:
     """Two-sample KS statistic over all observed values and its asymptotic p-value."""
     groups = cur_counts.select(*keys, "feature").distinct()
-    base = groups.join(F.broadcast(base_counts.select("feature", "value", F.col("n").alias("nb"))), "feature")
+    base = groups.join(base_counts.select("feature", "value", F.col("n").alias("nb")), "feature")
     both = base.join(cur_counts.withColumnRenamed("n", "nc"), [*keys, "feature", "value"], "full_outer").fillna(0, ["nb", "nc"])
     g = [*keys, "feature"]
     w_all = Window.partitionBy(*g)

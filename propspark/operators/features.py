@@ -149,7 +149,7 @@ def _affinity(category: Column, top: Column) -> Column:
 
 
 def features_from_profiles(profiles: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Features of every profiled user against every catalog product."""
+    """Features of every profiled user against every catalog product; a user with null ``items`` is cold."""
     counts = F.map_from_entries(F.transform("items", lambda x: F.struct(x["product_id"], x["interactions"])))
     return (
         profiles.select("user_id", "top_category", counts.alias("counts"))
@@ -157,7 +157,7 @@ def features_from_profiles(profiles: DataFrame, catalog: DataFrame) -> DataFrame
         .select(
             "user_id",
             "product_id",
-            F.lit(False).alias("is_cold_start"),
+            F.col("counts").isNull().alias("is_cold_start"),
             F.coalesce(F.try_element_at(F.col("counts"), F.col("product_id")), F.lit(0)).cast("bigint").alias("interactions"),
             "price",
             "avg_rating",
@@ -233,24 +233,11 @@ def features_for_users(users: DataFrame, events: DataFrame, catalog: DataFrame)
     """Features of chosen users, known or not, against every catalog product.
 
     Users without events are cold: interactions and affinity are 0 and
-    ``is_cold_start`` is true.  Only the chosen users' events are profiled.
+    ``is_cold_start`` is true.  Events of other users don't change the result, but
+    it saves work to leave them out beforehand.
     """
-    wanted = users.select("user_id").distinct()
-    chosen_events = events.join(wanted, "user_id", "left_semi")
-    profiles = user_profiles(chosen_events, catalog)
-    known = features_from_profiles(profiles, catalog)
-    cold_users = wanted.join(profiles.select("user_id"), "user_id", "left_anti")
-    cold = cold_users.crossJoin(bounded_broadcast(catalog)).select(
-        "user_id",
-        "product_id",
-        F.lit(True).alias("is_cold_start"),
-        F.lit(0).cast("bigint").alias("interactions"),
-        "price",
-        "avg_rating",
-        "popularity_score",
-        F.lit(0).alias("user_affinity_match"),
-    )
-    return known.unionByName(cold)
+    profiles = users.select("user_id").distinct().join(user_profiles(events, catalog), "user_id", "left")
+    return features_from_profiles(profiles, catalog)
 
 
 def changed_features(served: DataFrame, new_events: DataFrame, catalog: DataFrame) -> DataFrame:

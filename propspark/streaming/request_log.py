@@ -7,6 +7,8 @@ work folder and can be stopped and restarted at any micro-batch.
 
 from __future__ import annotations
 
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -63,8 +65,8 @@ def _first_copies(records: DataFrame) -> DataFrame:
     return records.groupBy("_key").agg(F.min(F.struct(*logs.RECORD_COLUMNS)).alias("r")).select("_key", "r.*")
 
 
-def _start(stream: DataFrame, handle, root: str, available_now: bool):
-    writer = stream.writeStream.foreachBatch(handle).option("checkpointLocation", f"{root}/_checkpoint")
+def _start(stream: DataFrame, handle, root: str, available_now: bool, mode: str = "append"):
+    writer = stream.writeStream.outputMode(mode).foreachBatch(handle).option("checkpointLocation", f"{root}/_checkpoint")
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()
 
@@ -90,18 +92,47 @@ def run_request_log_ingest_stream(spark: SparkSession, source: str, root: str |
     return read_ingested(spark, root)
 
 
+# Seen texts are kept on disk, and a micro-batch writes down only what it changed.
+_STATE = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+
+@contextmanager
+def _settings(spark: SparkSession, values: dict[str, str]):
+    """Session settings for the queries started within; those before come back afterwards."""
+    before = {k: spark.conf.get(k, None) for k in values}
+    for k, v in values.items():
+        spark.conf.set(k, v)
+    try:
+        yield
+    finally:
+        for k, v in before.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)
+
+
+def _seen_once(lines: DataFrame, forget_after: str | None) -> DataFrame:
+    """For every text in a micro-batch: the copy with the lowest line_id so far, and whether the text is new."""
+    records = logs.request_records(lines.withColumn("_key", _line_key()), keep=["_key"], first_copy=False)
+    keys = ["_key"]
+    if forget_after:  # copies of a text have its timestamp
+        records, keys = records.withWatermark("ts", forget_after), ["_key", "ts"]
+    records = records.withColumn("now", F.current_timestamp())  # the same in a whole micro-batch
+    seen = records.groupBy(*keys).agg(F.min(F.struct(*logs.RECORD_COLUMNS)).alias("r"), F.min("now").alias("first"), F.max("now").alias("last"))
+    return seen.select("_key", "r.*", (F.col("first") == F.col("last")).alias("is_new"))
+
+
 def _metrics_batch(root: str, last_n: int):
     """Add a micro-batch to the totals and latest latencies that the one before it left."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        _store_batch(batch, batch_id, root)
-        stored = _stored_records(spark, root)
-        own = stored.where(F.col("batch_id") == batch_id)
-        days = [r[0] for r in own.select("_day").distinct().collect()]
-        earlier = stored.where((F.col("batch_id") < batch_id) & F.col("_day").isin(days)).select("_day", "_key")
-        totals = request_counters(own.join(earlier, ["_day", "_key"], "left_anti"))
-        recent = own.select("_key", *logs.RECORD_COLUMNS)
+        seen = f"{root}/seen/batch_id={batch_id}"
+        batch.write.mode("overwrite").parquet(seen)
+        own = spark.read.schema(batch.schema).parquet(seen)
+        totals = request_counters(own.where("is_new"))
+        recent = own.drop("is_new")
         if batch_id > 0:
             before = f"batch_id={batch_id - 1}"
             totals = totals.union(spark.read.parquet(f"{root}/snapshots/{before}").select("instance", *_TOTALS))
@@ -116,14 +147,28 @@ def _metrics_batch(root: str, last_n: int):
     return handle
 
 
-def start_request_metrics(spark: SparkSession, source: str, root: str, last_n: int = LAST_N, files_per_batch: int = FILES_PER_BATCH, available_now: bool = True):
+def start_request_metrics(
+    spark: SparkSession,
+    source: str,
+    root: str,
+    last_n: int = LAST_N,
+    files_per_batch: int = FILES_PER_BATCH,
+    available_now: bool = True,
+    forget_after: str | None = None,
+):
     """Start the per-instance metrics stream; every micro-batch stores a new snapshot.
 
     Lifetime totals and the hours with the ``last_n`` latest latencies are tables below
     ``root``, one version per micro-batch.  Texts shipped again count once, and late lines are
     placed by timestamp exactly as a batch run would.
+
+    Which texts were seen is kept in Spark's state store, so a micro-batch costs the same however
+    much was read before.  The store grows with the log unless ``forget_after``, such as '30 days', is
+    given: texts so much older than the newest are then forgotten, and lines that arrive later than that are left out.
     """
-    return _start(read_log_stream(spark, source, files_per_batch), _metrics_batch(root, last_n), root, available_now)
+    lines = _seen_once(read_log_stream(spark, source, files_per_batch), forget_after)
+    with _settings(spark, _STATE):
+        return _start(lines, _metrics_batch(root, last_n), root, available_now, "update")
 
 
 def latest_metrics(spark: SparkSession, root: str) -> DataFrame:
