@@ -40,11 +40,12 @@ def drop_leaked(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents as SentencePiece numbers; `restored` tells whether decoding them gives the text back."""
-    machine = transducer.load()
-    coded = docs.withColumn("pieces", transducer.encoder(machine)("text"))
-    restored = transducer.decoder(machine)("pieces") == F.coalesce("text", F.lit(""))
-    return coded.select("doc_id", "lang", "source", "pieces", F.size("pieces").cast("bigint").alias("n_pieces"), restored.alias("restored"))
+    """Documents as SentencePiece numbers; `restored` tells whether decoding them gives the text back.
+
+    Null and empty texts have no pieces.
+    """
+    coded = docs.select("doc_id", "lang", "source", transducer.coder(transducer.load())("text").alias("coded"))
+    return coded.select("doc_id", "lang", "source", "coded.pieces", F.size("coded.pieces").cast("bigint").alias("n_pieces"), "coded.restored")
 
 
 STAGES = [

@@ -47,10 +47,8 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 
 def document_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """SentencePiece numbers of every whole text, and whether decoding them restores it."""
-    machine = transducer.load()
-    coded = _table(spark, folder, "documents").select("doc_id", "text", transducer.encoder(machine)("text").alias("pieces"))
-    restored = transducer.decoder(machine)("pieces") == F.coalesce("text", F.lit(""))
-    return coded.select("doc_id", "pieces", F.size("pieces").cast("bigint").alias("n_pieces"), restored.alias("restored"))
+    coded = _table(spark, folder, "documents").select("doc_id", transducer.coder(transducer.load())("text").alias("coded"))
+    return coded.select("doc_id", "coded.pieces", F.size("coded.pieces").cast("bigint").alias("n_pieces"), "coded.restored")
 
 
 def leaked_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -31,8 +31,9 @@ from pyspark.sql.functions import pandas_udf
 from propspark.session import ship_by_value
 
 MARK = "▁"
-# Words whose paths are remembered at most, in each Python process.
-REMEMBERED = 400_000
+# Words whose paths are remembered at most, in each Python process, and the longest of them.
+REMEMBERED = 150_000
+LONGEST_REMEMBERED = 40
 
 
 class Transducer(dict):
@@ -128,6 +129,9 @@ class Transducer(dict):
         return out
 
     def __missing__(self, word: str) -> bytes:
+        if len(word) > LONGEST_REMEMBERED:
+            path = self.shortest_path(word)
+            return struct.pack(f"={len(path)}i", *path)
         if len(self) > REMEMBERED:  # the words met first are the common ones
             common = dict(itertools.islice(self.items(), REMEMBERED // 4))
             self.clear()
@@ -191,6 +195,22 @@ def encoder(machine: Transducer) -> Callable[[Column], Column]:
     return encode
 
 
+def coder(machine: Transducer) -> Callable[[Column], Column]:
+    """A column function from text to its piece numbers and whether decoding them gives the text back.
+
+    A null text counts as an empty one.  Each text is encoded once.
+    """
+    ship_by_value(__name__)
+
+    @pandas_udf("pieces array<int>, restored boolean")
+    def code(texts: pd.Series) -> pd.DataFrame:
+        held = _kept(machine)
+        pieces = [held.encode(text) for text in texts]
+        return pd.DataFrame({"pieces": pieces, "restored": [held.decode(ids) == (text or "") for ids, text in zip(pieces, texts)]})
+
+    return code
+
+
 def decoder(machine: Transducer) -> Callable[[Column], Column]:
     """A column function from piece numbers to text; null numbers give a null text."""
     ship_by_value(__name__)

@@ -43,3 +43,6 @@ def test_odd_rows(spark, machine):
     docs = spark.createDataFrame(pd.DataFrame({"text": [None, "", "x" * 100_000, "word " * 100_000]}), "text string")
     rows = docs.select("text", transducer.encoder(machine)("text").alias("ids")).select("text", "ids", transducer.decoder(machine)("ids").alias("back")).collect()
     assert [r["back"] for r in rows] == [r["text"] or "" for r in rows]
+    coded = docs.select("text", transducer.coder(machine)("text").alias("coded")).select("coded.pieces", "coded.restored", "coded.pieces")
+    assert coded._jdf.queryExecution().executedPlan().toString().count("ArrowEvalPython [code(") == 1
+    assert [(r[0], r[1]) for r in coded.collect()] == [(r["ids"], True) for r in rows]
