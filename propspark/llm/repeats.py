@@ -21,7 +21,6 @@ from __future__ import annotations
 import itertools
 from collections import defaultdict
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -47,7 +46,6 @@ def _mod(x: np.ndarray) -> np.ndarray:
     return x - x // PRIME * PRIME
 
 
-@lru_cache(maxsize=64)
 def _roots(size: int, inverse: bool) -> np.ndarray:
     """The powers 0 .. size/2 - 1 of a root of unity of order ``size``."""
     root = pow(GENERATOR, (int(PRIME) - 1) // size, int(PRIME))
