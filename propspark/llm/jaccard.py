@@ -2,13 +2,18 @@
 
 The join is exact and never lists all pairs of a group:
 
-1. Every document becomes the set of its hashed word n-grams.  Sizes are cut into bands
-   so that two similar sets lie in the same band or in neighbouring ones.  Within such a
-   window of two bands, similar sets differ in at most d elements, so when the hash space
-   is cut into more than d segments, some segment holds the same elements in both.
-   Documents that agree on a segment share a tile.
-2. The tiles connect documents into candidate groups: every similar pair lies inside one.
-3. In a candidate group, documents are compared by bitmaps of their hashed elements.  The
+1. Every document becomes the set of its hashed word n-grams.  Of two similar sets, each holds at least
+   ``percent`` of the other's elements, so whatever order elements are put in, the first ones of both, somewhat
+   more than the rest that may differ, have one in common.  Documents that share such an element lie in
+   one tile.  Frequent elements come last in the order, so passages that many documents
+   have in common make no tiles.
+2. A tile is sorted by set size and cut into bands where the next set is too large to be similar.
+   The bands connect documents into groups: every similar pair lies inside one.
+3. Passages that only a few documents share still chain groups together, so each group is tiled again.
+   Similar sets of a known size differ in at most d elements, so when the hash space is cut into more than d
+   segments, some segment holds the same elements in both.  Sets that merely have a passage in common
+   rarely agree on a whole segment.  What is still connected is a candidate group.
+4. In a candidate group, documents are compared by bitmaps of their hashed elements.  The
    number of differing bits bounds the overlap from above; only pairs that pass are
    intersected exactly.  Documents already connected are not compared again, and a group
    larger than `BLOCK` documents is compared block by block, each in its own task.
@@ -18,7 +23,6 @@ from __future__ import annotations
 
 import itertools
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -26,12 +30,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from propspark.llm.batches import slices
 from propspark.llm.components import connected_components
 from propspark.session import ship_by_value, stored
 
 # Documents compared with one another in one step; two blocks at a time bound a task's memory.
 BLOCK = 1000
 BITMAP_BITS = 1024
+# Counters that tell frequent shingles from rare ones: each adds up the shingles whose hashes start with its number.
+COUNTER_BITS = 20
+COUNTER_PARTS = 64
 
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
@@ -67,16 +75,29 @@ def shingle_sets(texts: list[str | None], n: int) -> list[np.ndarray]:
     return out
 
 
-@lru_cache(maxsize=1)
-def _bands(percent: int, longest: int = 1 << 40) -> np.ndarray:
-    """Lower ends of the size bands: a set is never similar to one two bands away."""
+def frequency_levels(counts: np.ndarray) -> np.ndarray:
+    """How far each counter lies above the average, in quarters of a doubling; 0 for the rare ones."""
+    return np.clip(4 * np.log2((counts + 1) / (counts.mean() + 1)), 0, 255).astype(np.uint64)
+
+
+def tile_keys(shingles: np.ndarray, percent: int, levels: np.ndarray) -> np.ndarray:
+    """Keys of the tiles of one shingle set; similar sets share at least one."""
+    size = len(shingles)
+    if not size:
+        return np.empty(0, np.uint64)
+    order = (levels[shingles >> np.uint64(64 - COUNTER_BITS)] << np.uint64(56)) | (_mixed(shingles + _MIX) >> np.uint64(8))
+    first = size + percent * -size // 100 + 1
+    return np.partition(order, first - 1)[:first]
+
+
+def _size_bands(percent: int, longest: int = 1 << 40) -> np.ndarray:
+    """Lower ends of size bands: a set is never similar to one two bands away."""
     ends = [1]
     while ends[-1] < longest:
         ends.append(max(ends[-1] + 1, -(-ends[-1] * 100 // percent)))
     return np.array(ends, dtype=np.int64)
 
 
-@lru_cache(maxsize=1000)
 def _segments(least: int, largest: int, percent: int) -> tuple[int, int]:
     """How many elements similar sets of these sizes can differ in, and how many segments to cut.
 
@@ -94,77 +115,136 @@ def _segments(least: int, largest: int, percent: int) -> tuple[int, int]:
     return most, count
 
 
-def tile_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
-    """Keys of the tiles of one sorted shingle set; similar, different sets share at least one."""
-    size = len(shingles)
-    if not size:
-        return np.empty(0, np.uint64)
-    ends = _bands(percent)
-    band = int(np.searchsorted(ends, size, "right")) - 1
-    values = _mixed(shingles + _MIX)
-    high = shingles >> np.uint64(32)
-    out = []
-    for window in (band - 1, band):
-        if window < 0:
-            continue
-        most, count = _segments(int(ends[window]), int(ends[window + 2]) - 1, percent)
-        if not most:  # only equal sets are similar
-            continue
-        segment = (high * np.uint64(count)) >> np.uint64(32)
-        first = np.flatnonzero(np.r_[True, segment[1:] != segment[:-1]])
-        salt = np.uint64((window + 1) * int(_MIX) % (1 << 64))
-        out.append(_mixed(np.add.reduceat(values, first) ^ _mixed(segment[first] + salt)))
-        if len(first) <= most:  # differences can touch every segment that holds something
-            out.append(np.array([salt]))
-    return np.concatenate(out) if out else np.empty(0, np.uint64)
+class SegmentKeys:
+    """Keys of the segments of sorted shingle sets; similar, different sets share at least one."""
+
+    def __init__(self, percent: int):
+        self.percent, self.ends, self.known = percent, _size_bands(percent), {}
+
+    def __call__(self, shingles: np.ndarray) -> np.ndarray:
+        band = int(np.searchsorted(self.ends, len(shingles), "right")) - 1
+        values = _mixed(shingles + _MIX)
+        high = shingles >> np.uint64(32)
+        out = [np.empty(0, np.uint64)]
+        for window in range(max(0, band - 1), band + 1):  # of two neighbouring bands each
+            if window not in self.known:
+                self.known[window] = _segments(int(self.ends[window]), int(self.ends[window + 2]) - 1, self.percent)
+            most, count = self.known[window]
+            if not most:  # only equal sets are similar
+                continue
+            segment = (high * np.uint64(count)) >> np.uint64(32)
+            first = np.flatnonzero(np.r_[True, segment[1:] != segment[:-1]])
+            salt = np.uint64((window + 1) * int(_MIX) % (1 << 64))
+            out.append(_mixed(np.add.reduceat(values, first) ^ _mixed(segment[first] + salt)))
+            if len(first) <= most:  # differences can touch every segment that holds something
+                out.append(np.array([salt]))
+        return np.concatenate(out)
+
 
+def _summaries(n: int):
+    """One row for each text, with two sums that tell its set; at the end, rows with the counters of the partition."""
 
-def _signatures(n: int, percent: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(1 << COUNTER_BITS, np.uint32)
+        for part in slices(batches, "text"):
+            sets = shingle_sets(part.column(1).to_pylist(), n)
+            used = np.concatenate([*sets, np.empty(0, np.uint64)]) >> np.uint64(64 - COUNTER_BITS)
+            counts += np.bincount(used.astype(np.int64), minlength=len(counts)).astype(np.uint32)
+            sums = [[int(_mixed(s ^ np.uint64(k)).sum(dtype=np.uint64).view(np.int64)) for s in sets] for k in (1, 2)]
+            yield pa.RecordBatch.from_pydict(
+                {
+                    "doc_id": part.column(0),
+                    "n_shingles": pa.array(map(len, sets), pa.int64()),
+                    "set_a": pa.array(sums[0], pa.int64()),
+                    "set_b": pa.array(sums[1], pa.int64()),
+                    "part": pa.nulls(len(sets), pa.int32()),
+                    "counts": pa.nulls(len(sets), pa.binary()),
+                }
+            )
+        nothing = pa.nulls(COUNTER_PARTS, pa.int64())
+        parts = [c.tobytes() for c in np.split(counts, COUNTER_PARTS)]
+        columns = {"doc_id": nothing, "n_shingles": nothing, "set_a": nothing, "set_b": nothing, "part": np.arange(COUNTER_PARTS, dtype=np.int32), "counts": parts}
+        yield pa.RecordBatch.from_pydict(columns)
+
+    return run
+
+
+def _add_counts(rows: pd.DataFrame) -> pd.DataFrame:
+    total = sum(np.frombuffer(c, np.uint32) for c in rows["counts"])
+    return pd.DataFrame({"part": rows["part"].iloc[:1], "counts": [total.astype(np.uint32).tobytes()]})
+
+
+def _levels(summaries: DataFrame) -> np.ndarray:
+    """The frequency levels of all counters; those of very many partitions are added up in two steps."""
+    counts = summaries.where("part is not null").select("part", "counts", F.pmod(F.hash("counts"), F.lit(32)).alias("some"))
+    for keys in (["part", "some"], ["part"]):
+        counts = counts.groupBy(*keys).applyInPandas(_add_counts, "part int, counts binary")
+        counts = counts.withColumn("some", F.lit(0))
+    found = sorted((r["part"], r["counts"]) for r in counts.collect())
+    return frequency_levels(np.frombuffer(b"".join(c for _, c in found), np.uint32)) if found else np.zeros(1 << COUNTER_BITS, np.uint64)
+
+
+def _tiles(n: int, percent: int, levels: np.ndarray):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        wide = levels.astype(np.uint64)
+        for part in slices(batches, "text"):
+            sets = shingle_sets(part.column(1).to_pylist(), n)
+            keys = [tile_keys(s, percent, wide).view(np.int64) for s in sets]
+            offsets = pa.array(np.cumsum([0, *map(len, keys)]), pa.int32())
+            tiles = pa.ListArray.from_arrays(offsets, pa.array(np.concatenate([*keys, np.empty(0, np.int64)])))
+            yield pa.RecordBatch.from_arrays([part.column(0), pa.array(map(len, sets), pa.int64()), tiles], ["doc_id", "size", "tiles"])
+
+    return run
+
+
+def _segment_tiles(percent: int):
+    """Tiles of the documents of a group by the segments of their sets, from rows (doc_id, grp, shingles)."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        keys_of = SegmentKeys(percent)
         for batch in batches:
-            for at in range(0, batch.num_rows, 2000):
-                part = batch.slice(at, 2000)
-                sets = shingle_sets(part.column(1).to_pylist(), n)
-                keys = [tile_keys(s, percent).view(np.int64) for s in sets]
-                sums = [[int(_mixed(s ^ np.uint64(k)).sum(dtype=np.uint64).view(np.int64)) for s in sets] for k in (1, 2)]
-                offsets = np.cumsum([0, *map(len, keys)], dtype=np.int32)
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        part.column(0),
-                        pa.array(map(len, sets), pa.int64()),
-                        pa.array(sums[0], pa.int64()),
-                        pa.array(sums[1], pa.int64()),
-                        pa.ListArray.from_arrays(offsets, pa.array(np.concatenate([*keys, np.empty(0, np.int64)]))),
-                    ],
-                    ["doc_id", "n_shingles", "set_a", "set_b", "tiles"],
-                )
+            for at in range(0, batch.num_rows, 500):
+                part = batch.slice(at, 500)
+                sets = [np.frombuffer(s, np.uint64) for s in part.column(2).to_pylist()]
+                groups = _mixed(part.column(1).to_numpy().view(np.uint64))
+                keys = [_mixed(keys_of(s) ^ g).view(np.int64) for s, g in zip(sets, groups)]
+                offsets = pa.array(np.cumsum([0, *map(len, keys)]), pa.int32())
+                tiles = pa.ListArray.from_arrays(offsets, pa.array(np.concatenate(keys)))
+                yield pa.RecordBatch.from_arrays([part.column(0), pa.array(map(len, sets), pa.int64()), tiles], ["doc_id", "size", "tiles"])
 
     return run
 
 
-def _tie_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """From rows sorted by (tile, doc_id): tie each document to the first one of its tile.
+def _tie_tiles(percent: int):
+    """From rows sorted by (tile, size, doc_id): tie each document to the first one of its band.
 
-    Only the latest tile is remembered.  The first document of a partition's first and last
-    tile comes out with the tile's key as well, as the tile may go on in other partitions.
+    A band ends where the next set of the tile is too large to be similar.  Only the latest one is
+    remembered.  The first document of a partition's first and last band comes out with the
+    tile's key as well, as the tile may go on in other partitions.
     """
-    tile = lead = None
-    fresh = True
-    for batch in batches:
-        if not batch.num_rows:
-            continue
-        tiles, docs = (batch.column(k).to_numpy() for k in (0, 1))
-        first = np.r_[tile is None or tiles[0] != tile, tiles[1:] != tiles[:-1]]
-        at = np.maximum.accumulate(np.where(first, np.arange(len(docs)), -1))
-        leads = np.where(at >= 0, docs[at], lead if lead is not None else 0)
-        other = docs != leads
-        yield _edges(docs[other], leads[other], None)
-        if fresh:
-            yield _edges(docs[:1], docs[:1], tiles[:1])
-            fresh = False
-        tile, lead = tiles[-1], leads[-1]
-    if tile is not None:
-        yield _edges(np.array([lead]), np.array([lead]), np.array([tile]))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last = None
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            tiles, sizes, docs = (batch.column(k).to_numpy() for k in range(3))
+            if last is None:
+                yield _edges(docs[:1], docs[:1], tiles[:1])
+                last = tiles[0], sizes[0], docs[0]
+            tile, size, lead = last
+            tiles_before, sizes_before = np.r_[tile, tiles[:-1]], np.r_[size, sizes[:-1]]
+            first = (tiles != tiles_before) | (sizes_before * 100 < sizes * percent)
+            at = np.maximum.accumulate(np.where(first, np.arange(len(docs)), -1))
+            leads = np.where(at >= 0, docs[at], lead)
+            other = docs != leads
+            yield _edges(docs[other], leads[other], None)
+            last = tiles[-1], sizes[-1], leads[-1]
+        if last is not None:
+            tile, _, lead = last
+            yield _edges(np.array([lead]), np.array([lead]), np.array([tile]))
+
+    return run
 
 
 def _edges(a: np.ndarray, b: np.ndarray, tile: np.ndarray | None) -> pa.RecordBatch:
@@ -227,27 +307,34 @@ def _linked(placed: DataFrame, members: DataFrame, percent: int) -> DataFrame:
     return dealt.groupBy("task").applyInPandas(_link_blocks(percent), "a bigint, b bigint")
 
 
-def _candidate_edges(signatures: DataFrame) -> DataFrame:
-    """Edges that connect all documents sharing a tile.
+def _candidate_edges(tiles: DataFrame, percent: int) -> DataFrame:
+    """Edges that connect all documents sharing a band of a tile, from rows (tiles, size, doc_id).
 
-    Rows are dealt by ranges of (tile, document), so that a tile of very many documents is
+    Rows are dealt by ranges of (tile, size, document), so that a tile of very many documents is
     spread over several tasks; the few tiles that cross from one to the next are tied last.
     """
-    rows = signatures.select(F.explode("tiles").alias("tile"), "doc_id")
-    tied = rows.repartitionByRange("tile", "doc_id").sortWithinPartitions("tile", "doc_id").mapInArrow(_tie_tiles, "a bigint, b bigint, tile bigint")
+    order = ["tile", "size", "doc_id"]
+    rows = tiles.select(F.explode("tiles").alias("tile"), "size", "doc_id")
+    tied = rows.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(_tie_tiles(percent), "a bigint, b bigint, tile bigint")
     tied = stored(tied.distinct(), "jaccard")
     crossing = tied.where("tile is not null")
     leads = crossing.groupBy("tile").agg(F.min("b").alias("lead"))
     return tied.where("tile is null").select("a", "b").union(crossing.join(leads, "tile").select("a", F.col("lead").alias("b")))
 
 
+def _groups(tiles: DataFrame, percent: int) -> DataFrame:
+    """(doc_id, grp) of the documents that share a band of a tile with others."""
+    found = stored(connected_components(_candidate_edges(tiles, percent)), "jaccard")
+    # Counts by group are written first, so that a join with one very large group can be split.
+    shared = stored(found.groupBy("component").count().where("count > 1").select("component"), "jaccard")
+    return found.join(shared, "component").select(F.col("node").alias("doc_id"), F.col("component").alias("grp"))
+
+
 def _shingles(n: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for at in range(0, batch.num_rows, 2000):
-                part = batch.slice(at, 2000)
-                sets = [s.tobytes() for s in shingle_sets(part.column(2).to_pylist(), n)]
-                yield pa.RecordBatch.from_arrays([part.column(0), part.column(1), pa.array(sets, pa.binary())], ["doc_id", "grp", "shingles"])
+        for part in slices(batches, "text"):
+            sets = [s.tobytes() for s in shingle_sets(part.column(2).to_pylist(), n)]
+            yield pa.RecordBatch.from_arrays([part.column(0), part.column(1), pa.array(sets, pa.binary())], ["doc_id", "grp", "shingles"])
 
     return run
 
@@ -260,37 +347,40 @@ def similar_groups(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
     Empty and null texts have no shingles and link with nothing.  A row without a doc_id is
     returned with a null component, and rows that repeat a doc_id fall into one component.
     """
-    ship_by_value(__name__)
+    for module in (__name__, slices.__module__):
+        ship_by_value(module)
     docs = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
-    schema = "doc_id bigint, n_shingles bigint, set_a bigint, set_b bigint, tiles array<bigint>"
-    signatures = stored(docs.mapInArrow(_signatures(n, percent), schema), "jaccard")
-    named = signatures.where("doc_id is not null and n_shingles > 0")
+    schema = "doc_id bigint, n_shingles bigint, set_a bigint, set_b bigint, part int, counts binary"
+    summaries = stored(docs.mapInArrow(_summaries(n), schema), "jaccard")
+    named = summaries.where("doc_id is not null and n_shingles > 0")
 
     # Equal sets are one class; its smallest document stands for it from here on.
     sets = ["n_shingles", "set_a", "set_b"]
-    copies = named.groupBy(*sets).agg(F.min("doc_id").alias("b"), F.max("doc_id").alias("a")).where("a <> b").drop("a")
+    # Written first, so that the join with one very large class can be split.
+    copies = stored(named.groupBy(*sets).agg(F.min("doc_id").alias("b"), F.max("doc_id").alias("a")).where("a <> b").drop("a"), "jaccard")
     copies = stored(named.select(*sets, "doc_id").join(copies, sets).where("doc_id <> b").select(F.col("doc_id").alias("a"), "b"), "jaccard")
 
-    groups = connected_components(_candidate_edges(named))
-    groups = groups.join(copies, groups["node"] == copies["a"], "left_anti")
-    # Counts by group are written first, so that a join with one very large group can be split.
-    sizes = stored(groups.groupBy("component").count().where("count > 1"), "jaccard")
-    groups = groups.join(sizes, "component").select(F.col("node").alias("doc_id"), F.col("component").alias("grp"), "count")
-    members = docs.join(groups.select("doc_id", "grp"), "doc_id").select("doc_id", "grp", "text")
+    tiled = "doc_id bigint, size bigint, tiles array<bigint>"
+    tiles = docs.where("doc_id is not null").mapInArrow(_tiles(n, percent, _levels(summaries).astype(np.uint8)), tiled)
+    groups = _groups(tiles.join(copies, tiles["doc_id"] == copies["a"], "left_anti"), percent)
+    members = docs.join(groups, "doc_id").select("doc_id", "grp", "text")
     members = stored(members.mapInArrow(_shingles(n), "doc_id bigint, grp bigint, shingles binary"), "jaccard")
 
-    links = _group_links(members, percent)
+    groups = _groups(members.mapInArrow(_segment_tiles(percent), tiled), percent)
+    links = _group_links(groups, members, percent)
     found = connected_components(links.union(copies))
-    out = signatures.select("doc_id", "n_shingles").join(found, signatures["doc_id"] == found["node"], "left")
+    out = summaries.where("n_shingles is not null").select("doc_id", "n_shingles")
+    out = out.join(found, out["doc_id"] == found["node"], "left")
     return out.select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
 
 
-def _group_links(members: DataFrame, percent: int) -> DataFrame:
+def _group_links(groups: DataFrame, members: DataFrame, percent: int) -> DataFrame:
     """Edges that connect the documents of each candidate group as their similar pairs do.
 
     Only the last step of each comparison reads the shingles; blocks are planned without them.
     """
-    narrow = members.select("grp", "doc_id", (F.length("shingles") / 8).cast("bigint").alias("size"))
+    sizes = members.select("doc_id", (F.length("shingles") / 8).cast("bigint").alias("size"))
+    narrow = groups.join(sizes, "doc_id").select("grp", "doc_id", "size")
     parts = stored(narrow.groupBy("grp").agg(F.ceil(F.count("*") / BLOCK).alias("parts")), "jaccard")
     placed = stored(narrow.join(parts, "grp").withColumn("part", F.expr("pmod(xxhash64(doc_id), parts)")), "jaccard")
     block = F.concat_ws("/", "grp", "part").alias("block")

@@ -70,6 +70,8 @@ def test_groups_larger_than_a_block(spark, monkeypatch):
 @pytest.mark.parametrize("percent", [80, 85])
 def test_similar_sets_share_a_tile(percent):
     r = np.random.default_rng(percent)
+    segments = jaccard.SegmentKeys(percent)
+    levels = jaccard.frequency_levels(r.pareto(1, 1 << jaccard.COUNTER_BITS))
     for size in [6, 7, 9, 13, 20, 50, 200, 900, 4000]:
         for _ in range(60):
             one = np.unique(r.integers(0, 2**64, size, dtype=np.uint64))
@@ -79,7 +81,8 @@ def test_similar_sets_share_a_tile(percent):
             two = np.unique(np.r_[r.permutation(one)[gone:], new])
             shared = len(np.intersect1d(one, two))
             if shared < size and 100 * shared >= percent * (len(one) + len(two) - shared):
-                assert len(np.intersect1d(jaccard.tile_keys(one, percent), jaccard.tile_keys(two, percent)))
+                assert len(np.intersect1d(segments(one), segments(two)))
+                assert len(np.intersect1d(jaccard.tile_keys(one, percent, levels), jaccard.tile_keys(two, percent, levels)))
 
 
 def test_odd_rows_and_columns(spark):
@@ -88,3 +91,17 @@ def test_odd_rows_and_columns(spark):
     got = sorted(map(tuple, jaccard.similar_groups(docs, 4, 85).collect()), key=repr)
     assert got == [(1, 1, 1), (1, 1, 1), (2, 1, 1), (None, 0, None), (None, 1, None)]
     assert jaccard.similar_groups(docs.where("false"), 4, 85).count() == 0
+
+
+def test_common_passages_make_no_candidates(spark, monkeypatch):
+    """Made-up texts that share a third of their words, and few of which are copies."""
+    r = random.Random(8)
+    words = lambda n: [f"w{r.randrange(10**9)}" for _ in range(n)]
+    passage, linked = words(100), []
+    texts = [words(200) + passage for _ in range(400)]
+    texts += [t[:150] + words(1) + t[151:] for t in texts[:20]]
+    docs = spark.createDataFrame([(k, " ".join(t)) for k, t in enumerate(texts)], "doc_id long, text string")
+    monkeypatch.setattr(jaccard, "_group_links", lambda groups, members, percent, f=jaccard._group_links: linked.append(groups.count()) or f(groups, members, percent))
+    components = {r["doc_id"]: r["component_id"] for r in jaccard.similar_groups(docs, 5, 80).collect()}
+    assert components == {k: k if k < 400 else k - 400 for k in range(420)}
+    assert linked == [40]
