@@ -9,6 +9,12 @@ import pytest
 from propspark.plans import jobs
 
 JOBS = [
+    "backtest_recommendations",
+    "latency_report_by_period",
+    "promote_model",
+    "recommendation_conversions",
+    "update_changed_scores",
+    "update_drift_baseline",
     "batch_score_and_publish_explained",
     "export_request_metrics_at",
     "rank_abandoned_carts",
