@@ -8,11 +8,10 @@ The join is exact and never lists all pairs of a group:
    one tile.  Frequent elements come last in the order, so passages that many documents
    have in common make no tiles.
 2. A tile is sorted by set size and cut into bands where the next set is too large to be similar.
-   The bands connect documents into groups: every similar pair lies inside one.
-3. Passages that only a few documents share still chain groups together, so each group is tiled again.
-   Similar sets of a known size differ in at most d elements, so when the hash space is cut into more than d
-   segments, some segment holds the same elements in both.  Sets that merely have a passage in common
-   rarely agree on a whole segment.  What is still connected is a candidate group.
+   A document that shares too few of its tiles' bands with others has no similar one and leaves:
+   first by the rarest part of its elements, then, among those left, by all of them.
+3. What is left is mostly copies.  The bands of its tiles connect it into candidate groups;
+   every similar pair lies inside one.
 4. In a candidate group, documents are compared by bitmaps of their hashed elements.  The
    number of differing bits bounds the overlap from above; only pairs that pass are
    intersected exactly.  Documents already connected are not compared again, and a group
@@ -27,7 +26,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from propspark.llm.batches import slices
@@ -81,64 +80,24 @@ def frequency_levels(counts: np.ndarray) -> np.ndarray:
 
 
 def tile_keys(shingles: np.ndarray, percent: int, levels: np.ndarray) -> np.ndarray:
-    """Keys of the tiles of one shingle set; similar sets share at least one."""
+    """Keys of the tiles of one shingle set, rare ones first; similar sets share as many as `shared_tiles` says."""
     size = len(shingles)
     if not size:
         return np.empty(0, np.uint64)
     order = (levels[shingles >> np.uint64(64 - COUNTER_BITS)] << np.uint64(56)) | (_mixed(shingles + _MIX) >> np.uint64(8))
-    first = size + percent * -size // 100 + 1
+    others = size * (100 - percent) // 100
+    first = others + others // 2 + 1
     return np.partition(order, first - 1)[:first]
 
 
-def _size_bands(percent: int, longest: int = 1 << 40) -> np.ndarray:
-    """Lower ends of size bands: a set is never similar to one two bands away."""
-    ends = [1]
-    while ends[-1] < longest:
-        ends.append(max(ends[-1] + 1, -(-ends[-1] * 100 // percent)))
-    return np.array(ends, dtype=np.int64)
+def shared_tiles(size: Column, percent: int) -> Column:
+    """How many tiles a set of ``size`` elements shares at least with each similar one.
 
-
-def _segments(least: int, largest: int, percent: int) -> tuple[int, int]:
-    """How many elements similar sets of these sizes can differ in, and how many segments to cut.
-
-    With so many segments, more of them hold elements than differences can touch: their
-    number lies at least five standard deviations above.
+    Up to size * (1 - percent / 100) elements of a set are missing in a similar one.  Tiles
+    are half as many again and one more, so that half and one are common to both; the smaller set decides.
     """
-    most = 2 * largest * (100 - percent) // (100 + percent)
-    count = most + 2
-    while most:
-        empty = (1 - 1 / count) ** least
-        spread = count * (count - 1) * (1 - 2 / count) ** least + count * empty - (count * empty) ** 2
-        if count * (1 - empty) - 5 * max(spread, 0.0) ** 0.5 > most or count > 4 * least:
-            break
-        count += 1 + count // 50
-    return most, count
-
-
-class SegmentKeys:
-    """Keys of the segments of sorted shingle sets; similar, different sets share at least one."""
-
-    def __init__(self, percent: int):
-        self.percent, self.ends, self.known = percent, _size_bands(percent), {}
-
-    def __call__(self, shingles: np.ndarray) -> np.ndarray:
-        band = int(np.searchsorted(self.ends, len(shingles), "right")) - 1
-        values = _mixed(shingles + _MIX)
-        high = shingles >> np.uint64(32)
-        out = [np.empty(0, np.uint64)]
-        for window in range(max(0, band - 1), band + 1):  # of two neighbouring bands each
-            if window not in self.known:
-                self.known[window] = _segments(int(self.ends[window]), int(self.ends[window + 2]) - 1, self.percent)
-            most, count = self.known[window]
-            if not most:  # only equal sets are similar
-                continue
-            segment = (high * np.uint64(count)) >> np.uint64(32)
-            first = np.flatnonzero(np.r_[True, segment[1:] != segment[:-1]])
-            salt = np.uint64((window + 1) * int(_MIX) % (1 << 64))
-            out.append(_mixed(np.add.reduceat(values, first) ^ _mixed(segment[first] + salt)))
-            if len(first) <= most:  # differences can touch every segment that holds something
-                out.append(np.array([salt]))
-        return np.concatenate(out)
+    smaller = F.ceil(size * percent / 100)
+    return F.floor(F.floor(smaller * (100 - percent) / 100) / 2) + 1
 
 
 def _summaries(n: int):
@@ -189,28 +148,51 @@ def _tiles(n: int, percent: int, levels: np.ndarray):
         wide = levels.astype(np.uint64)
         for part in slices(batches, "text"):
             sets = shingle_sets(part.column(1).to_pylist(), n)
-            keys = [tile_keys(s, percent, wide).view(np.int64) for s in sets]
-            offsets = pa.array(np.cumsum([0, *map(len, keys)]), pa.int32())
-            tiles = pa.ListArray.from_arrays(offsets, pa.array(np.concatenate([*keys, np.empty(0, np.int64)])))
-            yield pa.RecordBatch.from_arrays([part.column(0), pa.array(map(len, sets), pa.int64()), tiles], ["doc_id", "size", "tiles"])
+            yield _tile_rows(part.column(0), sets, [tile_keys(s, percent, wide) for s in sets])
 
     return run
 
 
-def _segment_tiles(percent: int):
-    """Tiles of the documents of a group by the segments of their sets, from rows (doc_id, grp, shingles)."""
+def _tile_rows(docs: pa.Array, sets: list[np.ndarray], keys: list[np.ndarray]) -> pa.RecordBatch:
+    offsets = pa.array(np.cumsum([0, *map(len, keys)]), pa.int32())
+    tiles = pa.ListArray.from_arrays(offsets, pa.array(np.concatenate([*keys, np.empty(0, np.uint64)]).view(np.int64)))
+    return pa.RecordBatch.from_arrays([docs, pa.array(map(len, sets), pa.int64()), tiles], ["doc_id", "size", "tiles"])
+
+
+def _shingle_tiles(percent: int, levels: np.ndarray | None = None):
+    """Tiles of documents whose sets are known, from rows (doc_id, shingles); without ``levels``, one for every element."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in slices(batches, "shingles"):
+            sets = [np.frombuffer(s, np.uint64) for s in part.column(1).to_pylist()]
+            keys = sets if levels is None else [tile_keys(s, percent, levels.astype(np.uint64)) for s in sets]
+            yield _tile_rows(part.column(0), sets, keys)
+
+    return run
+
+
+def _shared_rows(percent: int):
+    """From rows sorted by (tile, size, doc_id): (doc_id, size) of those that share a band with another row.
+
+    The first and the last row of a partition come out as well, as their bands may go on in others.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        keys_of = SegmentKeys(percent)
+        held = None  # the latest row, and whether it shares a band with the one before
         for batch in batches:
-            for at in range(0, batch.num_rows, 500):
-                part = batch.slice(at, 500)
-                sets = [np.frombuffer(s, np.uint64) for s in part.column(2).to_pylist()]
-                groups = _mixed(part.column(1).to_numpy().view(np.uint64))
-                keys = [_mixed(keys_of(s) ^ g).view(np.int64) for s, g in zip(sets, groups)]
-                offsets = pa.array(np.cumsum([0, *map(len, keys)]), pa.int32())
-                tiles = pa.ListArray.from_arrays(offsets, pa.array(np.concatenate(keys)))
-                yield pa.RecordBatch.from_arrays([part.column(0), pa.array(map(len, sets), pa.int64()), tiles], ["doc_id", "size", "tiles"])
+            if not batch.num_rows:
+                continue
+            rows = [batch.column(k).to_numpy() for k in range(3)]
+            before = True
+            if held:
+                rows, before = [np.r_[h, r] for h, r in zip(held[0], rows)], held[1]
+            tiles, sizes, docs = rows
+            same = np.r_[before, (tiles[1:] == tiles[:-1]) & (sizes[:-1] * 100 >= sizes[1:] * percent)]
+            shared = same[:-1] | same[1:]
+            yield pa.RecordBatch.from_arrays([pa.array(docs[:-1][shared]), pa.array(sizes[:-1][shared])], ["doc_id", "size"])
+            held = [r[-1:] for r in rows], bool(same[-1])
+        if held:
+            yield pa.RecordBatch.from_arrays([pa.array(held[0][2]), pa.array(held[0][1])], ["doc_id", "size"])
 
     return run
 
@@ -307,15 +289,29 @@ def _linked(placed: DataFrame, members: DataFrame, percent: int) -> DataFrame:
     return dealt.groupBy("task").applyInPandas(_link_blocks(percent), "a bigint, b bigint")
 
 
-def _candidate_edges(tiles: DataFrame, percent: int) -> DataFrame:
-    """Edges that connect all documents sharing a band of a tile, from rows (tiles, size, doc_id).
+def _sorted_tiles(tiles: DataFrame) -> DataFrame:
+    """Rows (tile, size, doc_id) from (tiles, size, doc_id), in order.
 
-    Rows are dealt by ranges of (tile, size, document), so that a tile of very many documents is
-    spread over several tasks; the few tiles that cross from one to the next are tied last.
+    They are dealt by ranges of all three, so that a tile of very many documents is spread over several tasks.
     """
     order = ["tile", "size", "doc_id"]
     rows = tiles.select(F.explode("tiles").alias("tile"), "size", "doc_id")
-    tied = rows.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(_tie_tiles(percent), "a bigint, b bigint, tile bigint")
+    return rows.repartitionByRange(*order).sortWithinPartitions(*order)
+
+
+def _sharing(tiles: DataFrame, least: Column, percent: int) -> DataFrame:
+    """(doc_id) of the documents that share at least ``least`` of their tiles' bands with others."""
+    shared = _sorted_tiles(tiles).mapInArrow(_shared_rows(percent), "doc_id bigint, size bigint")
+    counts = shared.groupBy("doc_id", "size").count()
+    return stored(counts.where(F.col("count") >= least).select("doc_id").distinct(), "jaccard")
+
+
+def _candidate_edges(tiles: DataFrame, percent: int) -> DataFrame:
+    """Edges that connect all documents sharing a band of a tile, from rows (tiles, size, doc_id).
+
+    The few tiles that cross from one task to the next are tied last.
+    """
+    tied = _sorted_tiles(tiles).mapInArrow(_tie_tiles(percent), "a bigint, b bigint, tile bigint")
     tied = stored(tied.distinct(), "jaccard")
     crossing = tied.where("tile is not null")
     leads = crossing.groupBy("tile").agg(F.min("b").alias("lead"))
@@ -333,8 +329,8 @@ def _groups(tiles: DataFrame, percent: int) -> DataFrame:
 def _shingles(n: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, "text"):
-            sets = [s.tobytes() for s in shingle_sets(part.column(2).to_pylist(), n)]
-            yield pa.RecordBatch.from_arrays([part.column(0), part.column(1), pa.array(sets, pa.binary())], ["doc_id", "grp", "shingles"])
+            sets = [s.tobytes() for s in shingle_sets(part.column(1).to_pylist(), n)]
+            yield pa.RecordBatch.from_arrays([part.column(0), pa.array(sets, pa.binary())], ["doc_id", "shingles"])
 
     return run
 
@@ -361,12 +357,16 @@ def similar_groups(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
     copies = stored(named.select(*sets, "doc_id").join(copies, sets).where("doc_id <> b").select(F.col("doc_id").alias("a"), "b"), "jaccard")
 
     tiled = "doc_id bigint, size bigint, tiles array<bigint>"
-    tiles = docs.where("doc_id is not null").mapInArrow(_tiles(n, percent, _levels(summaries).astype(np.uint8)), tiled)
-    groups = _groups(tiles.join(copies, tiles["doc_id"] == copies["a"], "left_anti"), percent)
-    members = docs.join(groups, "doc_id").select("doc_id", "grp", "text")
-    members = stored(members.mapInArrow(_shingles(n), "doc_id bigint, grp bigint, shingles binary"), "jaccard")
-
-    groups = _groups(members.mapInArrow(_segment_tiles(percent), tiled), percent)
+    levels = _levels(summaries).astype(np.uint8)
+    tiles = docs.where("doc_id is not null").mapInArrow(_tiles(n, percent, levels), tiled)
+    tiles = tiles.join(copies, tiles["doc_id"] == copies["a"], "left_anti")
+    size = F.col("size")
+    members = docs.join(_sharing(tiles, shared_tiles(size, percent), percent), "doc_id")
+    members = stored(members.select("doc_id", "text").mapInArrow(_shingles(n), "doc_id bigint, shingles binary"), "jaccard")
+    left = _sharing(members.mapInArrow(_shingle_tiles(percent), tiled), F.ceil(size * percent / 100), percent)
+    members = members.join(left, "doc_id")
+
+    groups = _groups(members.mapInArrow(_shingle_tiles(percent, levels), tiled), percent)
     links = _group_links(groups, members, percent)
     found = connected_components(links.union(copies))
     out = summaries.where("n_shingles is not null").select("doc_id", "n_shingles")

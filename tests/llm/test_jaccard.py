@@ -4,7 +4,9 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from propspark.llm import jaccard
 
@@ -68,11 +70,12 @@ def test_groups_larger_than_a_block(spark, monkeypatch):
 
 
 @pytest.mark.parametrize("percent", [80, 85])
-def test_similar_sets_share_a_tile(percent):
+def test_similar_sets_share_tiles(spark, percent):
     r = np.random.default_rng(percent)
-    segments = jaccard.SegmentKeys(percent)
     levels = jaccard.frequency_levels(r.pareto(1, 1 << jaccard.COUNTER_BITS))
-    for size in [6, 7, 9, 13, 20, 50, 200, 900, 4000]:
+    least = [x[0] for x in spark.range(12_000).orderBy("id").select(jaccard.shared_tiles(F.col("id"), percent)).collect()]
+    found = 0
+    for size in [1, 2, 6, 7, 9, 13, 20, 50, 200, 900, 4000]:
         for _ in range(60):
             one = np.unique(r.integers(0, 2**64, size, dtype=np.uint64))
             most = int(size * (100 - percent) / percent)
@@ -80,9 +83,20 @@ def test_similar_sets_share_a_tile(percent):
             new = r.integers(0, 2**64, int(r.integers(0, most + 1)), dtype=np.uint64)
             two = np.unique(np.r_[r.permutation(one)[gone:], new])
             shared = len(np.intersect1d(one, two))
-            if shared < size and 100 * shared >= percent * (len(one) + len(two) - shared):
-                assert len(np.intersect1d(segments(one), segments(two)))
-                assert len(np.intersect1d(jaccard.tile_keys(one, percent, levels), jaccard.tile_keys(two, percent, levels)))
+            if 100 * shared >= percent * (len(one) + len(two) - shared):
+                tiles = len(np.intersect1d(jaccard.tile_keys(one, percent, levels), jaccard.tile_keys(two, percent, levels)))
+                assert tiles >= max(least[len(one)], least[len(two)])
+                found += 1
+    assert found > 300
+
+
+def test_rows_that_share_a_band():
+    """Cut into batches anywhere, the same rows come out; the first and the last one always do."""
+    rows = [(1, 10, 1), (2, 10, 2), (2, 12, 3), (2, 20, 4), (3, 5, 5), (3, 5, 6), (3, 6, 7), (4, 9, 8), (5, 9, 9)]
+    for cut in range(len(rows) + 1):
+        batches = [pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*part)], list("abc")) for part in (rows[:cut], rows[cut:]) if part]
+        out = [d for b in jaccard._shared_rows(80)(iter(batches)) for d in b.column(0).to_pylist()]
+        assert out == [1, 2, 3, 5, 6, 7, 9]
 
 
 def test_odd_rows_and_columns(spark):
