@@ -41,7 +41,7 @@ VOID = set("area base br col embed hr img input link meta param source track wbr
 
 _RAW = "script|style|title|textarea|noscript|template|iframe|svg"
 _TOKEN = re.compile(
-    rf"<!--.*?(?:-->|\Z)|<({_RAW})\b[^>]*>.*?(?:</\1\s*>|\Z)"
+    rf"<!--.*?(?:-->|\Z)|<svg(?=[\s/>])[^>]*/>|<({_RAW})(?=[\s/>])[^>]*>.*?(?:</\1\s*>|\Z)"
     r"""|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']++|"[^"]*+"|'[^']*+')*+>|[^>]*(?:>|\Z))|<[!?/][^>]*(?:>|\Z)""",
     re.DOTALL | re.IGNORECASE,
 )
@@ -77,7 +77,9 @@ def _open(node: Node, tag: str, attributes: str) -> Node:
         found = NAMES.intersection((m[2] or m[3] or m[4] or "").lower().split())
         # The ids of headings and sections are mostly link targets named after their subject.
         names |= found & DISCUSSION if m[1].lower() == "id" and tag in HEADINGS | {"section"} else found
-    outside = tag in OUTSIDE or (tag not in ("html", "body", "article", "main") and bool(names))
+    if tag == "article":  # readers' comments are often articles of their own
+        names &= DISCUSSION
+    outside = tag in OUTSIDE or (tag not in ("html", "body", "main") and bool(names))
     if tag == "header":
         at = node
         while at and at.tag not in ("article", "main"):
@@ -119,7 +121,7 @@ def _readmit(root: Node) -> None:
     nodes = [root]
     for node in nodes:
         nodes += [p for p in node.parts if isinstance(p, Node)]
-    held = {id(n): [n.tag in ("article", "main"), 0 if n.tag == "a" else sum(len(p.strip()) for p in n.parts if isinstance(p, str))] for n in nodes}
+    held = {id(n): [n.tag in ("article", "main") and not n.discussion, 0 if n.tag == "a" else sum(len(p.strip()) for p in n.parts if isinstance(p, str))] for n in nodes}
     for node in reversed(nodes[1:]):
         articles, chars = held[id(node)]
         held[id(node.parent)][0] += articles
@@ -164,7 +166,7 @@ def main_text(page: str | None) -> str:
     """The article of a page as one line; empty for a null or empty page or one without text.
 
     Character references are decoded, white space becomes single spaces and so do the borders
-    between blocks.
+    between blocks.  Of several article elements side by side, the one with the densest text is the page's article.
     """
     if not page:
         return ""
@@ -180,10 +182,13 @@ def main_text(page: str | None) -> str:
     while path[-1].parent:
         path.append(path[-1].parent)
     least = min(n.density for n in path)
-    # An article element around the densest subtree has its heading and all sections.
-    while path and path[-1].tag not in ("article", "main"):
-        path.pop()
-    return _text(path[-1]) if path else " ".join(filter(None, map(_text, _dense(nodes, top, least))))
+    # An article element around the densest subtree has its heading and all sections; a main element may hold
+    # lists of other stories as well.
+    whole = [n for n in path if n.tag == "article"] or [n for n in path if n.tag == "main"]
+    if whole and whole[-1].tag == "main":
+        for node in _inner(whole[-1])[1:]:
+            node.outside = node.tag not in INLINE and node.link_tags >= 3 and 4 * node.link_chars >= 3 * node.chars
+    return _text(whole[-1]) if whole else " ".join(filter(None, map(_text, _dense(nodes, top, least))))
 
 
 def _dense(nodes: list[Node], top: dict[int, tuple[float, Node]], least: float) -> list[Node]:

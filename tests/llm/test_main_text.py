@@ -55,6 +55,20 @@ def test_wrappers_keep_their_article(body):
     assert main_text.main_text(page(MENU + body.format(text) + f"<div class='comments'>{LONG}</div>")) == f"Search {LONG} {LONG} {LONG}"
 
 
+@pytest.mark.parametrize(
+    "body",
+    [
+        "<svg class='i'/><svg-icon></svg-icon><title-bar>Site</title-bar><article>{}</article>",
+        "<article><p><svg viewBox='0 0 1 1'><title>Icon</title></svg></p>{}</article>",
+        "<main>{}<article class='comment'>" + f"<p>{LONG * 4}</p>" + "</article></main>",
+        "<main>{}<section><h3><a href='/1'>One</a></h3><h3><a href='/2'>Two</a></h3><h3><a href='/3'>Three</a></h3></section></main>",
+        "<main><article>{}</article><section><h2>More</h2><p>Other stories</p></section></main>",
+    ],
+)
+def test_what_stands_beside_the_article(body):
+    assert main_text.main_text(page(body.format(f"<h1>Sand</h1><p>{LONG}</p><p>{LONG} See <a href='/s'>this</a>.</p>"))) == f"Sand {LONG} {LONG} See this."
+
+
 def test_odd_pages(spark):
     rows = [(1, "u", None, 5), (1, "u", "", 6), (None, None, "plain &lt;text&gt;", 7), (2, "u", "<" * 5000 + "<b>" * 5000 + "x" * 100_000, 8), (3, "u", "<p>é😀</p>", 9)]
     got = main_text.extract(spark.createDataFrame(rows, "page_id long, url string, html string, text int")).collect()
