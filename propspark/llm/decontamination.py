@@ -35,6 +35,8 @@ PASSAGE = 128
 # Items longer than half a passage are indexed in parts, so that some passage holds a part whole.
 STRIDE = PASSAGE // 2
 BLOCK = 4
+# Items of fewer words stand in many texts by chance; `short_items` lists them.
+SHORTEST = 5
 # Parts of items in one index; a larger benchmark takes several passes over the documents.
 INDEX_PARTS = 5000
 
@@ -59,9 +61,13 @@ def split_items(items: DataFrame) -> DataFrame:
 
 @dataclass
 class Part:
-    """The k-th part of an item, up to STRIDE words, and how many of them belong to the question."""
+    """The k-th part of an item, up to STRIDE words, and how many of them belong to the question.
+
+    ``entry`` tells different items that share an id apart.
+    """
 
     item_id: int
+    entry: int
     k: int
     words: list[str]
     question: int
@@ -72,11 +78,11 @@ class Index:
 
     def __init__(self, parts: list[Part], found_in: dict[str, int], total: int, average: float):
         self.wanted: dict[int, tuple[list[str], list[str]]] = {}
-        for part in sorted(parts, key=lambda p: (p.item_id, p.k)):
-            question, answer = self.wanted.setdefault(part.item_id, ([], []))
+        for part in sorted(parts, key=lambda p: (p.entry, p.k)):
+            question, answer = self.wanted.setdefault(part.entry, ([], []))
             question += part.words[: part.question]
             answer += part.words[part.question :]
-        self.parts = parts = sorted(parts, key=lambda p: (len(p.words), p.item_id, p.k))
+        self.parts = parts = sorted(parts, key=lambda p: (len(p.words), p.item_id, p.entry, p.k))
         self.terms: dict[str, int] = {}
         postings: list[list[tuple[int, float]]] = []
         for k, part in enumerate(parts):
@@ -155,12 +161,12 @@ class Index:
         best: dict[int, tuple[int, float, float, float, int]] = {}
         for start, held, blocks in self.candidates(terms):
             for k, score in self.search(held, blocks):
-                item = self.parts[k].item_id
+                item, wanted = self.parts[k].item_id, self.wanted[self.parts[k].entry]
                 if score <= best.get(item, (0, 0.0))[1]:
                     continue
-                reach = sum(map(len, self.wanted[item]))
+                reach = sum(map(len, wanted))
                 around = words[max(0, start - reach) : start + PASSAGE + reach]
-                shares = [overlap(side, around) for side in self.wanted[item]]
+                shares = [overlap(side, around) for side in wanted]
                 if min(shares) >= OVERLAP:
                     best[item] = (item, score, *shares, start)
         return [best[k] for k in sorted(best)]
@@ -177,27 +183,37 @@ def overlap(wanted: list[str], passage: list[str], n: int = 3) -> float:
     return sum(g in there for g in own) / len(own)
 
 
+def _is_short() -> Column:
+    return F.regexp_count(F.concat_ws(" ", "question", "answer"), F.lit(r"(?U)\w+")) < SHORTEST
+
+
+def short_items(items: DataFrame) -> DataFrame:
+    """The rows of ``items`` (item_id, question, answer) that are too short to be searched for."""
+    return items.where(_is_short())
+
+
 def indexes(items: DataFrame) -> Iterator[Index]:
     """Indexes of ``items`` (item_id, question, answer), each of at most INDEX_PARTS parts.
 
-    Word statistics cover all items.  Items without an id or without words are
-    left out; of items that share an id, the first by question and answer counts.
+    Word statistics cover all items.  Items without an id or with fewer than
+    SHORTEST words are left out; different items that share an id are all searched.
     """
 
     def cut(rows: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for part in rows:
             out = []
-            for item, question, answer in zip(part["item_id"], part["question"], part["answer"]):
+            for item, entry, question, answer in zip(part["item_id"], part["entry"], part["question"], part["answer"]):
                 first, second = words_of(question), words_of(answer)
                 words = first + second
                 pieces = -(-len(words) // STRIDE)
                 for k in range(pieces):
                     a, b = k * len(words) // pieces, (k + 1) * len(words) // pieces
-                    out.append((item, k, words[a:b], min(max(0, len(first) - a), b - a)))
-            yield pd.DataFrame(out, columns=["item_id", "k", "words", "question"])
+                    out.append((item, entry, k, words[a:b], min(max(0, len(first) - a), b - a)))
+            yield pd.DataFrame(out, columns=["item_id", "entry", "k", "words", "question"])
 
-    items = items.where("item_id is not null").groupBy(F.col("item_id").cast("bigint").alias("item_id")).agg(F.min_by("question", F.struct("question", "answer")).alias("question"), F.min_by("answer", F.struct("question", "answer")).alias("answer"))
-    parts = items.mapInPandas(cut, "item_id bigint, k int, words array<string>, question int")
+    items = items.where(F.col("item_id").isNotNull() & ~_is_short()).select(F.col("item_id").cast("bigint").alias("item_id"), "question", "answer")
+    items = items.distinct().withColumn("entry", F.xxhash64("item_id", F.struct("question", "answer")))
+    parts = items.mapInPandas(cut, "item_id bigint, entry bigint, k int, words array<string>, question int")
     total, average = parts.agg(F.count("*"), F.avg(F.size("words"))).first()
     counts = parts.select(F.explode(F.array_distinct("words")).alias("word")).groupBy("word").count()
     passes = -(-total // INDEX_PARTS)
@@ -206,7 +222,7 @@ def indexes(items: DataFrame) -> Iterator[Index]:
         own = parts.where(F.expr(f"pmod(xxhash64(item_id), {passes}) = {k}"))
         words = own.select(F.explode("words").alias("word")).distinct()
         found_in = {r["word"]: r["count"] for r in counts.join(words, "word", "left_semi").toLocalIterator()}
-        yield Index([Part(r["item_id"], r["k"], r["words"], r["question"]) for r in own.toLocalIterator()], found_in, total, average)
+        yield Index([Part(r["item_id"], r["entry"], r["k"], r["words"], r["question"]) for r in own.toLocalIterator()], found_in, total, average)
 
 
 LEAKS = "array<struct<item_id: bigint, score: double, question_overlap: double, answer_overlap: double, first_word: int>>"

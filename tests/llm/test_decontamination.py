@@ -62,6 +62,15 @@ def test_leaks_need_question_and_answer(spark, made_up, monkeypatch):
     assert d.matches(table, benchmark.where("false")).count() == 0
 
 
+def test_items_that_share_an_id_and_short_items(spark):
+    one, two = "which river carries the finest sand to the sea", "how many planets turn around the nearest red star"
+    items = spark.createDataFrame([(1, one, "the slow one"), (1, two, "three of them"), (2, "yes", ""), (3, None, "no")], "item_id long, question string, answer string")
+    docs = [(1, f"a text {one} the slow one"), (2, f"{two} three of them"), (3, "a long text that says yes once and no twice"), (4, f"{one} the slow one {two} three of them")]
+    got = d.matches(spark.createDataFrame(docs, "doc_id long, text string"), items)
+    assert sorted((r["doc_id"], r["item_id"]) for r in got.collect()) == [(1, 1), (2, 1), (4, 1)]
+    assert {r["item_id"] for r in d.short_items(items).collect()} == {2, 3}
+
+
 def test_stored_documents_that_hold_an_item_are_found(spark, medium):
     from propspark.llm import jobs
 
