@@ -25,8 +25,9 @@ from collections.abc import Callable
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column
-from pyspark.sql.functions import pandas_udf
+from pyspark.sql.functions import arrow_udf, pandas_udf
 
 from propspark.session import ship_by_value
 
@@ -34,6 +35,8 @@ MARK = "▁"
 # Words whose paths are remembered at most, in each Python process, and the longest of them.
 REMEMBERED = 150_000
 LONGEST_REMEMBERED = 40
+# Pairs of pieces of which it is remembered at most whether the second may follow the first.
+REMEMBERED_PAIRS = 500_000
 
 
 class Transducer(dict):
@@ -46,7 +49,12 @@ class Transducer(dict):
         self.first_byte = first_byte
         self.ids = {p: k for k, p in enumerate(pieces) if k in plain}
         self.scores = {p: scores[k] for p, k in self.ids.items()}
-        self.starts = {p[:k] for p in self.ids for k in range(2, len(p) + 1)}
+        # Arcs that leave the same position: the longest one that begins a text, and the next shorter one of each.
+        self.longest: dict[str, str] = {}
+        for p in self.ids:
+            for k in range(2, len(p) + 1):
+                self.longest[p[:k]] = p[:k] if p[:k] in self.ids else self.longest.get(p[: k - 1], p[0])
+        self.shorter = {p: self.longest.get(p[:-1], p[0]) for p in self.ids if len(p) > 1}
         self.follows: dict[tuple[str, str], bool] = {}
         spelled = lambda k: bytes([k - first_byte]) if first_byte <= k < first_byte + 256 else pieces[k].encode() if k in plain else b""
         self.bytes = [spelled(k) for k in range(len(pieces))]
@@ -88,45 +96,42 @@ class Transducer(dict):
         on with the longest arc, and a position from which the end was not reached is never
         tried again.
         """
-        ids, starts, follows, size = self.ids, self.starts, self.follows, len(word)
-        at, path, untried, dead = 0, [], [], set()
+        ids, longest, shorter, follows, size = self.ids, self.longest, self.shorter, self.follows, len(word)
+        at, last, path, dead = 0, "", [], set()
+        piece = None
         forward = True
         while at < size:
-            if forward:  # the pieces that match here; a lone character always does
-                arcs = [word[at]]
+            if forward:  # the longest piece that matches here; a lone character always does
+                piece = word[at]
                 for end in range(at + 2, size + 1):
-                    part = word[at:end]
-                    if part not in starts:
+                    found = longest.get(word[at:end])
+                    if found is None:
                         break
-                    if part in ids:
-                        arcs.append(part)
-            else:
-                arcs = untried.pop()
-                at -= len(path.pop())
-            last = path[-1] if path else ""
-            forward = False
-            while arcs:
-                piece = arcs.pop()
+                    piece = found
+            while piece:
                 fits = follows.get((last, piece))
                 if fits is None:
-                    if len(follows) > REMEMBERED:
+                    if len(follows) > REMEMBERED_PAIRS:
                         follows.clear()
                     fits = follows[last, piece] = self.may_follow(last, piece)
                 if fits and at + len(piece) not in dead:
-                    path.append(piece)
-                    untried.append(arcs)
-                    at += len(piece)
-                    forward = True
                     break
+                piece = shorter.get(piece)
+            if forward := piece is not None:
+                path.append(piece)
+                at += len(piece)
+                last = piece
             else:
                 dead.add(at)
-        out = []
-        for piece in path:
-            if piece in ids:
-                out.append(ids[piece])
-            else:
-                out.extend(self.first_byte + b for b in piece.encode())
-        return out
+                piece = path.pop()
+                at -= len(piece)
+                last = path[-1] if path else ""
+                piece = shorter.get(piece)
+        try:
+            return [ids[piece] for piece in path]
+        except KeyError:  # some character is spelled as bytes
+            spelled = lambda piece: [ids[piece]] if piece in ids else [self.first_byte + b for b in piece.encode()]
+            return [k for piece in path for k in spelled(piece)]
 
     def __missing__(self, word: str) -> bytes:
         if len(word) > LONGEST_REMEMBERED:
@@ -184,15 +189,27 @@ def _kept(machine: Transducer) -> Transducer:
     return held[machine.name]
 
 
-def encoder(machine: Transducer) -> Callable[[Column], Column]:
-    """A column function from text to piece numbers; a null text gives an empty array."""
-    ship_by_value(__name__)
+def _coded(machine: Transducer, texts: pa.Array) -> pa.StructArray:
+    """Piece numbers of every text, and whether decoding them gives it back.
+
+    The numbers lie in one buffer: as Python objects those of a whole batch would take many times its size.
+    """
+    held = _kept(machine)
+    numbers, ends, restored = bytearray(), [0], []
+    for scalar in texts:
+        text = scalar.as_py()
+        ids = held.encode(text)
+        numbers += ids.tobytes()
+        ends.append(len(numbers) // ids.itemsize)
+        restored.append(held.decode(ids) == (text or ""))
+    values = pa.Array.from_buffers(pa.int32(), ends[-1], [None, pa.py_buffer(numbers)])
+    pieces = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), values)
+    return pa.StructArray.from_arrays([pieces, pa.array(restored, pa.bool_())], ["pieces", "restored"])
 
-    @pandas_udf("array<int>")
-    def encode(texts: pd.Series) -> pd.Series:
-        return texts.map(_kept(machine).encode)
 
-    return encode
+def encoder(machine: Transducer) -> Callable[[Column], Column]:
+    """A column function from text to piece numbers; a null text gives an empty array."""
+    return lambda text: coder(machine)(text)["pieces"]
 
 
 def coder(machine: Transducer) -> Callable[[Column], Column]:
@@ -202,11 +219,9 @@ def coder(machine: Transducer) -> Callable[[Column], Column]:
     """
     ship_by_value(__name__)
 
-    @pandas_udf("pieces array<int>, restored boolean")
-    def code(texts: pd.Series) -> pd.DataFrame:
-        held = _kept(machine)
-        pieces = [held.encode(text) for text in texts]
-        return pd.DataFrame({"pieces": pieces, "restored": [held.decode(ids) == (text or "") for ids, text in zip(pieces, texts)]})
+    @arrow_udf("pieces array<int>, restored boolean")
+    def code(texts: pa.Array) -> pa.Array:
+        return _coded(machine, texts)
 
     return code
 

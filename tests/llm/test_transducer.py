@@ -2,8 +2,10 @@
 
 import os
 import random
+import tracemalloc
 
 import pandas as pd
+import pyarrow as pa
 import pytest
 import sentencepiece
 
@@ -46,3 +48,17 @@ def test_odd_rows(spark, machine):
     coded = docs.select("text", transducer.coder(machine)("text").alias("coded")).select("coded.pieces", "coded.restored", "coded.pieces")
     assert coded._jdf.queryExecution().executedPlan().toString().count("ArrowEvalPython [code(") == 1
     assert [(r[0], r[1]) for r in coded.collect()] == [(r["ids"], True) for r in rows]
+
+
+def test_numbers_of_a_batch_stay_packed(machine, library):
+    texts = ["one two three " * 5000, None, "", "é"] * 50
+    code = transducer.coder(machine).func
+    code(pa.array(texts[:4]))  # the words are known from here on
+    tracemalloc.start()
+    coded = code(pa.array(texts))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    pieces = coded.field("pieces")
+    assert [x.as_py() for x in pieces[:4]] == [library.encode(text or "") for text in texts[:4]]
+    assert coded.field("restored").to_pylist() == [True] * 200
+    assert peak < 4 * 4 * len(pieces.flatten())  # four bytes each, and room for the text at hand
